@@ -1,0 +1,60 @@
+"""Ordering rows without sending a whole table or group through one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfcast.sources.storage import materialize
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows in the given order, led by their ``position`` from 1."""
+    return numbered(rows.orderBy(*order).limit(count), order)
+
+
+def numbered(few_rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Lead the rows of a short report with their ``position``. They meet in one task."""
+    return few_rows.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each group in the given order.
+
+    Spark applies the limit in every map task as well, so a huge group sends one row per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def running_totals(
+    rows: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Add ``running_<amount>``, up to and including the row, and its group's ``total_<amount>``.
+
+    ``order`` must be unique within a group. The rows are cut into balanced ranges that are summed
+    side by side; only one subtotal per range and group passes through a group-wide window.
+    """
+    ranged = rows.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from a sample, so they must be fixed before the rows are read twice.
+    ranged = materialize(ranged, "ranges")
+
+    whole_group = Window.partitionBy(*groups)
+    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranged.groupBy(*groups, "_range").agg(*[F.sum(a).alias(a) for a in amounts])
+    offsets = subtotals.select(
+        *groups,
+        "_range",
+        *[F.zeroifnull(F.sum(a).over(earlier_ranges)).alias(f"running_{a}") for a in amounts],
+        *[F.sum(a).over(whole_group).alias(f"total_{a}") for a in amounts],
+    )
+
+    in_range = (
+        Window.partitionBy(*groups, "_range")
+        .orderBy(order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = {f"running_{a}": F.col(f"running_{a}") + F.sum(a).over(in_range) for a in amounts}
+    return ranged.join(offsets, [*groups, "_range"]).withColumns(running).drop("_range")

@@ -1,0 +1,89 @@
+"""Access to shared storage, and the scratch space in which jobs keep intermediate tables."""
+
+import os
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A folder on any file system that the session can reach. Only metadata passes through it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        unqualified = self._path_class(str(path))
+        self._files = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(unqualified)
+
+    @property
+    def location(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._path.toString()
+
+    def exists(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def create(self) -> "Folder":
+        self._files.mkdirs(self._path)
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries; none if the folder is missing."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def mark(self, name: str) -> None:
+        """Create an empty marker file. It is an error if one of that name exists."""
+        self._files.create(self._path_class(self._path, name), False).close()
+
+    def temporary_child(self, label: str) -> str:
+        """Make a uniquely named subfolder that is removed when the application ends."""
+        child = self._path_class(self._path, f"shelfcast-{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        self._files.deleteOnExit(child)
+        return child.toString()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Folder(spark, _scratch_root(spark)).temporary_child(label)
+
+
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once into shared scratch space and read them from there.
+
+    This cuts the lineage, and unlike a cache the copy outlives lost executors and lets each
+    reader scan only the columns it needs.
+    """
+    return overwrite_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
+
+
+def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store the rows as a Parquet table in place of any earlier one, and return it as stored."""
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the length of a ``with`` block. Lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return f"file:{os.path.abspath(tempfile.gettempdir())}"
