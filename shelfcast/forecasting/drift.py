@@ -22,7 +22,9 @@ def weekly_drift(features: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"))
     )
     weeks_so_far = Window.partitionBy("measure", "value").orderBy("week")
-    seen = materialize(counts, "value-counts").withColumn("so_far", F.sum("times").over(weeks_so_far))
+    seen = materialize(counts, "value-counts").withColumn(
+        "so_far", F.sum("times").over(weeks_so_far)
+    )
 
     in_week = F.when(F.col("week") == F.col("as_of_date"), F.col("times")).otherwise(0)
     samples = carry_forward(seen, ["measure", "value"], "week").select(
@@ -41,7 +43,10 @@ def weekly_drift(features: DataFrame) -> DataFrame:
         .groupBy("week_start", "measure")
         .agg(
             *[F.sum(side).alias(f"{side}_rows") for side in sides],
-            *[(F.sum(F.col("value") * F.col(side)) / F.sum(side)).alias(f"{side}_mean") for side in sides],
+            *[
+                (F.sum(F.col("value") * F.col(side)) / F.sum(side)).alias(f"{side}_mean")
+                for side in sides
+            ],
             F.max(F.abs(week_share - history_share)).alias("distance"),
         )
     )

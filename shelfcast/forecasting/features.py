@@ -15,7 +15,10 @@ MODEL_INPUT_COLUMNS = [*SKU_DAY, *LAG_FEATURES, "sales"]
 def with_lags(ledger: DataFrame) -> DataFrame:
     """Add the sales of the SKU's two previous rows, however many days lie between."""
     return ledger.withColumns(
-        {name: F.lag("sales", back).over(sku_timeline()) for back, name in enumerate(LAG_FEATURES, 1)}
+        {
+            name: F.lag("sales", back).over(sku_timeline())
+            for back, name in enumerate(LAG_FEATURES, 1)
+        }
     )
 
 
@@ -30,7 +33,7 @@ def lag_features(ledger: DataFrame) -> DataFrame:
 
 
 def stored_features(ledger: DataFrame) -> DataFrame:
-    """Key, lags and sales of the `lag_features`, computed once for the passes that training makes."""
+    """Key, lags and sales of the `lag_features`, computed once for all passes of training."""
     return materialize(lag_features(ledger).select(*MODEL_INPUT_COLUMNS), "features")
 
 
@@ -60,7 +63,12 @@ def calendar_demand_features(ledger: DataFrame, recorded: DataFrame) -> DataFram
     recent = (
         recorded.withColumn("age", F.explode(F.lit(list(range(len(by_age))))))
         .groupBy("sku_id", F.date_add("date", "age").alias("date"))
-        .agg(*[F.max(F.when(F.col("age") == age, F.col("sales"))).alias(name) for age, name in enumerate(by_age)])
+        .agg(
+            *[
+                F.max(F.when(F.col("age") == age, F.col("sales"))).alias(name)
+                for age, name in enumerate(by_age)
+            ]
+        )
     )
     days_known = F.datediff("date", F.min("date").over(sku_timeline_so_far()))
     return (

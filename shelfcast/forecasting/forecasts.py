@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.features import LAG_FEATURES
+from shelfcast.forecasting.features import LAG_FEATURES, complete_cases, with_lags
 from shelfcast.forecasting.models import DemandModel
 from shelfcast.functions.ordering import at_least_zero
+from shelfcast.operators.fence import shared_by_sku
+from shelfcast.operators.recommendations import baseline_recommendations, with_forecast_orders
 from shelfcast.settings import HORIZON_DAYS
 
 
@@ -23,9 +25,12 @@ def mean_forecast(scored: DataFrame) -> DataFrame:
     )
 
 
-def two_lag_mean_forecast(features: DataFrame) -> DataFrame:
-    """`mean_forecast` with `two_lag_mean` standing in for the model."""
-    return mean_forecast(features.withColumn("predicted_sales", two_lag_mean()))
+def two_lag_mean_recommendations(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The final recommendations with `two_lag_mean` standing in for the model."""
+    lagged = shared_by_sku(with_lags(ledger), "date", "product", "stock", "sales", *LAG_FEATURES)
+    forecast = mean_forecast(complete_cases(lagged).withColumn("predicted_sales", two_lag_mean()))
+    baseline = baseline_recommendations(lagged, horizon_days)
+    return with_forecast_orders(baseline, forecast, horizon_days)
 
 
 def next_day_forecast(latest: DataFrame, model: DemandModel) -> DataFrame:
@@ -33,7 +38,9 @@ def next_day_forecast(latest: DataFrame, model: DemandModel) -> DataFrame:
     return model.predict(latest.select("sku_id", "last_date", *LAG_FEATURES))
 
 
-def recursive_forecast(latest: DataFrame, model: DemandModel, days: int = HORIZON_DAYS) -> DataFrame:
+def recursive_forecast(
+    latest: DataFrame, model: DemandModel, days: int = HORIZON_DAYS
+) -> DataFrame:
     """One row per SKU and coming day, with each prediction fed back as the next day's lag.
 
     ``order_so_far`` is what the last stock lacks to meet the predictions up to that day. The

@@ -45,7 +45,10 @@ def least_absolute_error_fit(split_rows: DataFrame) -> DataFrame:
     return split_rows.agg(
         *[F.lit(value).alias(name) for name, value in zip(COEFFICIENTS, coefficients)],
         *[F.count_if(rows).alias(f"{side}_rows") for side, rows in sides.items()],
-        *[mean_absolute_error(F.when(rows, prediction)).alias(f"{side}_mae") for side, rows in sides.items()],
+        *[
+            mean_absolute_error(F.when(rows, prediction)).alias(f"{side}_mae")
+            for side, rows in sides.items()
+        ],
     )
 
 
@@ -59,10 +62,12 @@ class _Ellipsoid:
     def trial_points(self) -> np.ndarray:
         steps = np.array([s for s in itertools.product((-1, 0, 1), repeat=_DIMENSIONS) if any(s)])
         outwards = steps / np.linalg.norm(steps, axis=1, keepdims=True) @ self.axes.T
-        return np.vstack([self.centre, *[self.centre + radius * outwards for radius in _TRIAL_RADII]])
+        return np.vstack(
+            [self.centre, *[self.centre + radius * outwards for radius in _TRIAL_RADII]]
+        )
 
     def below(self, slopes: np.ndarray, limits: np.ndarray) -> "_Ellipsoid | None":
-        """A smaller ellipsoid around its points with ``slopes @ x < limits``; None if it has none."""
+        """A smaller ellipsoid around its points with ``slopes @ x < limits``, if it has any."""
         n, centre, axes = _DIMENSIONS, self.centre, self.axes
         while True:
             excess = slopes @ centre - limits
@@ -101,13 +106,16 @@ def _starting_region(points: DataFrame) -> _Ellipsoid:
     absolute value. Directions in which the predictions do not change get no extent.
     """
     products = [_mean(one * other) for one in _terms() for other in _terms()]
-    rows, mean_sales, *moments = points.agg(F.sum("count"), _mean(F.abs("sales")), *products).first()
+    summary = points.agg(F.sum("count"), _mean(F.abs("sales")), *products)
+    rows, mean_sales, *moments = summary.first()
     if not rows:
         raise NotEnoughHistory("a linear fit needs at least two feature rows")
     gram = np.reshape(moments, (_DIMENSIONS, _DIMENSIONS))
     scale = np.where(gram.diagonal() > 0, np.sqrt(gram.diagonal()), 1.0)
     spreads, directions = np.linalg.eigh(gram / np.outer(scale, scale))
-    extents = [2 * mean_sales * np.sqrt(rows / spread) if spread > 1e-13 else 0.0 for spread in spreads]
+    extents = [
+        2 * mean_sales * np.sqrt(rows / spread) if spread > 1e-13 else 0.0 for spread in spreads
+    ]
     return _Ellipsoid(np.zeros(_DIMENSIONS), directions * extents / scale[:, np.newaxis])
 
 

@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Predictor, PredictionModel
+from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -54,7 +54,9 @@ class DemandModel:
     def predict(self, rows: DataFrame, column: str = "predicted_sales") -> DataFrame:
         """Add the prediction to rows that have the model's features. No row is shuffled."""
         scored = self.regressor.transform(_assembled(rows, self.features))
-        bounded = F.least(F.greatest("prediction", F.lit(self.min_prediction)), F.lit(self.max_prediction))
+        bounded = F.least(
+            F.greatest("prediction", F.lit(self.min_prediction)), F.lit(self.max_prediction)
+        )
         return scored.select(*rows.columns, bounded.alias(column))
 
 
@@ -71,7 +73,9 @@ def training_cells(
 
 
 def fit_forest(
-    cells: DataFrame, features: Sequence[str] = LAG_FEATURES, settings: ModelSettings = DEFAULT_MODEL
+    cells: DataFrame,
+    features: Sequence[str] = LAG_FEATURES,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DemandModel:
     """A random forest on `training_cells`, with every feature open to every split."""
 
@@ -89,7 +93,9 @@ def fit_forest(
 
 
 def fit_boosted_trees(
-    cells: DataFrame, features: Sequence[str] = LAG_FEATURES, settings: ModelSettings = DEFAULT_MODEL
+    cells: DataFrame,
+    features: Sequence[str] = LAG_FEATURES,
+    settings: ModelSettings = DEFAULT_MODEL,
 ) -> DemandModel:
     """A few shallow gradient-boosted trees on `training_cells`."""
     boosting = GBTRegressor(

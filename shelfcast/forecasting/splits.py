@@ -27,7 +27,9 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == "test")
 
 
-def holdout_positions(features: DataFrame, test_share: float = DEFAULT_MODEL.test_share) -> DataFrame:
+def holdout_positions(
+    features: DataFrame, test_share: float = DEFAULT_MODEL.test_share
+) -> DataFrame:
     """Add each row's ``position`` by SKU and date, and a ``split`` that holds out the last ones.
 
     Only one count per SKU is ordered across the table; the rows are numbered within their SKU.
@@ -60,7 +62,9 @@ def holdout_split(features: DataFrame, test_share: float = DEFAULT_MODEL.test_sh
     return features.select("*", _split(F.struct(*SKU_DAY) >= first_test_row))
 
 
-def later_dates_split(features: DataFrame, test_share: float = DEFAULT_MODEL.test_share) -> DataFrame:
+def later_dates_split(
+    features: DataFrame, test_share: float = DEFAULT_MODEL.test_share
+) -> DataFrame:
     """Add a ``split`` that holds out the latest share of the dates. No date is divided."""
     first_date = first_held_out(sorted_dates(features), test_share)
     return features.select("*", _split(F.col("date") >= date_literal(first_date)))
@@ -81,11 +85,12 @@ def _sku_spans(features: DataFrame, test_share: float) -> DataFrame:
     """Per SKU: its ``rows``, the ``rows_before`` it, and the whole table's ``train_rows``."""
     counts = features.groupBy("sku_id").agg(F.count("*").alias("rows"))
     train_share = 1 - _exact(test_share)
+    train_rows = F.expr(f"total_rows * {train_share.numerator} div {train_share.denominator}")
     return running_totals(counts, [], "sku_id", ["rows"]).select(
         "sku_id",
         "rows",
         (F.col("running_rows") - F.col("rows")).alias("rows_before"),
-        F.expr(f"total_rows * {train_share.numerator} div {train_share.denominator}").alias("train_rows"),
+        train_rows.alias("train_rows"),
     )
 
 

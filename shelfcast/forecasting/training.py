@@ -50,7 +50,9 @@ def train_demand_model(features: DataFrame, settings: ModelSettings = DEFAULT_MO
     return Training(model, settings, rows)
 
 
-def train_on_earlier_dates(features: DataFrame, settings: ModelSettings = DEFAULT_MODEL) -> Training:
+def train_on_earlier_dates(
+    features: DataFrame, settings: ModelSettings = DEFAULT_MODEL
+) -> Training:
     """Fit a forest on the four calendar features, holding out the latest dates.
 
     ``features`` is read several times and should be a stored table. Raises `NotEnoughHistory`

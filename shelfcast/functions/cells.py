@@ -21,7 +21,10 @@ _PADDED_NUMBER = rf"(?U)\A[\s\x1c-\x1f]*+({_NUMBER})[\s\x1c-\x1f]*+\z"
 
 def stripped(cell: Column) -> Column:
     """The cell as text without padding at either end. Case and inner spaces stay."""
-    return F.btrim(cell.cast("string"), F.lit(PADDING))
+    text = cell.cast("string")
+    # Most cells need no trimming, and comparing their ends is cheaper than searching the list.
+    unpadded = _starts_unpadded(text) & _starts_unpadded(F.substring(text, -1, 1))
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def is_blank(cell: Column) -> Column:
@@ -45,3 +48,8 @@ def quantity(cell: Column) -> Column:
     """The quantity in a cell: its number, or 0 if it is missing or unreadable."""
     # Adding zero turns "-0" into plain zero.
     return F.coalesce(parsed_number(cell) + 0.0, F.lit(0.0))
+
+
+def _starts_unpadded(text: Column) -> Column:
+    """True only if the first character is no padding; true for nearly all Latin and Cyrillic."""
+    return text.between("!", "~") | text.between("\xa1", chr(0x167F))

@@ -48,9 +48,10 @@ def date_literal(day: datetime.date | None) -> Column:
 
 
 def _real_date(text: Column, layout: str) -> Column:
-    parsed = F.try_to_date(F.nullif(text, F.lit("")), layout)
     # Spark's calendar has a year 0000, which Python and spreadsheets cannot represent.
-    return F.when(F.year(parsed) > 0, parsed)
+    without_year_zero = F.replace(text, F.lit("0000"))
+    # A failed parse is slow, so the many texts that did not even match are not parsed at all.
+    return F.try_to_date(F.nullif(without_year_zero, F.lit("")), layout)
 
 
 def _in_any_case(word: str) -> str:

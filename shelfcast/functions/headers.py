@@ -29,6 +29,10 @@ def header_names(header_cells: Column) -> Column:
 def missing_columns(folder: Column, names: Column) -> Column:
     """The required headers absent from `header_names`, sorted and comma separated, else null."""
     required = F.create_map(
-        *[F.lit(part) for key, headers in REQUIRED_HEADERS.items() for part in (key, sorted(headers))]
+        *[
+            F.lit(part)
+            for key, headers in REQUIRED_HEADERS.items()
+            for part in (key, sorted(headers))
+        ]
     )
     return F.nullif(F.array_join(F.array_except(required[folder], names), ","), F.lit(""))

@@ -69,7 +69,9 @@ def _only_stars(links: DataFrame) -> bool:
     ends = links.select(F.col("high").alias("node"), F.lit(True).alias("downwards")).union(
         links.select("low", F.lit(False))
     )
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("downwards").alias("down"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("links"), F.max("downwards").alias("down")
+    )
     return degrees.where(F.col("down") & (F.col("links") > 1)).isEmpty()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import cells, dates
+from shelfcast.operators.fence import fenced
 from shelfcast.operators.ranking import first_per_group
 
 SKU_DAY = ["sku_id", "date"]
@@ -82,8 +83,4 @@ def _keyed(rows: DataFrame) -> DataFrame:
     parsed = rows.withColumns(
         {"date": dates.file_date(F.col("file_name")), "sku_id": cells.stripped(F.col("sku_id"))}
     )
-    # Under a plain projection, the optimizer would copy the parsing into the filter and every
-    # line would pay for it twice. Filters are not pushed through a generator.
-    others = [name for name in rows.columns if name not in SKU_DAY]
-    keyed = parsed.select(*others, F.inline(F.array(F.struct(*SKU_DAY))))
-    return keyed.where(F.col("date").isNotNull() & (F.col("sku_id") != ""))
+    return fenced(parsed, *SKU_DAY).where(F.col("date").isNotNull() & (F.col("sku_id") != ""))

@@ -1,0 +1,21 @@
+"""Keeping the optimizer from doing the same work twice."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fenced(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, but filters on these columns are not pushed down and the columns not pruned.
+
+    Both rewrites usually help, with two exceptions. A filter that is pushed below a costly
+    expression evaluates it a second time. And two readers of one table that prune it differently
+    can no longer share its shuffles. The fence is a one-row generator, so it stays in generated
+    code, keeps the partitioning of the other columns and works on streams.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def shared_by_sku(rows: DataFrame, *columns: str) -> DataFrame:
+    """``sku_id`` and these columns, for several readers in one query to share all shuffles."""
+    return fenced(rows.select("sku_id", *columns), *columns)

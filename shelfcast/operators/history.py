@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.ordering import at_least_zero
+from shelfcast.operators.fence import fenced
 from shelfcast.operators.ledger import sku_timeline_so_far
 from shelfcast.operators.recommendations import ADVICE_COLUMNS, with_advice
 from shelfcast.settings import HORIZON_DAYS
@@ -19,6 +20,7 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     Adds that ``as_of_date`` and its ``day_number`` among the table's dates, from 1. The keys and
     the date must identify a row. Each output row is generated once; nothing is joined on a range.
     """
+    rows = fenced(rows, *[name for name in rows.columns if name not in keys])
     # With four-digit years the calendar has under 3.7 million rows, whatever the table's size.
     in_order = F.posexplode(F.array_sort(F.collect_set(date))).alias("day_index", "as_of_date")
     calendar = F.broadcast(rows.select(date).distinct().select(in_order))
@@ -66,6 +68,7 @@ def order_cover_backtest(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) ->
     """
     by_day = Window.partitionBy("sku_id").orderBy(F.unix_date("as_of_date"))
     sold_that_day = F.when(F.col("count_date") == F.col("as_of_date"), F.col("sales"))
+    sold_later = F.sum(sold_that_day).over(by_day.rangeBetween(1, horizon_days))
     demand, cover = F.col("demand"), F.col("cover")
     # Every SKU is carried to the ledger's last date, so its own last day is that date.
     to_the_end = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -73,7 +76,7 @@ def order_cover_backtest(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) ->
         "as_of_date",
         "decision",
         F.greatest("stock", F.col("sales_per_day") * horizon_days).alias("cover"),
-        F.zeroifnull(F.sum(sold_that_day).over(by_day.rangeBetween(1, horizon_days))).alias("demand"),
+        F.zeroifnull(sold_later).alias("demand"),
         F.datediff(F.max("as_of_date").over(to_the_end), "as_of_date").alias("days_left"),
     )
     return (

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import cells, dates
-from shelfcast.functions.headers import STOCKS, SUPPLIES, header_names, is_drop_folder, missing_columns
+from shelfcast.functions.headers import (
+    STOCKS,
+    SUPPLIES,
+    header_names,
+    is_drop_folder,
+    missing_columns,
+)
 
 FILE_KEY = ["folder", "file_name"]
 
@@ -71,7 +77,9 @@ def hourly_arrivals(stock_rows: DataFrame) -> DataFrame:
     late = ~F.col("dropped") & (F.col("date") < F.col("arrival_date"))
     return (
         _with_verdict(stock_rows, F.col("sku_id"), F.col("qty"))
-        .withColumns({"arrival_date": F.to_date("arrived_at"), "arrival_hour": F.hour("arrived_at")})
+        .withColumns(
+            {"arrival_date": F.to_date("arrived_at"), "arrival_hour": F.hour("arrived_at")}
+        )
         .groupBy("arrival_date", "arrival_hour")
         .agg(*_fault_counts(), F.count_if(late).alias("late_lines"))
     )
@@ -80,7 +88,9 @@ def hourly_arrivals(stock_rows: DataFrame) -> DataFrame:
 def sku_spellings(lines: DataFrame) -> DataFrame:
     """Every way in which a code was typed, with the ``sku_id`` that it is read as."""
     spellings = lines.groupBy("raw_sku").agg(F.count("*").alias("line_count"))
-    return spellings.select("raw_sku", cells.stripped(F.col("raw_sku")).alias("sku_id"), "line_count")
+    return spellings.select(
+        "raw_sku", cells.stripped(F.col("raw_sku")).alias("sku_id"), "line_count"
+    )
 
 
 def quantity_spellings(lines: DataFrame) -> DataFrame:

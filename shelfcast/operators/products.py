@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.ordering import is_overstock, velocity_class
+from shelfcast.operators.fence import shared_by_sku
 from shelfcast.operators.ranking import first_per_group
 
 
@@ -28,6 +29,7 @@ def with_sales_rate(totals: DataFrame, calendar: Column) -> DataFrame:
 
 def product_velocity(ledger: DataFrame) -> DataFrame:
     """Total sales, daily rate and velocity class per SKU and name."""
+    ledger = shared_by_sku(ledger, "date", "product", "sales")
     rates = with_sales_rate(product_sales(ledger), calendar_of(ledger))
     return rates.withColumn("category", velocity_class(F.col("sales")))
 
@@ -60,14 +62,19 @@ def sku_positions(ledger: DataFrame) -> DataFrame:
     )
 
 
+def positions_and_calendar(ledger: DataFrame) -> tuple[DataFrame, Column]:
+    """Both `sku_positions` and `calendar_of`, from a ledger that is built only once."""
+    ledger = shared_by_sku(ledger, "date", "product", "stock", "sales")
+    return sku_positions(ledger), calendar_of(ledger)
+
+
 def current_positions(ledger: DataFrame) -> DataFrame:
     """The `sku_positions` of the SKUs counted on the ledger's last date.
 
     Adds each name's ``sales_per_day`` and the velocity ``category`` of the current name.
     """
-    calendar = calendar_of(ledger)
-    counted = sku_positions(ledger).where(F.col("last_date") == calendar["last_date"])
-    rated = with_sales_rate(counted, calendar)
+    positions, calendar = positions_and_calendar(ledger)
+    rated = with_sales_rate(positions.where(F.col("last_date") == calendar["last_date"]), calendar)
     return rated.withColumn("category", velocity_class(F.col("current_sales")))
 
 
@@ -83,12 +90,14 @@ def overstocked(products: DataFrame) -> DataFrame:
 
 def latest_date_stock(snapshots: DataFrame) -> DataFrame:
     """The counts of the table's last date. SKUs not counted that day are left out."""
+    snapshots = shared_by_sku(snapshots, "date", "product", "stock")
     on_last_date = snapshots.where(F.col("date") == calendar_of(snapshots)["last_date"])
     return on_last_date.select("sku_id", "product", "stock")
 
 
 def latest_stock_per_sku(snapshots: DataFrame) -> DataFrame:
     """Every SKU's own last count, and its age in days on the table's last date."""
+    snapshots = shared_by_sku(snapshots, "date", "product", "stock")
     age = F.datediff(calendar_of(snapshots)["last_date"], F.col("date"))
     latest = first_per_group(snapshots, ["sku_id"], [F.desc("date")])
     return latest.select("sku_id", "date", "product", "stock", age.alias("age_days"))

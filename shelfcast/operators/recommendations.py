@@ -48,16 +48,15 @@ def recommend_by_rate(
 
 def baseline_recommendations(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Advice for every SKU ever counted, from its last count, however old."""
-    positions = products.sku_positions(ledger)
-    return recommend_by_rate(positions, products.calendar_of(ledger), horizon_days)
+    positions, calendar = products.positions_and_calendar(ledger)
+    return recommend_by_rate(positions, calendar, horizon_days)
 
 
 def sku_order_list(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Exactly one recommendation per SKU, with the sales under all its names pooled."""
-    pooled = (
-        products.sku_positions(ledger).groupBy(*_STOCKED).agg(F.sum("sales").alias("sales"))
-    )
-    return recommend_by_rate(pooled, products.calendar_of(ledger), horizon_days)
+    positions, calendar = products.positions_and_calendar(ledger)
+    pooled = positions.groupBy(*_STOCKED).agg(F.sum("sales").alias("sales"))
+    return recommend_by_rate(pooled, calendar, horizon_days)
 
 
 def current_recommendations(positions: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

@@ -55,7 +55,7 @@ def measure_quartiles(ledger: DataFrame) -> DataFrame:
 
 
 def frequent_skus(lines: DataFrame, min_share: float = 0.015) -> DataFrame:
-    """Per folder, the codes estimated to fill at least ``min_share`` of its `intake.sheet_lines`."""
+    """Per folder, the codes estimated to fill ``min_share`` of its `intake.sheet_lines`."""
     most_reported = math.ceil(1 / min_share)
     counters = most_reported * _COUNTERS_PER_FREQUENT_CODE
     codes = lines.select("folder", cells.stripped(F.col("raw_sku")).alias("sku_id"))

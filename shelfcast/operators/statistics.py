@@ -44,7 +44,9 @@ def describe(rows: DataFrame, group: str, column: str) -> DataFrame:
 
 def describe_measures(ledger: DataFrame) -> DataFrame:
     """`describe` for stock, supply and sales. An empty ledger still gives the three rows."""
-    measures = ledger.sparkSession.range(1).select(F.explode(F.lit(list(MEASURES))).alias("measure"))
+    measures = ledger.sparkSession.range(1).select(
+        F.explode(F.lit(list(MEASURES))).alias("measure")
+    )
     described = describe(measure_values(ledger), "measure", "value")
     return measures.join(described, "measure", "left").fillna(0, ["row_count"])
 

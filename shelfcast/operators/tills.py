@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import cells, dates
+from shelfcast.operators.fence import fenced
 from shelfcast.settings import HORIZON_DAYS
 
 
@@ -21,7 +22,7 @@ def clean_till_records(records: DataFrame) -> DataFrame:
         "units_sold",
     )
     # A resent record is equal in every column, so distinct rows are distinct records.
-    return typed.where(usable).distinct()
+    return fenced(typed, "sku_id", "date").where(usable).distinct()
 
 
 def recorded_daily_sales(clean_records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ LEDGER = "ledger"
 
 
 def load_workbooks(spark: SparkSession, folders: Mapping[str, str], output_dir: str) -> DataFrame:
-    """Decode the folders once, report the unusable files, and return the `workbooks.take_in` table."""
+    """Decode the folders, report unusable files, and return the `workbooks.take_in` table."""
     intake = materialize(workbooks.take_in(read_drop_folders(spark, folders)), "intake")
     report_skipped_files(intake, output_dir)
     return intake
@@ -32,7 +32,9 @@ def report_skipped_files(intake: DataFrame, output_dir: str) -> None:
         logger.warning("some files were skipped; see %s", report)
 
 
-def run_ledger_job(spark: SparkSession, stocks_dir: str, supplies_dir: str, output_dir: str) -> DataFrame:
+def run_ledger_job(
+    spark: SparkSession, stocks_dir: str, supplies_dir: str, output_dir: str
+) -> DataFrame:
     """Replace the Parquet table ``ledger`` under ``output_dir`` and return it. Trains no model."""
     intake = load_workbooks(spark, {STOCKS: stocks_dir, SUPPLIES: supplies_dir}, output_dir)
     ledger = ledger_from_rows(workbooks.stock_rows(intake), workbooks.supply_rows(intake))

@@ -31,7 +31,11 @@ def sync_open_orders(ledger: DataFrame, path: str, horizon_days: int = HORIZON_D
     return compare_states(before.select(*terms), table.read().select(*terms), ["sku_id"]).select(
         "sku_id",
         F.col("change").alias("action"),
-        *[F.col(f"{state}.{term}").alias(f"{state}_{term}") for state in ("old", "new") for term in ("decision", "order")],
+        *[
+            F.col(f"{state}.{term}").alias(f"{state}_{term}")
+            for state in ("old", "new")
+            for term in ("decision", "order")
+        ],
     )
 
 
@@ -52,6 +56,8 @@ def store_history(
         up_to_day = recommendation_history(ledger.where(F.col("date") <= day), horizon_days)
         history = up_to_day.where(F.col("as_of_date") == day)
     # Rebalancing gives each date few files, and still splits a date that is too large for a task.
-    writer = history.hint("rebalance", "as_of_date").write.option("partitionOverwriteMode", "dynamic")
+    writer = history.hint("rebalance", "as_of_date").write.option(
+        "partitionOverwriteMode", "dynamic"
+    )
     writer.parquet(path, mode="overwrite", partitionBy="as_of_date")
     return ledger.sparkSession.read.schema(history.schema).parquet(path).select(*HISTORY_COLUMNS)

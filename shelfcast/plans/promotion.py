@@ -93,7 +93,9 @@ class ModelRegistry:
     def record(self, check: WeeklyCheck) -> None:
         values = asdict(check) | {"week_start": date_literal(check.week_start)}
         one_row = self._spark.range(1, numPartitions=1)
-        self._log.upsert(one_row.withColumns({name: F.lit(value) for name, value in values.items()}))
+        self._log.upsert(
+            one_row.withColumns({name: F.lit(value) for name, value in values.items()})
+        )
         self._checks.append(check)
         logger.info("week of %s: %s", check.week_start, check.action)
 
@@ -116,7 +118,7 @@ def run_promotion_job(
         if registry.last_check and monday <= registry.last_check.week_start:
             continue
         check = _monitored(_rows_of_week(weekly, monday), monday, registry)
-        if check.serving_version is None or check.monitored_mae > check.expected_mae * (1 + tolerance):
+        if check.action == "waiting" or check.monitored_mae > check.expected_mae * (1 + tolerance):
             trial_start = first_held_out(list(days), settings.test_share)
             check = _after_trial(check, weekly, trial_start, registry, settings)
         registry.record(check)
@@ -157,7 +159,9 @@ def _after_trial(
     check = replace(check, candidate_version=version, candidate_mae=candidate_mae)
 
     if check.serving_version is not None:
-        check = replace(check, incumbent_mae=_error(registry.model(check.serving_version).model, trial))
+        check = replace(
+            check, incumbent_mae=_error(registry.model(check.serving_version).model, trial)
+        )
         if check.incumbent_mae <= candidate_mae:
             return replace(check, action="rejected", expected_mae=check.incumbent_mae)
     return replace(check, action="promoted", serving_version=version, expected_mae=candidate_mae)

@@ -1,4 +1,4 @@
-"""Jobs that store what is wrong with the incoming sheets, and a compact record of what they held."""
+"""Jobs that store what is wrong with the incoming sheets, and sketches of what they held."""
 
 import logging
 
@@ -25,5 +25,7 @@ def quarantine_lines(stock_rows: DataFrame, supply_rows: DataFrame, path: str) -
 
 
 def summarise_assortment(stock_lines: DataFrame, summaries_path: str) -> DataFrame:
-    """Store a sketch of each day's SKUs and names, and count weeks and the total from those alone."""
-    return sketches.weekly_sku_counts(overwrite_table(sketches.daily_summaries(stock_lines), summaries_path))
+    """Store a sketch of each day's SKUs and names, and count the weeks from those alone."""
+    return sketches.weekly_sku_counts(
+        overwrite_table(sketches.daily_summaries(stock_lines), summaries_path)
+    )

@@ -35,7 +35,9 @@ SNAPSHOT_CONFLICTS_SQL = f"""
 
 def lost_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that never reach the ledger because the SKU was not counted that day."""
-    return audits.lost_supplies(kept_stock_lines(spark, data_dir), kept_supply_lines(spark, data_dir))
+    return audits.lost_supplies(
+        kept_stock_lines(spark, data_dir), kept_supply_lines(spark, data_dir)
+    )
 
 
 LOST_SUPPLIES_SQL = f"""
@@ -54,7 +56,8 @@ def stock_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STOCK_BALANCE_CHECK_SQL = f"""
     SELECT sku_id, arg_min(stock, date) AS opening_stock,
-           coalesce(sum(supply) FILTER (prev_stock IS NOT NULL), 0) AS supplied, sum(sales) AS sales,
+           coalesce(sum(supply) FILTER (prev_stock IS NOT NULL), 0) AS supplied,
+           sum(sales) AS sales,
            coalesce(sum(-outflow) FILTER (outflow < 0), 0) AS unexplained_gain,
            count(*) FILTER (outflow < 0) AS gain_rows, arg_max(stock, date) AS closing_stock
     FROM (SELECT *, prev_stock - stock + supply AS outflow FROM ({SALES_LEDGER_SQL}))
@@ -79,8 +82,8 @@ INFERRED_VS_RECORDED_SALES_SQL = f"""
         FROM ({RECORDED_DAILY_SALES_SQL}) LEFT JOIN spans USING (sku_id) GROUP BY sku_id
     )
     SELECT sku_id,
-           CASE WHEN total IS NULL THEN 'ledger' WHEN inferred IS NULL THEN 'records' ELSE 'both' END
-               AS found_in,
+           CASE WHEN total IS NULL THEN 'ledger' WHEN inferred IS NULL THEN 'records'
+                ELSE 'both' END AS found_in,
            coalesce(inferred, 0) AS inferred_sales, coalesce(inside, 0) AS recorded_sales,
            coalesce(total, 0) - recorded_sales AS outside_sales,
            inferred_sales - recorded_sales AS difference

@@ -26,7 +26,9 @@ PRIORITY = "CASE time_of_day WHEN 'evening' THEN 2 WHEN 'morning' THEN 1 ELSE 0
 
 def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sheet has the columns that its folder requires."""
-    return quality.check_headers(SHEET_HEADERS.read(spark, data_dir), scratch_folder(spark, "skipped"))
+    return quality.check_headers(
+        SHEET_HEADERS.read(spark, data_dir), scratch_folder(spark, "skipped")
+    )
 
 
 VALIDATE_HEADERS_SQL = r"""
@@ -35,7 +37,8 @@ VALIDATE_HEADERS_SQL = r"""
                ('supplies', 'sku_id'), ('supplies', 'count')
     ), found AS (
         SELECT folder, file_name,
-               lower(regexp_replace(unnest(headers), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')) AS name
+               lower(regexp_replace(unnest(headers), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
+                   AS name
         FROM sheet_headers
     ), missing AS (
         SELECT folder, file_name, string_agg(name, ',' ORDER BY name) AS missing_columns
@@ -55,7 +58,8 @@ def file_name_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILE_NAME_DATES_SQL = f"""
-    SELECT folder, file_name, {FILE_DATE} AS date, {TIME_OF_DAY} AS time_of_day, {PRIORITY} AS priority
+    SELECT folder, file_name, {FILE_DATE} AS date, {TIME_OF_DAY} AS time_of_day,
+           {PRIORITY} AS priority
     FROM sheet_headers
 """
 
@@ -90,7 +94,8 @@ def quantity_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUANTITY_SPELLINGS_SQL = f"""
-    SELECT raw_quantity, coalesce({NUMBER.format("raw_quantity")}, 0) AS quantity, count(*) AS line_count
+    SELECT raw_quantity, coalesce({NUMBER.format("raw_quantity")}, 0) AS quantity,
+           count(*) AS line_count
     FROM ({SHEET_LINES_SQL}) GROUP BY raw_quantity
 """
 
@@ -110,7 +115,8 @@ REJECTED_LINES_SQL = f"""
         SELECT *,
                CASE WHEN {FILE_DATE} IS NULL THEN 'no_date'
                     WHEN coalesce({STRIPPED.format("raw_sku")}, '') = '' THEN 'no_sku'
-                    WHEN coalesce({STRIPPED.format("raw_quantity")}, '') = '' THEN 'missing_quantity'
+                    WHEN coalesce({STRIPPED.format("raw_quantity")}, '') = ''
+                        THEN 'missing_quantity'
                     WHEN {NUMBER.format("raw_quantity")} IS NULL THEN 'unreadable_quantity'
                END AS reason
         FROM ({SHEET_LINES_SQL})
@@ -121,7 +127,9 @@ REJECTED_LINES_SQL = f"""
 
 def file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each file came, and how many of its lines were dropped, zeroed or repeated."""
-    return intake.file_quality_summary(sheet_lines(spark, data_dir), SHEET_HEADERS.read(spark, data_dir))
+    return intake.file_quality_summary(
+        sheet_lines(spark, data_dir), SHEET_HEADERS.read(spark, data_dir)
+    )
 
 
 FILE_QUALITY_SUMMARY_SQL = f"""
@@ -130,7 +138,8 @@ FILE_QUALITY_SUMMARY_SQL = f"""
            count(row_idx) AS line_count,
            count(*) FILTER (dropped) AS dropped_lines,
            count(*) FILTER (NOT dropped) AS zeroed_lines,
-           count(DISTINCT {STRIPPED.format("line.raw_sku")}) FILTER (dropped IS NOT TRUE) AS sku_count,
+           count(DISTINCT {STRIPPED.format("line.raw_sku")}) FILTER (dropped IS NOT TRUE)
+               AS sku_count,
            line_count - dropped_lines - sku_count AS repeat_lines
     FROM ({SHEET_LINES_SQL}) AS line
     LEFT JOIN ({REJECTED_LINES_SQL}) AS rejected USING (folder, file_name, row_idx)

@@ -111,7 +111,9 @@ SNAPSHOTS_WITH_PREVIOUS_STOCK_SQL = f"""
 
 def sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per SKU, inferred from the change in stock and the deliveries of the day."""
-    return ledger.ledger_from_rows(STOCK_ROWS.read(spark, data_dir), SUPPLY_ROWS.read(spark, data_dir))
+    return ledger.ledger_from_rows(
+        STOCK_ROWS.read(spark, data_dir), SUPPLY_ROWS.read(spark, data_dir)
+    )
 
 
 SALES_LEDGER_SQL = f"""
@@ -165,7 +167,8 @@ RECORDED_DAILY_SALES_SQL = rf"""
     SELECT sku_id, date, sum(units_sold) AS sales, count(*) AS record_count
     FROM (
         SELECT DISTINCT ON (record_id)
-               {STRIPPED.format("sku_id")} AS sku_id, TRY_CAST(sale_date AS DATE) AS date, units_sold
+               {STRIPPED.format("sku_id")} AS sku_id, TRY_CAST(sale_date AS DATE) AS date,
+               units_sold
         FROM till_records
         WHERE regexp_full_match(sale_date, '\d\d\d\d-\d\d-\d\d')
     )

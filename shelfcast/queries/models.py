@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.forecasting import errors, features, forecasts, least_absolute, selection, splits, training
+from shelfcast.forecasting import (
+    errors,
+    features,
+    forecasts,
+    least_absolute,
+    selection,
+    splits,
+    training,
+)
 from shelfcast.operators import recommendations, reports
 from shelfcast.operators.products import current_positions
 from shelfcast.plans import evaluation, promotion, scoring
@@ -75,12 +83,16 @@ def later_dates_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's predictions by a model retrained on all earlier weeks."""
-    return evaluation.run_weekly_backtest(lag_features(spark, data_dir), scratch_folder(spark, "backtest"))
+    return evaluation.run_weekly_backtest(
+        lag_features(spark, data_dir), scratch_folder(spark, "backtest")
+    )
 
 
 def monitored_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week by week: the serving model's error, and the retraining and promotion that it led to."""
-    return promotion.run_promotion_job(lag_features(spark, data_dir), scratch_folder(spark, "registry"))
+    return promotion.run_promotion_job(
+        lag_features(spark, data_dir), scratch_folder(spark, "registry")
+    )
 
 
 def demand_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

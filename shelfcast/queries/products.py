@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import aliases, products, spells
-from shelfcast.queries.ledger import MAIN_SNAPSHOTS_SQL, SALES_LEDGER_SQL, main_snapshots, sales_ledger
+from shelfcast.queries.ledger import (
+    MAIN_SNAPSHOTS_SQL,
+    SALES_LEDGER_SQL,
+    main_snapshots,
+    sales_ledger,
+)
 
 
 def latest_stock_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +104,8 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STOCKOUT_SPELLS_SQL = f"""
     WITH counts AS (
-        SELECT *, min(date) FILTER (stock > 0) OVER (PARTITION BY sku_id ORDER BY date DESC) AS restocked_date
+        SELECT *, min(date) FILTER (stock > 0) OVER (PARTITION BY sku_id ORDER BY date DESC)
+                      AS restocked_date
         FROM ({MAIN_SNAPSHOTS_SQL})
     )
     SELECT sku_id, min(date) AS start_date, max(date) AS end_date, count(*) AS row_count,

@@ -95,7 +95,8 @@ def daily_recommendation_history(spark: SparkSession, data_dir: str) -> DataFram
 
 DAILY_RECOMMENDATION_HISTORY_SQL = f"""
     WITH ledger AS ({SALES_LEDGER_SQL}), calendar AS (
-        SELECT date AS as_of_date, row_number() OVER (ORDER BY date) AS days FROM ledger GROUP BY date
+        SELECT date AS as_of_date, row_number() OVER (ORDER BY date) AS days
+        FROM ledger GROUP BY date
     )
     SELECT *, {_ADVICE}
     FROM (
@@ -142,7 +143,8 @@ ORDER_COVER_BACKTEST_SQL = f"""
         WHERE as_of_date + 7 <= (SELECT max(date) FROM sold)
         GROUP BY ALL
     )
-    SELECT as_of_date, decision, count(*) AS sku_count, count(*) FILTER (demand > cover) AS short_skus,
+    SELECT as_of_date, decision, count(*) AS sku_count,
+           count(*) FILTER (demand > cover) AS short_skus,
            sum(demand) AS demand_units, sum(greatest(0, demand - cover)) AS shortfall_units,
            sum(greatest(0, cover - demand)) AS surplus_units
     FROM outcomes GROUP BY ALL

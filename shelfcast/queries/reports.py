@@ -21,8 +21,8 @@ from shelfcast.queries.recommendations import (
 )
 
 _STATISTICS = """
-    count(value) AS row_count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
-    quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+    count(value) AS row_count, avg(value) AS mean, stddev_samp(value) AS std,
+    min(value) AS min_value, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
     quantile_cont(value, 0.75) AS q75, max(value) AS max_value"""
 
 
@@ -100,7 +100,9 @@ def recommendations_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recommendations_preview(baseline_recommendations(spark, data_dir))
 
 
-RECOMMENDATIONS_PREVIEW_SQL = _first_rows_sql(BASELINE_RECOMMENDATIONS_SQL, "sku_id, sales_per_day", 20)
+RECOMMENDATIONS_PREVIEW_SQL = _first_rows_sql(
+    BASELINE_RECOMMENDATIONS_SQL, "sku_id, sales_per_day", 20
+)
 
 
 def top_risk_by_stock(spark: SparkSession, data_dir: str) -> DataFrame:

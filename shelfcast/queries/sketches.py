@@ -11,7 +11,9 @@ from shelfcast.sources.storage import scratch_folder
 
 def approx_weekly_sku_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct SKUs and product names per week and overall, from daily sketches."""
-    return summarise_assortment(kept_stock_lines(spark, data_dir), scratch_folder(spark, "sketches"))
+    return summarise_assortment(
+        kept_stock_lines(spark, data_dir), scratch_folder(spark, "sketches")
+    )
 
 
 def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

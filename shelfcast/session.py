@@ -1,25 +1,36 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on, and the jobs' own defaults."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+_JOB_DEFAULTS = {
+    # A workbook has a few kilobytes and a sheet line compresses to a few bytes. At Spark's 4 MB,
+    # a task would get only 32 workbooks, but never less than half a million lines.
+    "spark.sql.files.openCostInBytes": "128k",
+    # No line is too late for the streams, so their state only grows and must stay off the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Workbooks are a few kilobytes each. At the default cost of 4 MB a task would get only 32.
-    "spark.sql.files.openCostInBytes": "128k",
-    # No line is too late for the streams, so their state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of each expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles several hundred classes, and a stream needs them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _ON_ONE_MACHINE = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Without Hadoop's native library, the default manager starts processes for every rename.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -38,3 +49,11 @@ def build_session(
         settings["spark.sql.shuffle.partitions"] = str(local_cores)
     settings |= config or {}
     return SparkSession.builder.appName("shelfcast").config(map=settings).getOrCreate()
+
+
+def with_job_defaults(spark: SparkSession) -> SparkSession:
+    """Give any session the few settings that the sources count on, unless its owner chose them."""
+    for key, value in _JOB_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.headers import REQUIRED_HEADERS
+from shelfcast.session import with_job_defaults
 from shelfcast.sources.storage import Folder
-from shelfcast.sources.workbooks import WORKBOOK_SUFFIX
+from shelfcast.sources.workbooks import FILE_COLUMNS, WORKBOOK_SUFFIX
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,8 +36,8 @@ def read_drop_folders(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     """
     tables = []
     for name, location in _locations(spark, paths).items():
-        files = _direct_children(spark.read.load(location, **_SCAN_OPTIONS), location)
-        files = files.unionByName(_passed_over(spark, location))
+        scan = with_job_defaults(spark).read.load(location, **_SCAN_OPTIONS)
+        files = _direct_children(scan, location).unionByName(_passed_over(spark, location))
         tables.append(files.select(F.lit(name).alias("folder"), "*"))
     return reduce(DataFrame.unionByName, tables)
 
@@ -51,7 +52,7 @@ def stream_drop_folders(
     tables = []
     for name, location in _locations(spark, paths).items():
         # Copied files keep their modification time, so age must never be a reason to skip one.
-        scan = spark.readStream.load(
+        scan = with_job_defaults(spark).readStream.load(
             location, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d", **_SCAN_OPTIONS
         )
         tables.append(_direct_children(scan, location).select(F.lit(name).alias("folder"), "*"))
@@ -81,14 +82,14 @@ def restore_drop_folders(files: DataFrame, root: str) -> dict[str, str]:
             for folder, name, content in zip(*batch.columns):
                 if "/" in name.as_py():
                     raise ValueError(f"{name.as_py()!r} is a path, not a file name")
-                with storage.open_output_stream(f"{base}/{folder}/{name}", compression=None) as file:
+                path = f"{base}/{folder}/{name}"
+                with storage.open_output_stream(path, compression=None) as file:
                     file.write(content.as_buffer())
             yield batch.select(["file_name"])
 
     within_drop_folders = rf"\A({'|'.join(paths)})(/[^/.][^/]*)*\z"
-    wanted = files.where(F.col("folder").rlike(within_drop_folders))
-    written = wanted.select("folder", "file_name", "file_bytes").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    wanted = files.where(F.col("folder").rlike(within_drop_folders)).select(*FILE_COLUMNS)
+    wanted.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
     return paths
 
 
@@ -147,4 +148,6 @@ def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
     scheme, path = location.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+    return fs.FileSystem.from_uri(
+        f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}"
+    )

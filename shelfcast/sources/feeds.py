@@ -4,6 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import with_job_defaults
+
+MAX_BYTES_PER_BATCH = 4 << 30
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -17,12 +21,12 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows that are there now."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return with_job_defaults(spark).read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, max_bytes_per_batch: int = 4 << 30) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows of each file as it lands. A backlog is worked off in batches of bounded size."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-        return reader.parquet(self.path(data_dir))
+        reader = with_job_defaults(spark).readStream.schema(self.schema)
+        return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(self.path(data_dir))
 
 
 # Lines of stock count sheets and of delivery sheets, cell by cell as typed.

@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.functions import dates
-from shelfcast.functions.headers import STOCKS, SUPPLIES, header_names, is_drop_folder, missing_columns
+from shelfcast.functions.headers import (
+    STOCKS,
+    SUPPLIES,
+    header_names,
+    is_drop_folder,
+    missing_columns,
+)
 from shelfcast.sources import xlsx
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(xlsx)
 
+FILE_COLUMNS = ["folder", "file_name", "file_bytes"]
 WORKBOOK_SUFFIX = ".xlsx"
 
 _HEADER_ROW = 1
@@ -42,7 +49,9 @@ _BLOCK = pa.schema(
 def workbook_cells(files: DataFrame) -> DataFrame:
     """Every cell with a value on the first tab of each readable workbook, headers included."""
     rows = _blocks(files.where(_is_workbook())).select("folder", "file_name", F.inline("rows"))
-    return rows.select("folder", "file_name", "row_idx", F.explode("cells").alias("col_idx", "cell_text"))
+    return rows.select(
+        "folder", "file_name", "row_idx", F.explode("cells").alias("col_idx", "cell_text")
+    )
 
 
 def take_in(files: DataFrame) -> DataFrame:
@@ -55,7 +64,10 @@ def take_in(files: DataFrame) -> DataFrame:
     checked = (
         _blocks(files.withColumn("file_bytes", F.when(_is_workbook(), F.col("file_bytes"))))
         .withColumn("headers", header_names(F.col("headers")))
-        .withColumn("missing_columns", F.when(F.col("readable"), missing_columns(F.col("folder"), F.col("headers"))))
+        .withColumn(
+            "missing_columns",
+            F.when(F.col("readable"), missing_columns(F.col("folder"), F.col("headers"))),
+        )
     )
     status = (
         F.when(~_is_workbook(), "ignored")
@@ -107,8 +119,8 @@ def stock_rows(intake: DataFrame) -> DataFrame:
 
 def supply_rows(intake: DataFrame) -> DataFrame:
     """The `workbook_lines` of the delivery sheets, with the column names that cleaning takes."""
-    lines = workbook_lines(intake).where(F.col("folder") == SUPPLIES)
-    return lines.drop("folder", "time_of_day", "product").withColumnRenamed("quantity", "supply_count")
+    lines = workbook_lines(intake).where(F.col("folder") == SUPPLIES).drop("folder")
+    return lines.drop("time_of_day", "product").withColumnRenamed("quantity", "supply_count")
 
 
 def _is_workbook() -> Column:
@@ -134,7 +146,7 @@ def _is_filled_line(line: Column) -> Column:
 
 
 def _blocks(files: DataFrame) -> DataFrame:
-    return files.select("folder", "file_name", "file_bytes").mapInArrow(_decode, from_arrow_schema(_BLOCK))
+    return files.select(*FILE_COLUMNS).mapInArrow(_decode, from_arrow_schema(_BLOCK))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,8 +53,9 @@ def first_sheet(content: bytes) -> Sheet | None:
 def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths of the parts that one part links to, both by link id and by kind."""
     folder, name = posixpath.split(part)
+    links = ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     paths = {}
-    for link in ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for link in links:
         path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
         paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
     return paths
