@@ -93,7 +93,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Forecast every SKU's next day with a saved model."""
     lagged = features.with_lags(sales_ledger(spark, args.data_dir))
-    scoring.run_scoring_job(lagged, args.model, args.table)
+    scoring.run_scoring_job(lagged, args.model, args.output)
 
 
 def _promote(spark: SparkSession, args: Namespace) -> None:
@@ -160,7 +160,7 @@ _COMMANDS = {
     "orders": (_orders, ["--data-dir", "--table", "--horizon-days"]),
     "history": (_history, ["--data-dir", "--table", "--date", "--horizon-days"]),
     "train": (_train, ["--data-dir", "--model", *_MODEL_OPTIONS]),
-    "score": (_score, ["--data-dir", "--model", "--table"]),
+    "score": (_score, ["--data-dir", "--model", "--output"]),
     "promote": (_promote, ["--data-dir", "--registry", *_MODEL_OPTIONS]),
     "watch": (_watch, ["--stocks", "--supplies", "--table", "--every"]),
     "stream": (_stream, ["live_table", "--data-dir", "--table", "--every"]),

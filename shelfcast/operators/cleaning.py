@@ -44,7 +44,7 @@ def kept_supply_lines(supply_rows: DataFrame) -> DataFrame:
 
 
 def clean_stocks(stock_lines: DataFrame) -> DataFrame:
-    """Each distinct count among the kept lines, once. Works on a stream as well."""
+    """Each distinct count among the kept lines, once."""
     return stock_lines.select(*CLEAN_STOCK_COLUMNS).distinct()
 
 

@@ -11,6 +11,7 @@ from shelfcast.functions.headers import (
     is_drop_folder,
     missing_columns,
 )
+from shelfcast.operators.fence import fenced
 
 FILE_KEY = ["folder", "file_name"]
 
@@ -51,25 +52,35 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def file_quality_summary(lines: DataFrame, sheets: DataFrame) -> DataFrame:
     """Per file: days of delay, and its lines that were dropped, zeroed or repeat a SKU."""
-    judged = _with_verdict(lines, F.col("raw_sku"), F.col("raw_quantity"))
-    kept_sku = F.when(~F.col("dropped"), cells.stripped(F.col("raw_sku")))
-    counts = judged.groupBy(*FILE_KEY).agg(
-        *_fault_counts(), F.count_distinct(kept_sku).alias("sku_count")
-    )
-    count_columns = ["line_count", "dropped_lines", "zeroed_lines", "sku_count"]
-    repeats = F.col("line_count") - F.col("dropped_lines") - F.col("sku_count")
-    return (
-        sheets.join(counts, FILE_KEY, "full")
-        .fillna(0, count_columns)
-        .withColumn("date", dates.file_date(F.col("file_name")))
-        .select(
-            *FILE_KEY,
-            "date",
-            F.datediff(F.to_date("arrived_at"), "date").alias("days_late"),
-            *count_columns,
-            repeats.alias("repeat_lines"),
+    sku_id = F.nullif(cells.stripped(F.col("raw_sku")), F.lit(""))
+    unreadable = cells.parsed_number(F.col("raw_quantity")).isNull()
+    counts = (
+        fenced(lines.withColumn("sku_id", sku_id), "sku_id")
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.count("*").alias("lines"),
+            F.count("sku_id").alias("coded"),
+            F.count_if(F.col("sku_id").isNotNull() & unreadable).alias("zeroed"),
+            F.count_distinct("sku_id").alias("skus"),
         )
     )
+    # The date is the same on all lines of a file, so it is parsed only now. Without one, all go.
+    date = dates.file_date(F.col("file_name"))
+    kept, zeroed, skus = (
+        F.zeroifnull(F.when(F.col("date").isNotNull(), F.col(count)))
+        for count in ("coded", "zeroed", "skus")
+    )
+    files = sheets.join(counts, FILE_KEY, "full").fillna(0, ["lines"]).withColumn("date", date)
+    return files.select(
+        *FILE_KEY,
+        "date",
+        F.datediff(F.to_date("arrived_at"), "date").alias("days_late"),
+        F.col("lines").alias("line_count"),
+        (F.col("lines") - kept).alias("dropped_lines"),
+        zeroed.alias("zeroed_lines"),
+        skus.alias("sku_count"),
+        (kept - skus).alias("repeat_lines"),
+    )
 
 
 def hourly_arrivals(stock_rows: DataFrame) -> DataFrame:
@@ -81,7 +92,12 @@ def hourly_arrivals(stock_rows: DataFrame) -> DataFrame:
             {"arrival_date": F.to_date("arrived_at"), "arrival_hour": F.hour("arrived_at")}
         )
         .groupBy("arrival_date", "arrival_hour")
-        .agg(*_fault_counts(), F.count_if(late).alias("late_lines"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if("dropped").alias("dropped_lines"),
+            F.count_if(F.col("reason").isNotNull() & ~F.col("dropped")).alias("zeroed_lines"),
+            F.count_if(late).alias("late_lines"),
+        )
     )
 
 
@@ -120,16 +136,5 @@ def _with_verdict(lines: DataFrame, sku: Column, quantity: Column) -> DataFrame:
         .otherwise("unreadable_quantity")
     )
     dropped = F.coalesce(F.col("reason").isin("no_date", "no_sku"), F.lit(False))
-    return (
-        lines.withColumn("date", dates.file_date(F.col("file_name")))
-        .withColumn("reason", reason)
-        .withColumn("dropped", dropped)
-    )
-
-
-def _fault_counts() -> list[Column]:
-    return [
-        F.count("*").alias("line_count"),
-        F.count_if("dropped").alias("dropped_lines"),
-        F.count_if(F.col("reason").isNotNull() & ~F.col("dropped")).alias("zeroed_lines"),
-    ]
+    dated = fenced(lines.withColumn("date", dates.file_date(F.col("file_name"))), "date")
+    return fenced(dated.withColumn("reason", reason), "reason").withColumn("dropped", dropped)

@@ -34,24 +34,31 @@ def product_velocity(ledger: DataFrame) -> DataFrame:
     return rates.withColumn("category", velocity_class(F.col("sales")))
 
 
-def sku_positions(ledger: DataFrame) -> DataFrame:
-    """One row per SKU and name that it has had, with the ``sales`` made under that name.
+def condensed_by_name(ledger: DataFrame, *periods: str) -> DataFrame:
+    """Per SKU, name and period: the total ``sales``, and the last ``date`` with its ``stock``.
 
-    All rows of a SKU show its latest ``last_date``, ``product`` and ``stock``, and the
-    ``current_sales`` made under the latest name. ``is_current`` marks the row of that name.
+    The result can stand in for the ledger in `sku_positions`.
     """
-    per_name = ledger.groupBy("sku_id", "product").agg(
+    return ledger.groupBy("sku_id", "product", *periods).agg(
         F.sum("sales").alias("sales"),
         F.max("date").alias("date"),
         F.max_by("stock", "date").alias("stock"),
     )
+
+
+def sku_positions(ledger: DataFrame) -> DataFrame:
+    """One row per SKU and name that it has had, with the ``sales`` made under that name.
+
+    All rows of a SKU show its latest ``last_date``, ``product`` and ``stock``, and the
+    ``current_sales`` made under the latest name. ``is_current`` marks the row of that name.
+    """
     latest_first = (
         Window.partitionBy("sku_id")
         .orderBy(F.desc("date"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     latest = F.first(F.struct("date", "product", "stock", "sales")).over(latest_first)
-    return per_name.withColumn("latest", latest).select(
+    return condensed_by_name(ledger).withColumn("latest", latest).select(
         "sku_id",
         F.col("latest.date").alias("last_date"),
         "latest.product",

@@ -1,4 +1,4 @@
-"""Sales as the tills recorded them. Every step works on a table and on a stream."""
+"""Sales as the tills recorded them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,9 +1,9 @@
 """Weekly monitoring of the serving model, with retraining and promotion when it gets worse.
 
-The serving model is expected to keep the error that it showed at its last trial. When a week's
-error exceeds that by more than a tolerance, a candidate is trained on everything before the
-week's last days and registered. Both are then tried on those days, which neither has seen, and
-the better one serves from the next week on.
+The serving model is expected to keep the least error that it has shown since its last trial. When
+a week's error exceeds that by more than a tolerance, a candidate is trained on everything before
+the week's last days and registered. Both are then tried on those days, which neither has seen,
+and the better one serves from the next week on.
 """
 
 import datetime
@@ -27,7 +27,7 @@ from shelfcast.sources.versioned import VersionedTable
 logger = logging.getLogger(__name__)
 
 # The share by which a week's error may exceed the expected one without a retraining.
-ERROR_TOLERANCE = 0.05
+ERROR_TOLERANCE = 0.1
 
 _CHECK_SCHEMA = (
     "week_start date, action string, monitored_mae double, candidate_version int, "
@@ -130,12 +130,13 @@ def _monitored(week: DataFrame, monday: datetime.date, registry: ModelRegistry)
     last = registry.last_check
     if last is None or last.serving_version is None:
         return WeeklyCheck(monday, "waiting")
+    monitored_mae = _error(registry.model(last.serving_version).model, week)
     return WeeklyCheck(
         monday,
         "kept",
-        monitored_mae=_error(registry.model(last.serving_version).model, week),
+        monitored_mae=monitored_mae,
         serving_version=last.serving_version,
-        expected_mae=last.expected_mae,
+        expected_mae=min(last.expected_mae, monitored_mae),
     )
 
 

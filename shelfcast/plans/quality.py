@@ -11,21 +11,21 @@ from shelfcast.sources.storage import overwrite_table
 logger = logging.getLogger(__name__)
 
 
-def check_headers(sheets: DataFrame, skipped_path: str) -> DataFrame:
-    """Return the verdict on every sheet, and replace the stored list of those to skip."""
-    verdicts = intake.validate_headers(sheets)
-    if not overwrite_table(verdicts.where(~F.col("accepted")), skipped_path).isEmpty():
-        logger.warning("some sheets lack required columns; see %s", skipped_path)
+def check_headers(sheets: DataFrame, output_dir: str) -> DataFrame:
+    """Return the verdict on every sheet, and replace the table ``skipped_sheets``."""
+    verdicts, report = intake.validate_headers(sheets), f"{output_dir}/skipped_sheets"
+    if not overwrite_table(verdicts.where(~F.col("accepted")), report).isEmpty():
+        logger.warning("some sheets lack required columns; see %s", report)
     return verdicts
 
 
-def quarantine_lines(stock_rows: DataFrame, supply_rows: DataFrame, path: str) -> DataFrame:
-    """Replace the quarantine table with the faulty lines and their reasons, and return it."""
-    return overwrite_table(intake.rejected_lines(intake.sheet_lines(stock_rows, supply_rows)), path)
+def quarantine_lines(stock_rows: DataFrame, supply_rows: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the table ``quarantine`` with the faulty lines and their reasons, and return it."""
+    faulty = intake.rejected_lines(intake.sheet_lines(stock_rows, supply_rows))
+    return overwrite_table(faulty, f"{output_dir}/quarantine")
 
 
-def summarise_assortment(stock_lines: DataFrame, summaries_path: str) -> DataFrame:
-    """Store a sketch of each day's SKUs and names, and count the weeks from those alone."""
-    return sketches.weekly_sku_counts(
-        overwrite_table(sketches.daily_summaries(stock_lines), summaries_path)
-    )
+def summarise_assortment(stock_lines: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the table ``daily_sketches``, and count each week's SKUs and names from it alone."""
+    stored = overwrite_table(sketches.daily_summaries(stock_lines), f"{output_dir}/daily_sketches")
+    return sketches.weekly_sku_counts(stored)

@@ -72,7 +72,7 @@ def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "saved-model")
     lagged = features.stored_lagged_ledger(sales_ledger(spark, data_dir))
     scoring.run_training_job(features.complete_cases(lagged), f"{folder}/model")
-    return scoring.run_scoring_job(lagged, f"{folder}/model", f"{folder}/forecasts")
+    return scoring.run_scoring_job(lagged, f"{folder}/model", folder)
 
 
 def later_dates_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ _JOB_DEFAULTS = {
     # A workbook has a few kilobytes and a sheet line compresses to a few bytes. At Spark's 4 MB,
     # a task would get only 32 workbooks, but never less than half a million lines.
     "spark.sql.files.openCostInBytes": "128k",
+    # A batch of a file stream looks up each of its files, by default in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # No line is too late for the streams, so their state only grows and must stay off the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

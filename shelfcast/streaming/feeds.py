@@ -1,15 +1,21 @@
 """Live tables over one feed each. They run the same operators as the batch jobs.
 
 No watermark is set anywhere: files come days late and corrections later still, and all of them
-must count. State therefore grows with the number of keys, and belongs in RocksDB.
+must count. Totals are small enough to live in Spark's state store for good. Whatever has to
+remember single lines keeps them in a stored table instead, of which a batch reads only its own
+dates. That also lets a flood of copies collapse before the shuffle, which a streaming
+``dropDuplicates`` would send to one task.
 """
 
 from pyspark.sql import DataFrame
 
 from shelfcast.operators import cleaning, intake, tills
 from shelfcast.plans.incremental import IncrementalSnapshots, kept_lines
+from shelfcast.plans.merge_scope import MergeScope
 from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources import workbooks
+from shelfcast.sources.storage import cached
+from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.live_table import LiveTable, appended, merged, upserted
 
 
@@ -19,8 +25,16 @@ def live_workbook_intake(files: DataFrame, path: str) -> LiveTable:
 
 
 def live_clean_stocks(stock_rows: DataFrame, path: str) -> LiveTable:
-    """Each distinct cleaned count, once."""
-    return appended(cleaning.clean_stocks(cleaning.kept_stock_lines(stock_rows)), path)
+    """Each distinct cleaned count, appended when it is first seen."""
+    lines = cleaning.kept_stock_lines(stock_rows).select(*cleaning.CLEAN_STOCK_COLUMNS)
+    table = VersionedTable(lines.sparkSession, f"{path}/table", lines.schema)
+
+    def append_new(batch: DataFrame) -> None:
+        with cached(cleaning.clean_stocks(batch)) as counts:
+            seen = MergeScope(counts).own_days(table.read())
+            table.upsert(counts.join(seen, counts.columns, "anti"))
+
+    return merged(lines, append_new, table.read, path)
 
 
 def live_daily_supplies(supply_rows: DataFrame, path: str) -> LiveTable:
@@ -42,5 +56,17 @@ def live_arrival_monitor(stock_rows: DataFrame, path: str) -> LiveTable:
 
 def live_trailing_sales(till_records: DataFrame, path: str, days: int = HORIZON_DAYS) -> LiveTable:
     """Recorded sales per SKU over every period of ``days`` days. A resent record counts once."""
-    totals = tills.trailing_sales(tills.clean_till_records(till_records), days)
-    return upserted(totals, ["sku_id", "end_date"], path)
+    spark, reach = till_records.sparkSession, days - 1
+    clean = tills.clean_till_records(till_records)
+    records = VersionedTable(spark, f"{path}/records", clean.schema)
+    periods = VersionedTable(
+        spark, f"{path}/table", tills.trailing_sales(clean).schema, ["sku_id", "end_date"]
+    )
+
+    def total_again(batch: DataFrame) -> None:
+        scope = MergeScope(records.upsert(tills.clean_till_records(batch)))
+        nearby = scope.own_skus(records.read().where(scope.near_dates("date", reach, reach)))
+        totals = tills.trailing_sales(nearby.distinct(), days)
+        periods.upsert(totals.where(scope.near_dates("end_date", days_after=reach)))
+
+    return merged(till_records, total_again, periods.read, path)

@@ -53,6 +53,16 @@ def test_a_replayed_batch_does_not_double_deliveries(spark, tmp_path, land, monk
     assert rows_of(live.read()) == [(day(1), "1", 10)]
 
 
+def test_a_count_is_appended_once_however_often_it_comes(spark, tmp_path, land, monkeypatch):
+    land(STOCK_ROWS, (named("утро", 1), 2, "1", "A", "5"), (named("утро", 1), 3, "1", "A", "5"))
+    live = feeds.live_clean_stocks(STOCK_ROWS.stream(spark, tmp_path), f"{tmp_path}/live")
+    live.catch_up()
+    land(STOCK_ROWS, (named("УТРО", 1), 2, "1 ", "A", "5.0"), (named("утро", 2), 2, "1", "A", "5"))
+    fail_once_after_a_commit(live, monkeypatch, "table")
+    live.catch_up()
+    assert rows_of(live.read(), "date") == [(day(1),), (day(2),)]
+
+
 def test_a_record_resent_in_a_later_batch_counts_once(spark, tmp_path, land):
     record = (1, "a", "2024-01-01", 3)
     land(TILL_RECORDS, record)
