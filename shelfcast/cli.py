@@ -7,10 +7,10 @@ import sys
 from argparse import Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfcast.forecasting import features
-from shelfcast.forecasting.models import NotEnoughHistory
 from shelfcast.functions.headers import STOCKS, SUPPLIES
 from shelfcast.operators.reports import recommendations_preview
 from shelfcast.plans import analysis, daily, incremental, ingest, orders, promotion, scoring
@@ -20,6 +20,7 @@ from shelfcast.session import build_session
 from shelfcast.settings import DEFAULT_MODEL, HORIZON_DAYS, ModelSettings
 from shelfcast.sources.drop_folders import stream_drop_folders
 from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS
+from shelfcast.sources.versioned import compact_all
 from shelfcast.streaming import feeds, ledger
 from shelfcast.streaming.live_table import LiveTable
 
@@ -61,12 +62,10 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     lines = incremental.kept_lines(
         STOCK_ROWS.read(spark, args.data_dir), SUPPLY_ROWS.read(spark, args.data_dir)
     )
-    incremental.IncrementalLedger(spark, args.table).merge(lines)
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the versions of a stored ledger, and list the folders that it no longer needs."""
-    print(*incremental.IncrementalLedger(spark, args.table).compact(), sep="\n")
+    stored = incremental.IncrementalLedger(spark, args.table)
+    stored.merge(lines)
+    if args.compact:
+        print(*compact_all(stored.tables), sep="\n")
 
 
 def _orders(spark: SparkSession, args: Namespace) -> None:
@@ -143,28 +142,29 @@ _OPTIONS = {
     "--save-to": {"help": "new folder for the result, as Parquet"},
     "--date": {"type": datetime.date.fromisoformat, "help": "the one date to redo, as yyyy-mm-dd"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'; else catch up once"},
+    "--compact": {"action": "store_true", "help": "then fold the versions; list what can go"},
     "--horizon-days": {"type": int, "default": HORIZON_DAYS, "help": "days an order should cover"},
     "--trees": {"type": int, "default": DEFAULT_MODEL.trees},
     "--max-depth": {"type": int, "default": DEFAULT_MODEL.max_depth},
     "--seed": {"type": int, "default": DEFAULT_MODEL.seed},
     "--test-share": {"type": float, "default": DEFAULT_MODEL.test_share},
 }
+_STREAM_OPTIONS = ["--table", "--every", "--compact"]
 _MODEL_OPTIONS = ["--trees", "--max-depth", "--seed", "--test-share"]
 
 _COMMANDS = {
     "daily": (_daily, ["--stocks", "--supplies", "--output", "--horizon-days", *_MODEL_OPTIONS]),
     "analyse": (_analyse, ["--ledger-csv", "--output", "--horizon-days", *_MODEL_OPTIONS]),
     "ledger": (_ledger, ["--stocks", "--supplies", "--output"]),
-    "merge": (_merge, ["--data-dir", "--table"]),
-    "compact": (_compact, ["--table"]),
+    "merge": (_merge, ["--data-dir", "--table", "--compact"]),
     "orders": (_orders, ["--data-dir", "--table", "--horizon-days"]),
     "history": (_history, ["--data-dir", "--table", "--date", "--horizon-days"]),
     "train": (_train, ["--data-dir", "--model", *_MODEL_OPTIONS]),
     "score": (_score, ["--data-dir", "--model", "--output"]),
     "promote": (_promote, ["--data-dir", "--registry", *_MODEL_OPTIONS]),
     "watch": (_watch, ["--stocks", "--supplies", "--table", "--every"]),
-    "stream": (_stream, ["live_table", "--data-dir", "--table", "--every"]),
-    "stream-forecasts": (_stream_forecasts, ["--data-dir", "--model", "--table", "--every"]),
+    "stream": (_stream, ["live_table", "--data-dir", *_STREAM_OPTIONS]),
+    "stream-forecasts": (_stream_forecasts, ["--data-dir", "--model", *_STREAM_OPTIONS]),
     "query": (_query, ["name", "--data-dir", "--save-to"]),
 }
 
@@ -180,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
         args.run(build_session(args.local_cores), args)
-    except (FileNotFoundError, NotEnoughHistory) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
     return 0
@@ -192,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, compact=False)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.")
@@ -208,3 +208,5 @@ def _run_live(table: LiveTable, args: Namespace) -> None:
         table.start(args.every).awaitTermination()
     else:
         table.catch_up()
+    if args.compact:
+        print(*table.compact(), sep="\n")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.common.ranking import running_totals
+from shelfcast.common.storage import materialize
+from shelfcast.common.timelines import carry_forward
 from shelfcast.functions.dates import week_start
-from shelfcast.operators.history import carry_forward
-from shelfcast.operators.ranking import running_totals
 from shelfcast.operators.statistics import measure_values
-from shelfcast.sources.storage import materialize
 
 
 def weekly_drift(features: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.storage import materialize
+from shelfcast.functions.dates import week_start
 from shelfcast.operators.cleaning import SKU_DAY
 from shelfcast.operators.ledger import sku_timeline, sku_timeline_so_far
-from shelfcast.sources.storage import materialize
 
 LAG_FEATURES = ("lag_1", "lag_2")
 CALENDAR_FEATURES = (*LAG_FEATURES, "prev_stock", "supply")
@@ -42,6 +43,12 @@ def stored_lagged_ledger(ledger: DataFrame) -> DataFrame:
     return materialize(with_lags(ledger).select(*MODEL_INPUT_COLUMNS, "product", "stock"), "ledger")
 
 
+def stored_by_week(features: DataFrame) -> DataFrame:
+    """The model's inputs with their ``week_start``, stored so that one week can be read alone."""
+    weekly = features.select(*MODEL_INPUT_COLUMNS, week_start(F.col("date")).alias("week_start"))
+    return materialize(weekly, "weekly-features", partition_by=["week_start"])
+
+
 def latest_lags(lagged: DataFrame) -> DataFrame:
     """From `with_lags`: the input for the day after each SKU's last row, if it has two rows."""
     last_rows = lagged.where(F.col("lag_1").isNotNull()).groupBy("sku_id")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.fence import shared_by_sku
 from shelfcast.forecasting.features import LAG_FEATURES, complete_cases, with_lags
 from shelfcast.forecasting.models import DemandModel
 from shelfcast.functions.ordering import at_least_zero
-from shelfcast.operators.fence import shared_by_sku
 from shelfcast.operators.recommendations import baseline_recommendations, with_forecast_orders
 from shelfcast.settings import HORIZON_DAYS
 

@@ -15,11 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.storage import cached
 from shelfcast.forecasting import splits
 from shelfcast.forecasting.errors import mean_absolute_error
 from shelfcast.forecasting.features import LAG_FEATURES
 from shelfcast.forecasting.models import NotEnoughHistory
-from shelfcast.sources.storage import cached
 
 COEFFICIENTS = ("intercept", "weight_1", "weight_2")
 

@@ -21,10 +21,10 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.storage import cached
 from shelfcast.forecasting.features import LAG_FEATURES
 from shelfcast.operators.cleaning import SKU_DAY
 from shelfcast.settings import DEFAULT_MODEL, ModelSettings
-from shelfcast.sources.storage import cached
 
 # Eight steps per doubling: whole numbers up to 16 stay exact, larger ones move by 6% at most.
 _FEATURE_BITS = 3

@@ -10,10 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.ranking import running_totals
 from shelfcast.functions.dates import date_literal
 from shelfcast.operators.cleaning import SKU_DAY
 from shelfcast.operators.ledger import sku_timeline
-from shelfcast.operators.ranking import running_totals
 from shelfcast.settings import DEFAULT_MODEL
 
 

@@ -8,8 +8,8 @@ the number of passes is polylogarithmic in the size of a group, however long its
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.common.storage import materialize
 from shelfcast.functions.cells import UNNAMED_PRODUCT
-from shelfcast.sources.storage import materialize
 
 # A name or hub with a great many SKUs is spread over this many tasks.
 _SALTS = 256

@@ -8,9 +8,9 @@ Afterwards a SKU has at most one row per day, and per-SKU windows are safe.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.fence import fenced
+from shelfcast.common.ranking import first_per_group
 from shelfcast.functions import cells, dates
-from shelfcast.operators.fence import fenced
-from shelfcast.operators.ranking import first_per_group
 
 SKU_DAY = ["sku_id", "date"]
 CLEAN_STOCK_COLUMNS = ["date", "time_of_day", "sku_id", "product", "stock"]

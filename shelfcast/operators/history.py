@@ -1,12 +1,10 @@
 """Recommendations as they stood on each past day, and how well they served."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.common.timelines import carry_forward
 from shelfcast.functions.ordering import at_least_zero
-from shelfcast.operators.fence import fenced
 from shelfcast.operators.ledger import sku_timeline_so_far
 from shelfcast.operators.recommendations import ADVICE_COLUMNS, with_advice
 from shelfcast.settings import HORIZON_DAYS
@@ -14,28 +12,6 @@ from shelfcast.settings import HORIZON_DAYS
 HISTORY_COLUMNS = ["as_of_date", "sku_id", "count_date", "stock", *ADVICE_COLUMNS]
 
 
-def carry_forward(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
-    """Repeat each row on every date of the table from its own until the next row of its keys.
-
-    Adds that ``as_of_date`` and its ``day_number`` among the table's dates, from 1. The keys and
-    the date must identify a row. Each output row is generated once; nothing is joined on a range.
-    """
-    rows = fenced(rows, *[name for name in rows.columns if name not in keys])
-    # With four-digit years the calendar has under 3.7 million rows, whatever the table's size.
-    in_order = F.posexplode(F.array_sort(F.collect_set(date))).alias("day_index", "as_of_date")
-    calendar = F.broadcast(rows.select(date).distinct().select(in_order))
-    numbered = rows.join(calendar.toDF("own_index", date), date)
-
-    next_index = F.lead("own_index").over(Window.partitionBy(*keys).orderBy(date))
-    days = calendar.select(F.count("*").cast("int")).scalar()
-    return (
-        numbered.withColumn("last_index", F.coalesce(next_index, days) - 1)
-        .withColumn("day_index", F.explode(F.sequence("own_index", "last_index")))
-        .join(calendar, "day_index")
-        .select(*rows.columns, "as_of_date", (F.col("day_index") + 1).alias("day_number"))
-    )
-
-
 def recommendation_history(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The order list of every ledger date, made only from the rows dated up to then."""
     return _daily_advice(ledger, horizon_days).select(*HISTORY_COLUMNS)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.fence import fenced
 from shelfcast.functions import cells, dates
 from shelfcast.functions.headers import (
     STOCKS,
@@ -11,7 +12,6 @@ from shelfcast.functions.headers import (
     is_drop_folder,
     missing_columns,
 )
-from shelfcast.operators.fence import fenced
 
 FILE_KEY = ["folder", "file_name"]
 

@@ -6,9 +6,9 @@ The ledger is already partitioned by SKU, so none of this shuffles it again.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.common.fence import shared_by_sku
+from shelfcast.common.ranking import first_per_group
 from shelfcast.functions.ordering import is_overstock, velocity_class
-from shelfcast.operators.fence import shared_by_sku
-from shelfcast.operators.ranking import first_per_group
 
 
 def calendar_of(dated_rows: DataFrame) -> Column:

@@ -6,10 +6,10 @@ Every ranking breaks ties all the way, so its cut does not depend on partitionin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.ranking import numbered, top_rows
 from shelfcast.functions.ordering import velocity_class
 from shelfcast.operators import products
 from shelfcast.operators.cleaning import SKU_DAY
-from shelfcast.operators.ranking import numbered, top_rows
 from shelfcast.operators.statistics import describe
 
 

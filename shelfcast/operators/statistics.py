@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ranking import running_totals
+from shelfcast.common.ranking import running_totals
 
 MEASURES = ("stock", "supply", "sales")
 QUARTILE_PERCENTS = (25, 50, 75)

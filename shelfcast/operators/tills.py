@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.fence import fenced
 from shelfcast.functions import cells, dates
-from shelfcast.operators.fence import fenced
 from shelfcast.settings import HORIZON_DAYS
 
 

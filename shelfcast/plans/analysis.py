@@ -5,14 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.concurrency import run_side_by_side
+from shelfcast.common.concurrency import run_side_by_side
+from shelfcast.common.storage import materialize
 from shelfcast.forecasting.features import complete_cases, with_lags
 from shelfcast.forecasting.training import train_demand_model
 from shelfcast.operators import products, recommendations, reports, statistics
 from shelfcast.operators.ledger import LEDGER_SCHEMA
 from shelfcast.settings import DEFAULT_MODEL, HORIZON_DAYS, ModelSettings
 from shelfcast.sources.csv_files import read_csv, write_csv
-from shelfcast.sources.storage import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.common.storage import materialize, overwrite_table
 from shelfcast.functions.headers import STOCKS, SUPPLIES
 from shelfcast.operators.ledger import ledger_from_rows
 from shelfcast.sources import workbooks
 from shelfcast.sources.csv_files import write_csv
 from shelfcast.sources.drop_folders import read_drop_folders
-from shelfcast.sources.storage import materialize, overwrite_table
 
 logger = logging.getLogger(__name__)
 

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.errors import mean_absolute_error
-from shelfcast.forecasting.features import MODEL_INPUT_COLUMNS
+from shelfcast.forecasting.features import stored_by_week
 from shelfcast.forecasting.model_store import SavedModel, load_model, save_model
 from shelfcast.forecasting.models import DemandModel, fit_forest, training_cells
 from shelfcast.forecasting.splits import first_held_out, sorted_dates
-from shelfcast.functions.dates import date_literal, week_start
+from shelfcast.functions.dates import date_literal
 from shelfcast.settings import DEFAULT_MODEL, ModelSettings
-from shelfcast.sources.storage import materialize
 from shelfcast.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -64,12 +63,12 @@ class ModelRegistry:
         self._spark = spark
         self._path = path
         self._log = VersionedTable(spark, f"{path}/checks", _CHECK_SCHEMA)
-        self._checks = [WeeklyCheck(*row) for row in self.checks().orderBy("week_start").collect()]
+        self._checks = [WeeklyCheck(*row) for row in self.checks().collect()]
         self._loaded: dict[int, SavedModel] = {}
 
     def checks(self) -> DataFrame:
         """The log: one row per week, with the fields of `WeeklyCheck`."""
-        return self._log.read()
+        return self._log.read().orderBy("week_start")
 
     @property
     def last_check(self) -> WeeklyCheck | None:
@@ -111,8 +110,7 @@ def run_promotion_job(
     A week is checked once, so schedule the job for when a week's files are in.
     """
     registry = ModelRegistry(features.sparkSession, registry_path)
-    weekly = features.select(*MODEL_INPUT_COLUMNS, week_start(F.col("date")).alias("week_start"))
-    weekly = materialize(weekly, "weekly-features", partition_by=["week_start"])
+    weekly = stored_by_week(features)
 
     for monday, days in itertools.groupby(sorted_dates(weekly), _monday_of):
         if registry.last_check and monday <= registry.last_check.week_start:

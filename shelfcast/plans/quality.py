@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.common.storage import overwrite_table
 from shelfcast.operators import intake, sketches
-from shelfcast.sources.storage import overwrite_table
 
 logger = logging.getLogger(__name__)
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.common.storage import scratch_folder
 from shelfcast.operators import intake
 from shelfcast.plans import quality
 from shelfcast.sources.feeds import SHEET_HEADERS, STOCK_ROWS, SUPPLY_ROWS
-from shelfcast.sources.storage import scratch_folder
 
 # The rules for cells and file names as SQL expressions. "{0}" stands for the cell.
 STRIPPED = r"regexp_replace({0}, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')"

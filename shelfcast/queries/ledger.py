@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.common.storage import cached, scratch_folder
 from shelfcast.operators import cleaning, ledger, tills
 from shelfcast.queries.intake import FILE_DATE, NUMBER, PRIORITY, STRIPPED, TIME_OF_DAY
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS
-from shelfcast.sources.storage import cached, scratch_folder
 
 
 def kept_stock_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.common.storage import scratch_folder
 from shelfcast.forecasting import (
     errors,
     features,
@@ -16,7 +17,6 @@ from shelfcast.operators.products import current_positions
 from shelfcast.plans import evaluation, promotion, scoring
 from shelfcast.queries.features import calendar_demand_features, lag_features
 from shelfcast.queries.ledger import sales_ledger
-from shelfcast.sources.storage import scratch_folder
 
 
 def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:

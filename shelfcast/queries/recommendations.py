@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.common.storage import scratch_folder
 from shelfcast.operators import history, recommendations
 from shelfcast.operators.products import current_positions
 from shelfcast.plans.orders import store_history
@@ -12,7 +13,6 @@ from shelfcast.queries.products import (
     OVERSTOCKED_PRODUCTS_SQL,
     PRODUCT_VELOCITY_SQL,
 )
-from shelfcast.sources.storage import scratch_folder
 
 # The purchasing rules as SQL, over the columns stock and sales_per_day.
 _DECISION_AND_ORDER = """

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.common.storage import scratch_folder
 from shelfcast.operators import sketches
 from shelfcast.plans.quality import summarise_assortment
 from shelfcast.queries.intake import sheet_lines
 from shelfcast.queries.ledger import kept_stock_lines, sales_ledger
-from shelfcast.sources.storage import scratch_folder
 
 
 def approx_weekly_sku_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.common.storage import Folder
 from shelfcast.functions.headers import REQUIRED_HEADERS
 from shelfcast.session import with_job_defaults
-from shelfcast.sources.storage import Folder
 from shelfcast.sources.workbooks import FILE_COLUMNS, WORKBOOK_SUFFIX
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -22,10 +22,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 logger = logging.getLogger(__name__)
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-# Subfolders are listed and then pruned, or one named like "year=2023" would be taken for a
-# partition and hide the files beside it.
-_SCAN_OPTIONS = {"format": "binaryFile", "schema": _BINARY_FILE, "recursiveFileLookup": True}
+_SCAN_OPTIONS = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length long, content binary",
+    # Subfolders are listed and then pruned, or one named like "year=2023" would be taken for a
+    # partition and hide the files beside it.
+    "recursiveFileLookup": True,
+    # On a mounted folder, Hadoop's search for checksum files fails if a name has a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _HIDDEN_PREFIXES = ("_", ".")
 
 
@@ -37,7 +43,7 @@ def read_drop_folders(spark: SparkSession, paths: Mapping[str, str]) -> DataFram
     tables = []
     for name, location in _locations(spark, paths).items():
         scan = with_job_defaults(spark).read.load(location, **_SCAN_OPTIONS)
-        files = _direct_children(scan, location).unionByName(_passed_over(spark, location))
+        files = _visible_children(scan, location).unionByName(_passed_over(spark, location))
         tables.append(files.select(F.lit(name).alias("folder"), "*"))
     return reduce(DataFrame.unionByName, tables)
 
@@ -55,7 +61,7 @@ def stream_drop_folders(
         scan = with_job_defaults(spark).readStream.load(
             location, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d", **_SCAN_OPTIONS
         )
-        tables.append(_direct_children(scan, location).select(F.lit(name).alias("folder"), "*"))
+        tables.append(_visible_children(scan, location).select(F.lit(name).alias("folder"), "*"))
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -101,15 +107,15 @@ def _locations(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
     return {name: folder.location for name, folder in folders.items()}
 
 
-def _direct_children(scan: DataFrame, location: str) -> DataFrame:
+def _visible_children(scan: DataFrame, location: str) -> DataFrame:
     def depth(path: Column) -> Column:
         return F.size(F.split(path, "/+"))
 
     # A filter on the metadata column drops files from the listing, before they are opened.
     children = scan.where(depth(F.col("_metadata.file_path")) == depth(F.lit(f"{location}/")))
-    return children.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes")
-    )
+    name = F.substring_index("path", "/", -1)
+    visible = children.where(~F.substring(name, 1, 1).isin(*_HIDDEN_PREFIXES))
+    return visible.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
 def _passed_over(spark: SparkSession, location: str) -> DataFrame:

@@ -9,12 +9,12 @@ dates. That also lets a flood of copies collapse before the shuffle, which a str
 
 from pyspark.sql import DataFrame
 
+from shelfcast.common.storage import cached
 from shelfcast.operators import cleaning, intake, tills
 from shelfcast.plans.incremental import IncrementalSnapshots, kept_lines
 from shelfcast.plans.merge_scope import MergeScope
 from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources import workbooks
-from shelfcast.sources.storage import cached
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.live_table import LiveTable, appended, merged, upserted
 
@@ -34,7 +34,7 @@ def live_clean_stocks(stock_rows: DataFrame, path: str) -> LiveTable:
             seen = MergeScope(counts).own_days(table.read())
             table.upsert(counts.join(seen, counts.columns, "anti"))
 
-    return merged(lines, append_new, table.read, path)
+    return merged(lines, append_new, [table], path)
 
 
 def live_daily_supplies(supply_rows: DataFrame, path: str) -> LiveTable:
@@ -46,7 +46,7 @@ def live_daily_supplies(supply_rows: DataFrame, path: str) -> LiveTable:
 def live_main_snapshots(stock_rows: DataFrame, path: str) -> LiveTable:
     """The chosen count per SKU and day. The order of arrival plays no part in the choice."""
     snapshots = IncrementalSnapshots(stock_rows.sparkSession, path)
-    return merged(kept_lines(stock_rows), snapshots.merge, snapshots.read, path)
+    return merged(kept_lines(stock_rows), snapshots.merge, snapshots.tables, path)
 
 
 def live_arrival_monitor(stock_rows: DataFrame, path: str) -> LiveTable:
@@ -69,4 +69,4 @@ def live_trailing_sales(till_records: DataFrame, path: str, days: int = HORIZON_
         totals = tills.trailing_sales(nearby.distinct(), days)
         periods.upsert(totals.where(scope.near_dates("end_date", days_after=reach)))
 
-    return merged(till_records, total_again, periods.read, path)
+    return merged(till_records, total_again, [records, periods], path)

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfcast.common.storage import CHECKPOINT_SETTING
 from shelfcast.session import build_session
-from shelfcast.sources.storage import CHECKPOINT_SETTING
 from tests.odd_data import write_sample_with_odd_rows
 
 pytest.register_assert_rewrite("tests.support")

@@ -41,10 +41,20 @@ def test_a_missing_folder_ends_with_a_message(tmp_path, capsys):
     assert "does not exist" in capsys.readouterr().err
 
 
-def test_a_streamed_ledger_can_be_compacted(spark, data_dir, tmp_path):
+def test_a_streamed_ledger_survives_compaction_and_a_merge_of_the_same_lines(
+    spark, data_dir, tmp_path
+):
     for feed in ("stock_rows", "supply_rows"):
         spark.read.parquet(f"{data_dir}/{feed}.parquet").write.parquet(f"{tmp_path}/{feed}.parquet")
-    assert run("stream", "ledger", data_dir=tmp_path, table=tmp_path / "live") == 0
-    assert run("compact", table=tmp_path / "live") == 0
+    assert run("stream", "ledger", "--compact", data_dir=tmp_path, table=tmp_path / "live") == 0
+    assert run("merge", "--compact", data_dir=data_dir, table=tmp_path / "live") == 0
     stored = IncrementalLedger(spark, f"{tmp_path}/live").read()
     assert_same_table(stored, run_sql(SALES_LEDGER_SQL, data_dir))
+
+
+def test_one_command_trains_and_another_scores(spark, data_dir, tmp_path):
+    assert run("train", data_dir=data_dir, model=tmp_path / "model", trees=2, max_depth=2) == 0
+    for _ in range(2):
+        assert run("score", data_dir=data_dir, model=tmp_path / "model", output=tmp_path) == 0
+    skus = [row.sku_id for row in spark.read.parquet(f"{tmp_path}/forecasts").collect()]
+    assert len(skus) == len(set(skus)) > 0

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly what that statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfcast.queries import catalog
@@ -8,8 +10,19 @@ from tests.support import assert_same_table, run_sql
 QUERIES = {name: query for name, query in catalog().items() if query.sql}
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The outcome of each selected query. They run a few at a time, as none fills the cores."""
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query: query.run(spark, data_dir).toArrow(), QUERIES[name])
+            for name in (item.callspec.params["name"] for item in own_tests)
+        }
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(QUERIES[name].sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name].run(spark, data_dir), expected)
+    assert_same_table(results[name].result(), expected)

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
+from shelfcast.common.ranking import running_totals
 from shelfcast.operators import statistics
-from shelfcast.operators.ranking import running_totals
 from shelfcast.operators.sketches import daily_summaries, frequent_skus, weekly_sku_counts
 from shelfcast.queries import intake, ledger, sketches
 from tests.support import ledger_of, rows_of, run_sql, table

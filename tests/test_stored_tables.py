@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfcast.sources import storage
+from shelfcast.common import storage
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.versioned import VersionedTable
 from tests.support import day, rows_of, table
@@ -75,7 +75,7 @@ def test_sync_writes_only_the_difference_and_compaction_keeps_the_state(spark, t
         assert rows_of(stored.read()) == target
         assert stored.all_versions().count() == 6
 
-    unneeded = stored.compact(["key"])
+    unneeded = stored.compact()
     assert rows_of(stored.all_versions(), "key", "value") == target
     assert len(unneeded) == 3 and all(Path(folder).is_dir() for folder in unneeded)
 

@@ -5,12 +5,12 @@ import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.common.storage import Folder
 from shelfcast.operators.ledger import ledger_from_rows
 from shelfcast.operators.recommendations import baseline_recommendations
 from shelfcast.sources import workbooks
 from shelfcast.sources.drop_folders import stream_drop_folders
 from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS
-from shelfcast.sources.storage import Folder
 from shelfcast.streaming import feeds, ledger
 from shelfcast.streaming.replay import arrival_periods
 from tests.support import DropFolders, assert_same_table, day, named, rows_of, table

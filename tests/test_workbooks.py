@@ -87,7 +87,7 @@ def test_every_file_is_accounted_for(spark):
 
 
 def test_folders_give_their_own_files_whatever_the_name(spark, tmp_path):
-    names = ["a b%20.xlsx", "_first.xlsx", ".hidden.xlsx", "остаток [1] {2}+#.xlsx", "x.gz"]
+    names = ["18:30 b%20.xlsx", "_a.xlsx", "_a=b.xlsx", ".a.xlsx", "остаток [1] {2}+#.xlsx", "x.gz"]
     files = [("stocks", name, name.encode()) for name in names] + [("supplies", "empty.xlsx", b"")]
     elsewhere = [("stocks/year=2023", "old.xlsx", b"x"), ("stocks/../up", "out.xlsx", b"x")]
     root = tmp_path / "drop folders"
