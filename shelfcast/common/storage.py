@@ -65,8 +65,16 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 
 def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store the rows as a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Store the rows as a Parquet table in place of any earlier one, and return it as stored.
+
+    With ``partition_by``, only the partitions that the rows fall in are replaced.
+    """
+    writer = rows.write
+    if partition_by:
+        # Each partition gets few files, and one that is too large for a task is still split.
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

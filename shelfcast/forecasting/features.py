@@ -1,12 +1,12 @@
 """Model inputs derived from the ledger."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.common.storage import materialize
 from shelfcast.functions.dates import week_start
 from shelfcast.operators.cleaning import SKU_DAY
-from shelfcast.operators.ledger import sku_timeline, sku_timeline_so_far
+from shelfcast.operators.ledger import sku_timeline
 
 LAG_FEATURES = ("lag_1", "lag_2")
 CALENDAR_FEATURES = (*LAG_FEATURES, "prev_stock", "supply")
@@ -65,23 +65,20 @@ def calendar_demand_features(ledger: DataFrame, recorded: DataFrame) -> DataFram
 
     A SKU's first two calendar days are left out. A day without records counts as 0.
     """
-    by_age = ("sales", *LAG_FEATURES)
-    # Each recorded day is handed to the three days that use it, so one join serves all columns.
-    recent = (
-        recorded.withColumn("age", F.explode(F.lit(list(range(len(by_age))))))
-        .groupBy("sku_id", F.date_add("date", "age").alias("date"))
-        .agg(
-            *[
-                F.max(F.when(F.col("age") == age, F.col("sales"))).alias(name)
-                for age, name in enumerate(by_age)
-            ]
-        )
+    days = ledger.select(*SKU_DAY, "prev_stock", "supply").unionByName(
+        recorded.select(*SKU_DAY, F.col("sales").alias("recorded")), allowMissingColumns=True
     )
-    days_known = F.datediff("date", F.min("date").over(sku_timeline_so_far()))
+    # One sorted pass over both tables takes the place of a join for each of the three days.
+    calendar = Window.partitionBy("sku_id").orderBy("day")
+    recorded_on = {
+        name: F.zeroifnull(F.sum("recorded").over(calendar.rangeBetween(-back, -back)))
+        for back, name in enumerate(("sales", *LAG_FEATURES))
+    }
+    counted = F.col("supply").isNotNull()
+    first_count = F.min(F.when(counted, F.col("day"))).over(calendar)
     return (
-        ledger.select(*SKU_DAY, "prev_stock", "supply", days_known.alias("days_known"))
-        .where(F.col("days_known") >= len(LAG_FEATURES))
-        .join(recent, SKU_DAY, "left")
-        .fillna(0.0, list(by_age))
+        days.withColumn("day", F.unix_date("date"))
+        .withColumns({**recorded_on, "days_known": F.col("day") - first_count})
+        .where(counted & (F.col("days_known") >= len(LAG_FEATURES)))
         .select(*SKU_DAY, *CALENDAR_FEATURES, "sales")
     )

@@ -9,12 +9,11 @@ from shelfcast.operators.ledger import sku_timeline_so_far
 from shelfcast.operators.recommendations import ADVICE_COLUMNS, with_advice
 from shelfcast.settings import HORIZON_DAYS
 
-HISTORY_COLUMNS = ["as_of_date", "sku_id", "count_date", "stock", *ADVICE_COLUMNS]
-
 
 def recommendation_history(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The order list of every ledger date, made only from the rows dated up to then."""
-    return _daily_advice(ledger, horizon_days).select(*HISTORY_COLUMNS)
+    advice = _daily_advice(ledger, horizon_days)
+    return advice.select("as_of_date", "sku_id", "count_date", "stock", *ADVICE_COLUMNS)
 
 
 def inventory_health(history: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.common.changes import compare_states
+from shelfcast.common.storage import overwrite_table
 from shelfcast.functions.dates import date_literal
-from shelfcast.operators.history import HISTORY_COLUMNS, recommendation_history
+from shelfcast.operators.history import recommendation_history
 from shelfcast.operators.recommendations import RECOMMENDATION_SCHEMA, sku_order_list
 from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources.versioned import VersionedTable
@@ -55,7 +56,4 @@ def store_history(
         day = date_literal(only_date)
         up_to_day = recommendation_history(ledger.where(F.col("date") <= day), horizon_days)
         history = up_to_day.where(F.col("as_of_date") == day)
-    # Rebalancing gives each date few files, and still splits a date that is too large for a task.
-    writer = history.hint("rebalance", "as_of_date").write.partitionBy("as_of_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return ledger.sparkSession.read.schema(history.schema).parquet(path).select(*HISTORY_COLUMNS)
+    return overwrite_table(history, path, partition_by=["as_of_date"])

@@ -12,6 +12,8 @@ _JOB_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "128k",
     # A batch of a file stream looks up each of its files, by default in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A cached summary of a few thousand rows should not keep all the shuffle's partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # No line is too late for the streams, so their state only grows and must stay off the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -54,7 +56,7 @@ def build_session(
 
 
 def with_job_defaults(spark: SparkSession) -> SparkSession:
-    """Give any session the few settings that the sources count on, unless its owner chose them."""
+    """Give any session the few settings that the jobs count on, unless its owner chose them."""
     for key, value in _JOB_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
