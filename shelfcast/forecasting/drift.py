@@ -22,9 +22,8 @@ def weekly_drift(features: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"))
     )
     weeks_so_far = Window.partitionBy("measure", "value").orderBy("week")
-    seen = materialize(counts, "value-counts").withColumn(
-        "so_far", F.sum("times").over(weeks_so_far)
-    )
+    so_far = F.sum("times").over(weeks_so_far)
+    seen = materialize(counts, "value-counts").withColumn("so_far", so_far)
 
     in_week = F.when(F.col("week") == F.col("as_of_date"), F.col("times")).otherwise(0)
     samples = carry_forward(seen, ["measure", "value"], "week").select(
@@ -38,15 +37,13 @@ def weekly_drift(features: DataFrame) -> DataFrame:
     sides = ("week", "history")
     ranked = running_totals(samples, ["week_start", "measure"], "value", sides)
     week_share, history_share = (F.col(f"running_{s}") / F.col(f"total_{s}") for s in sides)
+    means = {side: F.sum(F.col("value") * F.col(side)) / F.sum(side) for side in sides}
     return (
         ranked.where(F.col("total_history") > 0)
         .groupBy("week_start", "measure")
         .agg(
             *[F.sum(side).alias(f"{side}_rows") for side in sides],
-            *[
-                (F.sum(F.col("value") * F.col(side)) / F.sum(side)).alias(f"{side}_mean")
-                for side in sides
-            ],
+            *[mean.alias(f"{side}_mean") for side, mean in means.items()],
             F.max(F.abs(week_share - history_share)).alias("distance"),
         )
     )

@@ -22,13 +22,12 @@ def smoothed_demand_fit(ledger: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), in_date_order.alias("series"))
         .where(F.col("row_count") >= 2)
     )
-    fits = series.withColumn(
-        "fits", F.array(*[_smoothed(F.col("series"), alpha) for alpha in ALPHAS])
-    )
+    fits = F.array(*[_smoothed(F.col("series"), alpha) for alpha in ALPHAS])
     least_error = F.array_min(F.col("fits.mae"))
     best = F.filter("fits", lambda fit: fit["mae"] - least_error <= _ERROR_TOLERANCE)[0]
     mae = F.col("best.mae")
-    return fits.withColumn("best", best).select(
+    chosen = series.withColumn("fits", fits).withColumn("best", best)
+    return chosen.select(
         "sku_id",
         "row_count",
         "best.alpha",

@@ -66,13 +66,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node either has a single link, downwards, or only links from above."""
-    ends = links.select(F.col("high").alias("node"), F.lit(True).alias("downwards")).union(
-        links.select("low", F.lit(False))
-    )
+    ends = links.unpivot([], ["high", "low"], "end", "node")
     degrees = ends.groupBy("node").agg(
-        F.count("*").alias("links"), F.max("downwards").alias("down")
+        F.count("*").alias("links"), F.bool_or(F.col("end") == "high").alias("downwards")
     )
-    return degrees.where(F.col("down") & (F.col("links") > 1)).isEmpty()
+    return degrees.where(F.col("downwards") & (F.col("links") > 1)).isEmpty()
 
 
 def _as_links(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ HORIZON_DAYS = 7
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """How the demand forest is grown, and the share of the data held out to judge it."""
+    """How the demand forest is grown, and the share of the data held out to test it."""
 
     trees: int = 50
     seed: int = 42

@@ -154,6 +154,5 @@ def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
     scheme, path = location.split(":", 1)
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(
-        f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}"
-    )
+    arrow_scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(path, safe='/:@')}")

@@ -4,6 +4,7 @@ import pytest
 
 from shelfcast.cli import main
 from shelfcast.plans.incremental import IncrementalLedger
+from shelfcast.plans.orders import open_orders
 from shelfcast.queries.ledger import DAILY_SUPPLIES_SQL, SALES_LEDGER_SQL
 from tests.support import DropFolders, assert_same_table, run_sql
 
@@ -58,3 +59,12 @@ def test_one_command_trains_and_another_scores(spark, data_dir, tmp_path):
         assert run("score", data_dir=data_dir, model=tmp_path / "model", output=tmp_path) == 0
     skus = [row.sku_id for row in spark.read.parquet(f"{tmp_path}/forecasts").collect()]
     assert len(skus) == len(set(skus)) > 0
+
+
+def test_open_orders_equal_the_last_day_of_the_history(spark, data_dir, tmp_path):
+    options = {"data_dir": data_dir, "horizon_days": 14}
+    assert run("orders", table=tmp_path / "orders", **options) == 0
+    assert run("history", table=tmp_path / "history", date="2024-03-03", **options) == 0
+    last_day = spark.read.parquet(f"{tmp_path}/history").where("recommended_order > 0")
+    still_open = open_orders(spark, f"{tmp_path}/orders").read().drop("product")
+    assert_same_table(last_day.select(*still_open.columns), still_open)

@@ -3,10 +3,21 @@
 import pytest
 
 from shelfcast.forecasting.models import NotEnoughHistory
-from shelfcast.plans import analysis, daily, orders
+from shelfcast.plans import analysis, daily, orders, quality
 from shelfcast.plans.promotion import ModelRegistry, run_promotion_job
 from shelfcast.settings import ModelSettings
-from tests.support import FEATURE_ROW, DropFolders, day, ledger_of, named, rows_of, table, workbook
+from tests.support import (
+    FEATURE_ROW,
+    STOCK_ROW,
+    SUPPLY_ROW,
+    DropFolders,
+    day,
+    ledger_of,
+    named,
+    rows_of,
+    table,
+    workbook,
+)
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SMALL_FOREST = ModelSettings(trees=3, max_depth=2)
@@ -79,6 +90,24 @@ def test_too_little_history_fails_after_the_ledger_is_written(spark, tmp_path):
     assert not (drop.output / daily.RECOMMENDATIONS).exists()
 
 
+def test_a_rerun_replaces_the_quarantine(spark, tmp_path):
+    def quarantined(*counts):
+        deliveries = table(spark, SUPPLY_ROW, [(named("p", 1), 2, "1", "-2")])
+        stored = quality.quarantine_lines(
+            table(spark, STOCK_ROW, counts), deliveries, str(tmp_path)
+        )
+        return rows_of(stored, "row_idx", "reason", "dropped")
+
+    cells = [(" ", "?"), ("1", "\t"), ("1", "1,5"), ("1", "0")]
+    dated = [(named("s", 1), row, sku, None, qty) for row, (sku, qty) in enumerate(cells, 2)]
+    assert quarantined(*dated) == [
+        (2, "no_sku", True),
+        (3, "missing_quantity", False),
+        (4, "unreadable_quantity", False),
+    ]
+    assert quarantined(("undated.xlsx", 9, None, None, None)) == [(9, "no_date", True)]
+
+
 def test_open_orders_follow_each_run(spark, tmp_path):
     def synced(stocks):
         ledger = ledger_of(spark, [(sku, 1, "A", stock) for sku, stock in stocks.items()])
