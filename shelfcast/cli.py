@@ -74,6 +74,8 @@ def _orders(spark: SparkSession, args: Namespace) -> None:
         sales_ledger(spark, args.data_dir), args.table, args.horizon_days
     )
     actions.groupBy("action").count().show()
+    if args.compact:
+        print(*orders.open_orders(spark, args.table).compact(), sep="\n")
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +159,7 @@ _COMMANDS = {
     "analyse": (_analyse, ["--ledger-csv", "--output", "--horizon-days", *_MODEL_OPTIONS]),
     "ledger": (_ledger, ["--stocks", "--supplies", "--output"]),
     "merge": (_merge, ["--data-dir", "--table", "--compact"]),
-    "orders": (_orders, ["--data-dir", "--table", "--horizon-days"]),
+    "orders": (_orders, ["--data-dir", "--table", "--horizon-days", "--compact"]),
     "history": (_history, ["--data-dir", "--table", "--date", "--horizon-days"]),
     "train": (_train, ["--data-dir", "--model", *_MODEL_OPTIONS]),
     "score": (_score, ["--data-dir", "--model", "--output"]),

@@ -39,15 +39,14 @@ def test_the_daily_job_shows_its_first_orders(tmp_path, capsys):
 
 def test_a_missing_folder_ends_with_a_message(tmp_path, capsys):
     assert run("ledger", stocks=tmp_path / "missing", supplies=tmp_path, output=tmp_path) == 1
-    assert "does not exist" in capsys.readouterr().err
+    assert run("stream", "arrivals", data_dir=tmp_path, table=tmp_path / "live") == 1
+    assert capsys.readouterr().err.count("does not exist") == 2
 
 
 def test_a_streamed_ledger_survives_compaction_and_a_merge_of_the_same_lines(
     spark, data_dir, tmp_path
 ):
-    for feed in ("stock_rows", "supply_rows"):
-        spark.read.parquet(f"{data_dir}/{feed}.parquet").write.parquet(f"{tmp_path}/{feed}.parquet")
-    assert run("stream", "ledger", "--compact", data_dir=tmp_path, table=tmp_path / "live") == 0
+    assert run("stream", "ledger", "--compact", data_dir=data_dir, table=tmp_path / "live") == 0
     assert run("merge", "--compact", data_dir=data_dir, table=tmp_path / "live") == 0
     stored = IncrementalLedger(spark, f"{tmp_path}/live").read()
     assert_same_table(stored, run_sql(SALES_LEDGER_SQL, data_dir))
@@ -63,7 +62,7 @@ def test_one_command_trains_and_another_scores(spark, data_dir, tmp_path):
 
 def test_open_orders_equal_the_last_day_of_the_history(spark, data_dir, tmp_path):
     options = {"data_dir": data_dir, "horizon_days": 14}
-    assert run("orders", table=tmp_path / "orders", **options) == 0
+    assert run("orders", "--compact", table=tmp_path / "orders", **options) == 0
     assert run("history", table=tmp_path / "history", date="2024-03-03", **options) == 0
     last_day = spark.read.parquet(f"{tmp_path}/history").where("recommended_order > 0")
     still_open = open_orders(spark, f"{tmp_path}/orders").read().drop("product")

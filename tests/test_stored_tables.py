@@ -75,6 +75,7 @@ def test_sync_writes_only_the_difference_and_compaction_keeps_the_state(spark, t
         assert rows_of(stored.read()) == target
         assert stored.all_versions().count() == 6
 
+    (tmp_path / "notes.txt").write_text("not part of the table")
     unneeded = stored.compact()
     assert rows_of(stored.all_versions(), "key", "value") == target
     assert len(unneeded) == 3 and all(Path(folder).is_dir() for folder in unneeded)
