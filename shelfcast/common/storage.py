@@ -8,11 +8,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored, nothing reads the shuffles behind it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
-    """A folder on any file system that the session can reach. Only metadata passes through it."""
+    """A folder on any file system that the session can reach. No rows pass through it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
@@ -40,7 +45,17 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file. It is an error if one of that name exists."""
-        self._files.create(self._path_class(self._path, name), False).close()
+        self.add_file(name, b"")
+
+    def add_file(self, name: str, content: bytes) -> str:
+        """Create a small file and return its location. It is an error if it exists."""
+        path = self._path_class(self._path, name)
+        stream = self._files.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return path.toString()
 
     def temporary_child(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
@@ -64,6 +79,42 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return overwrite_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
 
 
+class Scratch:
+    """The intermediate tables of one computation. They are removed when the ``with`` block ends.
+
+    Each lies in a folder that this object made for it, and nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `materialize`, and frees the shuffle files that the rows were computed from."""
+        folder = Folder(self._spark, scratch_folder(self._spark, label))
+        with temporary_settings(self._spark, _FREE_SHUFFLES):
+            stored = overwrite_table(rows, f"{folder.location}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, until the application ends."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that have been superseded."""
+        for table in tables:
+            folder = self._folders.pop(table)
+            folder._files.delete(folder._path, True)
+
+
 def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store the rows as a Parquet table in place of any earlier one, and return it as stored.
 

@@ -1,6 +1,7 @@
 """The Spark session that the command line and the tests run on, and the jobs' own defaults."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +62,16 @@ def with_job_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For a ``with`` block, apply those of the settings that the session's owner has not chosen."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

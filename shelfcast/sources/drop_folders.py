@@ -4,7 +4,6 @@ import logging
 import sys
 from collections.abc import Iterator, Mapping
 from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.common.storage import Folder
+from shelfcast.common.task_storage import open_storage
 from shelfcast.functions.headers import REQUIRED_HEADERS
 from shelfcast.session import with_job_defaults
 from shelfcast.sources.workbooks import FILE_COLUMNS, WORKBOOK_SUFFIX
@@ -81,7 +81,7 @@ def restore_drop_folders(files: DataFrame, root: str) -> dict[str, str]:
     location = Folder(spark, root).location
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = _open_storage(location)
+        storage, base = open_storage(location)
         for batch in batches:
             for folder in batch["folder"].unique():
                 storage.create_dir(f"{base}/{folder}")
@@ -122,13 +122,13 @@ def _passed_over(spark: SparkSession, location: str) -> DataFrame:
     """The workbooks that Spark's file scan silently leaves out: empty ones and hidden ones."""
     schema = "file_name string, file_bytes binary"
     try:
-        _open_storage(location)
+        open_storage(location)
     except (pa.ArrowException, OSError) as error:
         logger.warning("cannot look for empty or hidden workbooks in %s: %s", location, error)
         return spark.createDataFrame([], schema)
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = _open_storage(location)
+        storage, base = open_storage(location)
         names = [
             entry.base_name
             for entry in storage.get_file_info(fs.FileSelector(base))
@@ -139,7 +139,7 @@ def _passed_over(spark: SparkSession, location: str) -> DataFrame:
         yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = _open_storage(location)
+        storage, base = open_storage(location)
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 with storage.open_input_file(f"{base}/{name}") as file:
@@ -147,12 +147,3 @@ def _passed_over(spark: SparkSession, location: str) -> DataFrame:
 
     names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
     return names.repartition("file_name").mapInArrow(read, schema)
-
-
-def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a Hadoop location, for use where there is no JVM to ask."""
-    scheme, path = location.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    arrow_scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(path, safe='/:@')}")
