@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding of whole tables, with the library's exact results."""
 
+import itertools
 import re
 from functools import lru_cache
 from pathlib import Path
@@ -70,14 +71,21 @@ class PieceDecoder:
     def decode(self, packed: bytes | None) -> str:
         ids = np.frombuffer(packed or b"", ID_TYPE).astype(np.intp)
         lengths = self._lengths[ids]
-        shifts = np.repeat(self._ends[ids] - lengths.cumsum(), lengths)
+        ends = lengths.cumsum()
+        shifts = np.repeat(self._ends[ids] - ends, lengths)
         text = self._bytes[shifts + np.arange(len(shifts))].tobytes()
-        if text and ids[(lengths > 0).argmax()] in self._has_added_space:
-            text = text[1:]
-        try:
-            return text.decode()
-        except UnicodeDecodeError:
-            return _UNDECODABLE_BYTE.sub("�", text.decode(errors="surrogateescape"))
+        start = int(bool(text) and ids[(lengths > 0).argmax()] in self._has_added_space)
+        # Bytes on either side of a control id never form one character.
+        bounds = [start, *np.maximum(ends[lengths == 0], start).tolist(), len(text)]
+        return "".join(_characters(text[a:b]) for a, b in itertools.pairwise(bounds))
+
+
+def _characters(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        marked = data.decode(errors="surrogateescape")
+        return _UNDECODABLE_BYTE.sub("\N{REPLACEMENT CHARACTER}", marked)
 
 
 @lru_cache(maxsize=1)
