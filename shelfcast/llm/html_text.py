@@ -26,6 +26,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def page_text(markup: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
-    markup = markup.removeprefix("﻿").replace("\0", "")
+    markup = markup.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
     root, title = html_tree.parse(markup.replace("\r\n", "\n").replace("\r", "\n"))
     return title, html_layout.render(root)
