@@ -1,39 +1,26 @@
-"""Regressions of sales, fitted with MLlib on a weighted summary of the training rows.
+"""Regressions of sales, fitted with MLlib on all the training rows as they are.
 
-Growing trees on the rows themselves would cache all of them and scan them once per tree level.
-But a tree sees only the bin of each feature and the mean label per bin. So one aggregation
-reduces all rows to weighted cells of nearly equal features, and the trees are grown on those.
-The number of cells depends on the range of the features, not on the number of rows.
-
-Each cell is divided into shards by a hash of the row's key, and the forest resamples shards in
-place of rows. That is the bucketed Poisson bootstrap of Chamandy et al., "Estimating Uncertainty
-for Massive Data Streams" (2012). Cells are laid out by their content alone, so the same rows
-give the same model however they are partitioned.
+MLlib's random draws depend on how the rows are partitioned and ordered. So they are laid out by
+their keys and their number alone, and the same rows give the same model on any cluster.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PredictionModel, Predictor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.common.storage import cached
 from shelfcast.forecasting.features import LAG_FEATURES
 from shelfcast.operators.cleaning import SKU_DAY
 from shelfcast.settings import DEFAULT_MODEL, ModelSettings
 
-# Eight steps per doubling: whole numbers up to 16 stay exact, larger ones move by 6% at most.
-_FEATURE_BITS = 3
-# Enough to hide the noise that the order of a floating-point sum leaves in a mean.
-_LABEL_BITS = 30
-_BOOTSTRAP_SHARDS = 8
-# With fewer cells a tree may draw none of them, and MLlib would let it predict 0.
-_MIN_CELLS_TO_BOOTSTRAP = 20
-_CELLS_PER_TASK = 25_000
+# Every task reports statistics for all tree nodes, so tasks grow with the data, within these sizes.
+_MIN_ROWS_PER_TASK = 6_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 class NotEnoughHistory(ValueError):
@@ -60,99 +47,60 @@ class DemandModel:
         return scored.select(*rows.columns, bounded.alias(column))
 
 
-def training_cells(
-    rows: DataFrame, features: Sequence[str] = LAG_FEATURES, by: Sequence[str] = ()
-) -> DataFrame:
-    """Summarise training rows for the tree models.
-
-    With ``by``, cells are kept apart by those columns, and any selection of them can be fitted.
-    """
-    shard = F.pmod(F.xxhash64(*SKU_DAY), F.lit(_BOOTSTRAP_SHARDS)).alias("shard")
-    coarse = [_to_bits(F.col(name), _FEATURE_BITS).alias(name) for name in features]
-    return _summarised(rows, [*by, *coarse, shard])
-
-
 def fit_forest(
-    cells: DataFrame,
+    rows: DataFrame,
     features: Sequence[str] = LAG_FEATURES,
     settings: ModelSettings = DEFAULT_MODEL,
 ) -> DemandModel:
-    """A random forest on `training_cells`, with every feature open to every split."""
-
-    def forest(cell_count: int) -> Predictor:
-        return RandomForestRegressor(
-            numTrees=settings.trees,
-            seed=settings.seed,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy="all",
-            bootstrap=cell_count >= _MIN_CELLS_TO_BOOTSTRAP,
-        )
-
-    return _fit(forest, cells, features)
+    """A random forest with every feature open to every split, each tree on a bootstrap sample."""
+    forest = RandomForestRegressor(
+        numTrees=settings.trees,
+        seed=settings.seed,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        featureSubsetStrategy="all",
+    )
+    return _fit(forest, rows, features)
 
 
 def fit_boosted_trees(
-    cells: DataFrame,
+    rows: DataFrame,
     features: Sequence[str] = LAG_FEATURES,
     settings: ModelSettings = DEFAULT_MODEL,
 ) -> DemandModel:
-    """A few shallow gradient-boosted trees on `training_cells`."""
+    """A few shallow gradient-boosted trees."""
     boosting = GBTRegressor(
         maxIter=8, maxDepth=4, stepSize=0.2, seed=settings.seed, maxBins=settings.max_bins
     )
-    return _fit(lambda _: boosting, cells, features)
+    return _fit(boosting, rows, features)
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str] = LAG_FEATURES) -> DemandModel:
-    """Ordinary least squares with an intercept, on the exact features. It may predict any value."""
-    cells = _summarised(rows, [*features, F.lit(0).alias("shard")])
-    return _fit(lambda _: LinearRegression(solver="normal"), cells, features, bounded=False)
-
-
-def _summarised(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        F.sum("sales").alias("total_sales"),
-        F.min("sales").alias("min_sales"),
-        F.max("sales").alias("max_sales"),
-    )
+    """Ordinary least squares with an intercept. Unlike the trees, it may predict any value."""
+    return _fit(LinearRegression(solver="normal"), rows, features, bounded=False)
 
 
 def _fit(
-    estimator_for: Callable[[int], Predictor],
-    cells: DataFrame,
-    features: Sequence[str],
-    bounded: bool = True,
+    estimator: Predictor, rows: DataFrame, features: Sequence[str], bounded: bool = True
 ) -> DemandModel:
-    mean_sales = F.sum("total_sales") / F.sum("rows")
-    keys = [*features, "shard"]
-    with cached(cells):
-        cell_count, rows, mean, least, greatest = cells.agg(
-            F.count("*"), F.sum("rows"), mean_sales, F.min("min_sales"), F.max("max_sales")
-        ).first()
-        if not cell_count:
-            raise NotEnoughHistory(
-                "no training rows are left after the holdout: a model needs at least two feature "
-                "rows, and a SKU has its first on the third day on which it is counted"
-            )
-        weighted = (
-            cells.repartition(math.ceil(cell_count / _CELLS_PER_TASK), *keys)
-            .groupBy(*keys)
-            .agg(F.sum("rows").alias("weight"), _to_bits(mean_sales, _LABEL_BITS).alias("label"))
-            .sortWithinPartitions(*keys)
+    count, mean, least, greatest = rows.agg(
+        F.count("*"), F.avg("sales"), F.min("sales"), F.max("sales")
+    ).first()
+    if not count:
+        raise NotEnoughHistory(
+            "no training rows are left after the holdout: a model needs at least two feature "
+            "rows, and a SKU has its first on the third day on which it is counted"
         )
-        estimator = estimator_for(cell_count).setWeightCol("weight")
-        regressor = estimator.fit(_assembled(weighted, features))
+    tasks = math.ceil(max(math.sqrt(count / _MIN_ROWS_PER_TASK), count / _MAX_ROWS_PER_TASK))
+    laid_out = (
+        rows.repartition(tasks, *SKU_DAY)
+        .select(*features, F.col("sales").alias("label"))
+        .sortWithinPartitions(*features, "label")
+    )
+    regressor = estimator.fit(_assembled(laid_out, features))
     bounds = (least, greatest) if bounded else (-math.inf, math.inf)
-    return DemandModel(regressor, tuple(features), rows, mean, *bounds)
+    return DemandModel(regressor, tuple(features), count, mean, *bounds)
 
 
 def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
-def _to_bits(number: Column, bits: int) -> Column:
-    """The nearest number with that many binary digits after its leading one."""
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.abs(number))) - bits)
-    return F.zeroifnull(F.rint(F.try_divide(number, step)) * step)

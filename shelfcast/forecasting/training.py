@@ -9,7 +9,7 @@ from shelfcast.forecasting import splits
 from shelfcast.forecasting.errors import mean_absolute_error
 from shelfcast.forecasting.features import CALENDAR_FEATURES
 from shelfcast.forecasting.forecasts import mean_forecast
-from shelfcast.forecasting.models import DemandModel, fit_forest, training_cells
+from shelfcast.forecasting.models import DemandModel, fit_forest
 from shelfcast.settings import DEFAULT_MODEL, ModelSettings
 
 
@@ -46,7 +46,7 @@ def train_demand_model(features: DataFrame, settings: ModelSettings = DEFAULT_MO
     with fewer than two rows.
     """
     rows = splits.holdout_split(features, settings.test_share)
-    model = fit_forest(training_cells(splits.training_rows(rows)), settings=settings)
+    model = fit_forest(splits.training_rows(rows), settings=settings)
     return Training(model, settings, rows)
 
 
@@ -59,5 +59,5 @@ def train_on_earlier_dates(
     with fewer than two dates.
     """
     rows = splits.later_dates_split(features, settings.test_share)
-    cells = training_cells(splits.training_rows(rows), CALENDAR_FEATURES)
-    return Training(fit_forest(cells, CALENDAR_FEATURES, settings), settings, rows)
+    model = fit_forest(splits.training_rows(rows), CALENDAR_FEATURES, settings)
+    return Training(model, settings, rows)

@@ -10,6 +10,7 @@ import datetime
 import itertools
 import logging
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting.errors import mean_absolute_error
 from shelfcast.forecasting.features import stored_by_week
 from shelfcast.forecasting.model_store import SavedModel, load_model, save_model
-from shelfcast.forecasting.models import DemandModel, fit_forest, training_cells
+from shelfcast.forecasting.models import DemandModel, fit_forest
 from shelfcast.forecasting.splits import first_held_out, sorted_dates
 from shelfcast.functions.dates import date_literal
 from shelfcast.settings import DEFAULT_MODEL, ModelSettings
@@ -107,18 +108,21 @@ def run_promotion_job(
 ) -> DataFrame:
     """Check every week of lag features that comes after the registry's last, and return its log.
 
-    A week is checked once, so schedule the job for when a week's files are in.
+    A week is checked once, so schedule the job for when a week's files are in. Weeks that were
+    checked before are stored again only if a candidate has to be trained.
     """
     registry = ModelRegistry(features.sparkSession, registry_path)
-    weekly = stored_by_week(features)
+    is_new = F.lit(True)
+    if registry.last_check:
+        is_new = F.col("date") >= F.date_add(date_literal(registry.last_check.week_start), 7)
+    weekly = stored_by_week(features.where(is_new))
+    all_weeks = cache(lambda: stored_by_week(features.where(~is_new)).unionByName(weekly))
 
     for monday, days in itertools.groupby(sorted_dates(weekly), _monday_of):
-        if registry.last_check and monday <= registry.last_check.week_start:
-            continue
         check = _monitored(_rows_of_week(weekly, monday), monday, registry)
         if check.action == "waiting" or check.monitored_mae > check.expected_mae * (1 + tolerance):
             trial_start = first_held_out(list(days), settings.test_share)
-            check = _after_trial(check, weekly, trial_start, registry, settings)
+            check = _after_trial(check, all_weeks(), trial_start, registry, settings)
         registry.record(check)
     return registry.checks()
 
@@ -152,7 +156,7 @@ def _after_trial(
         return check
 
     trial = _rows_of_week(weekly, check.week_start).where(~before_trial)
-    candidate = fit_forest(training_cells(earlier), settings=settings)
+    candidate = fit_forest(earlier, settings=settings)
     candidate_mae = _error(candidate, trial)
     version = registry.add_model(SavedModel(candidate, settings, candidate_mae))
     check = replace(check, candidate_version=version, candidate_mae=candidate_mae)

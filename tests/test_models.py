@@ -11,7 +11,7 @@ from shelfcast.forecasting import features, forecasts, splits
 from shelfcast.forecasting.backtest import weekly_retrain_backtest
 from shelfcast.forecasting.least_absolute import least_absolute_error_fit
 from shelfcast.forecasting.model_store import SavedModel, load_model, save_model
-from shelfcast.forecasting.models import NotEnoughHistory, training_cells
+from shelfcast.forecasting.models import NotEnoughHistory
 from shelfcast.forecasting.selection import compare_models
 from shelfcast.forecasting.smoothing import smoothed_demand_fit
 from shelfcast.forecasting.training import train_demand_model, train_on_earlier_dates
@@ -87,18 +87,22 @@ def test_the_model_ignores_row_order_partitioning_and_test_rows(spark, training)
     assert rows_of(other.scored(), *columns) == rows_of(training.scored(), *columns)
 
 
-def test_more_rows_of_the_same_range_make_no_more_cells(spark):
-    def cell_count(rows):
-        columns = [
-            "string(id) sku_id",
-            "date'2024-01-01' date",
-            "1 + rand(1) lag_1",
-            "0d lag_2",
-            "1d sales",
-        ]
-        return training_cells(spark.range(rows).selectExpr(*columns)).count()
+def numbered_rows(spark, count, lag, sales):
+    columns = ["string(id) sku_id", "date'2024-01-01' date", f"double({lag}) lag_1", "0d lag_2"]
+    return spark.range(count).selectExpr(*columns).withColumn("sales", F.expr(f"double({sales})"))
 
-    assert cell_count(200_000) == cell_count(20_000) < 100
+
+def test_the_forest_tells_close_large_lags_apart(spark):
+    trained = train_demand_model(numbered_rows(spark, 20_000, "1000 + id % 60", "lag_1"))
+    error = trained.holdout_error().first()
+    assert error.mae < 0.05 and error.constant_mae > 14
+    assert trained.model.regressor.getBootstrap()
+
+
+def test_rows_are_scored_on_the_values_that_they_were_fitted_on(spark):
+    trained = train_demand_model(numbered_rows(spark, 900, "18 + id % 3", "if(lag_1 = 18, 0, 100)"))
+    predictions = trained.scored().select("lag_1", "predicted_sales").distinct()
+    assert rows_of(predictions) == [(18, 0), (19, 100), (20, 100)]
 
 
 def test_a_saved_model_predicts_the_same(spark, training, tmp_path):
