@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
-# Data cells also lose the four ASCII separator controls that some exports leave behind.
+# Cells also lose the four ASCII separator controls that some exports leave behind.
 PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
 
 # The name under which goods with an empty product cell are reported.

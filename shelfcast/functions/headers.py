@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.functions.cells import WHITE_SPACE
+from shelfcast.functions.cells import PADDING
 
 STOCKS = "stocks"
 SUPPLIES = "supplies"
@@ -22,7 +22,7 @@ def is_drop_folder(folder: Column) -> Column:
 
 def header_names(header_cells: Column) -> Column:
     """A header row in the form in which it is compared: stripped and lower-cased."""
-    names = F.transform(header_cells, lambda cell: F.lower(F.btrim(cell, F.lit(WHITE_SPACE))))
+    names = F.transform(header_cells, lambda cell: F.lower(F.btrim(cell, F.lit(PADDING))))
     return F.coalesce(names, F.array().cast("array<string>"))
 
 

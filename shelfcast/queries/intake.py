@@ -31,14 +31,12 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-VALIDATE_HEADERS_SQL = r"""
+VALIDATE_HEADERS_SQL = f"""
     WITH required(folder, name) AS (
         VALUES ('stocks', 'sku_id'), ('stocks', 'product'), ('stocks', 'qty'),
                ('supplies', 'sku_id'), ('supplies', 'count')
     ), found AS (
-        SELECT folder, file_name,
-               lower(regexp_replace(unnest(headers), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
-                   AS name
+        SELECT folder, file_name, lower({STRIPPED.format("unnest(headers)")}) AS name
         FROM sheet_headers
     ), missing AS (
         SELECT folder, file_name, string_agg(name, ',' ORDER BY name) AS missing_columns

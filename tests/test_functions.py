@@ -81,6 +81,7 @@ def test_missing_columns_are_listed_alphabetically(spark):
     cases = {
         ("stocks", (" SKU_ID\xa0", "note", "Product", "QTY", "qty")): None,
         ("stocks", ("sku id", None, "product")): "qty,sku_id",
+        ("supplies", ("\x1csku_id\x1f", "count\u200b")): "count",
         ("supplies", None): "count,sku_id",
     }
     assert_maps(spark, missing, ["string", "array<string>"], cases)
