@@ -5,45 +5,67 @@ from pyspark.sql import functions as F
 
 from shelfcast.common.ranking import running_totals
 from shelfcast.common.storage import materialize
-from shelfcast.common.timelines import carry_forward
-from shelfcast.functions.dates import week_start
+from shelfcast.forecasting.splits import sorted_dates
+from shelfcast.functions.dates import date_literal, week_start
 from shelfcast.operators.statistics import measure_values
 
+_SAMPLE = ["week_start", "measure"]
+
 
 def weekly_drift(features: DataFrame) -> DataFrame:
     """Per measure and week but the first: the exact Kolmogorov-Smirnov ``distance`` to its past.
 
-    The rows are read once and reduced to a count per value and week. All the rest works on those
-    counts, so the history is not read again for every week.
+    The rows are read once and reduced to a count per value and week. A week's share of values rises
+    only at its own values, so the widest gap lies at one of them or just below, and no other point
+    is looked at.
     """
-    counts = (
-        measure_values(features.withColumn("week", week_start(F.col("date"))), keep=["week"])
-        .groupBy("measure", "value", "week")
-        .agg(F.count("*").alias("times"))
-    )
-    weeks_so_far = Window.partitionBy("measure", "value").orderBy("week")
-    so_far = F.sum("times").over(weeks_so_far)
-    seen = materialize(counts, "value-counts").withColumn("so_far", so_far)
-
-    in_week = F.when(F.col("week") == F.col("as_of_date"), F.col("times")).otherwise(0)
-    samples = carry_forward(seen, ["measure", "value"], "week").select(
-        F.col("as_of_date").alias("week_start"),
-        "measure",
-        "value",
-        in_week.alias("week"),
-        (F.col("so_far") - in_week).alias("history"),
+    weekly = features.withColumn("week_start", week_start(F.col("date")))
+    counts = measure_values(weekly, keep=["week_start"]).groupBy(*_SAMPLE, "value")
+    counts = materialize(counts.agg(F.count("*").alias("times")), "value-counts")
+
+    past = Window.partitionBy("measure").orderBy("week_start")
+    past = past.rowsBetween(Window.unboundedPreceding, -1)
+    rows, total = F.sum("times"), F.sum(F.col("value") * F.col("times"))
+    samples = counts.groupBy(*_SAMPLE).agg(
+        rows.alias("week_rows"),
+        F.sum(rows).over(past).alias("history_rows"),
+        (total / rows).alias("week_mean"),
+        (F.sum(total).over(past) / F.sum(rows).over(past)).alias("history_mean"),
     )
 
-    sides = ("week", "history")
-    ranked = running_totals(samples, ["week_start", "measure"], "value", sides)
-    week_share, history_share = (F.col(f"running_{s}") / F.col(f"total_{s}") for s in sides)
-    means = {side: F.sum(F.col("value") * F.col(side)) / F.sum(side) for side in sides}
+    points = running_totals(_with_earlier_counts(counts), _SAMPLE, "value", ["times"])
+    at_value = F.expr("running_times / week_rows - earlier_up_to / history_rows")
+    just_below = F.expr("(running_times - times) / week_rows - earlier_below / history_rows")
+    distance = F.max(F.greatest(F.abs(at_value), F.abs(just_below))).alias("distance")
+    return points.join(samples, _SAMPLE).groupBy(*samples.columns).agg(distance)
+
+
+def _with_earlier_counts(counts: DataFrame) -> DataFrame:
+    """Per value of each week but the first: how many of all earlier weeks are up to it, and below.
+
+    The weeks are halved again and again. Within each span, the later half reads a running total of
+    the earlier half, and the spans in which a week is on the later side cover its whole past. So a
+    value is copied once per halving, not once per later week.
+    """
+    weeks = sorted_dates(counts, "week_start")
+    halvings = max(1, (len(weeks) - 1).bit_length())
+    calendar = F.array(*map(date_literal, weeks)).cast("array<date>")
+    placed = counts.select(
+        "*",
+        (F.array_position(calendar, F.col("week_start")) - 1).alias("week"),
+        F.explode(F.lit(list(range(halvings)))).alias("level"),
+    )
+    is_later = F.bit_get("week", "level") == 1
+    spans = placed.groupBy("measure", "level", F.expr("week >> (level + 1) AS span"), "value").agg(
+        F.sum(F.when(is_later, 0).otherwise(F.col("times"))).alias("earlier"),
+        F.collect_list(F.when(is_later, F.struct("week_start", "times"))).alias("readers"),
+    )
     return (
-        ranked.where(F.col("total_history") > 0)
-        .groupBy("week_start", "measure")
+        running_totals(spans, ["measure", "level", "span"], "value", ["earlier"])
+        .select("*", F.inline("readers"))
+        .groupBy(*_SAMPLE, "value", "times")
         .agg(
-            *[F.sum(side).alias(f"{side}_rows") for side in sides],
-            *[mean.alias(f"{side}_mean") for side, mean in means.items()],
-            F.max(F.abs(week_share - history_share)).alias("distance"),
+            F.sum("running_earlier").alias("earlier_up_to"),
+            F.sum(F.col("running_earlier") - F.col("earlier")).alias("earlier_below"),
         )
     )

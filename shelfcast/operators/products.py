@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.common.fence import shared_by_sku
 from shelfcast.common.ranking import first_per_group
 from shelfcast.functions.ordering import is_overstock, velocity_class
+from shelfcast.operators.cleaning import first_occurrences, main_snapshots
 
 
 def calendar_of(dated_rows: DataFrame) -> Column:
@@ -47,7 +48,7 @@ def condensed_by_name(ledger: DataFrame, *periods: str) -> DataFrame:
 
 
 def sku_positions(ledger: DataFrame) -> DataFrame:
-    """One row per SKU and name that it has had, with the ``sales`` made under that name.
+    """One row per SKU and ``name`` that it has had, with the ``sales`` made under that name.
 
     All rows of a SKU show its latest ``last_date``, ``product`` and ``stock``, and the
     ``current_sales`` made under the latest name. ``is_current`` marks the row of that name.
@@ -64,6 +65,7 @@ def sku_positions(ledger: DataFrame) -> DataFrame:
         "latest.product",
         "latest.stock",
         F.col("latest.sales").alias("current_sales"),
+        F.col("product").alias("name"),
         "sales",
         (F.col("date") == F.col("latest.date")).alias("is_current"),
     )
@@ -95,11 +97,14 @@ def overstocked(products: DataFrame) -> DataFrame:
     return products.where(is_overstock(F.col("category"), F.col("stock")))
 
 
-def latest_date_stock(snapshots: DataFrame) -> DataFrame:
-    """The counts of the table's last date. SKUs not counted that day are left out."""
-    snapshots = shared_by_sku(snapshots, "date", "product", "stock")
-    on_last_date = snapshots.where(F.col("date") == calendar_of(snapshots)["last_date"])
-    return on_last_date.select("sku_id", "product", "stock")
+def latest_date_stock(stock_lines: DataFrame) -> DataFrame:
+    """The chosen counts of the last date among the kept lines. Other SKUs are left out.
+
+    That date is found by a scan of its own, so that only one day's lines are shuffled.
+    """
+    last_date = stock_lines.agg(F.max("date")).scalar()
+    counts = first_occurrences(stock_lines.where(F.col("date") == last_date))
+    return main_snapshots(counts).select("sku_id", "product", "stock")
 
 
 def latest_stock_per_sku(snapshots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from shelfcast.operators import aliases, products, spells
 from shelfcast.queries.ledger import (
     MAIN_SNAPSHOTS_SQL,
     SALES_LEDGER_SQL,
+    kept_stock_lines,
     main_snapshots,
     sales_ledger,
 )
@@ -25,7 +26,7 @@ LATEST_STOCK_PER_SKU_SQL = f"""
 
 def latest_date_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock of the SKUs that were counted on the last date."""
-    return products.latest_date_stock(main_snapshots(spark, data_dir))
+    return products.latest_date_stock(kept_stock_lines(spark, data_dir))
 
 
 LATEST_DATE_STOCK_SQL = f"""

@@ -50,3 +50,10 @@ def test_lines_are_reduced_before_each_shuffle(spark, data_dir):
     below_exchanges = re.findall(r"^Exchange .*\n(.*)", plan, re.MULTILINE)
     assert len(below_exchanges) == 2
     assert all(re.search("partial_|Partial", operator) for operator in below_exchanges)
+
+
+def test_only_the_last_date_reaches_the_first_shuffle(spark, data_dir):
+    plan = executed_plan(QUERIES["latest_date_stock"].run(spark, data_dir))
+    (date_filter,) = re.finditer(r"Filter .*date#\d+ = Subquery", plan)
+    assert plan.rindex("Exchange hashpartitioning(sku_id") < date_filter.start()
+    assert re.search(r"FileScan parquet \[file_name#\d+,sku_id#\d+\]", plan)

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from shelfcast.common.ranking import running_totals
+from shelfcast.forecasting.drift import weekly_drift
 from shelfcast.operators import statistics
 from shelfcast.operators.sketches import daily_summaries, frequent_skus, weekly_sku_counts
 from shelfcast.queries import intake, ledger, sketches
-from tests.support import ledger_of, rows_of, run_sql, table
+from tests.support import day, ledger_of, rows_of, run_sql, table
 
 
 def test_running_totals_carry_over_from_range_to_range(spark, many_partitions):
@@ -49,6 +50,24 @@ def test_an_empty_ledger_still_has_three_measures(spark):
     assert rows_of(described) == [(name, 0, *[None] * 7) for name in ("sales", "stock", "supply")]
 
 
+@pytest.mark.parametrize("weeks", [[], [3], [-500, *range(9), 12, 13]])
+def test_drift_is_exact_on_values_that_are_nearly_all_distinct(spark, many_partitions, weeks):
+    random = np.random.default_rng(4)
+    samples = [random.normal(week % 3, 1, (20 + week % 7, 3)).round(3) for week in weeks]
+    samples = [np.c_[sample[:, :2], sample[:, 2].round()] for sample in samples]
+    rows = [(day(7 * w + 2), *row) for w, sample in zip(weeks, samples) for row in sample.tolist()]
+
+    expected = []
+    for number, week in list(enumerate(weeks))[1:]:
+        for column, measure in enumerate(["sales", "stock", "supply"]):
+            own, past = samples[number][:, column], np.concatenate(samples[:number])[:, column]
+            distance = max(abs((own <= x).mean() - (past <= x).mean()) for x in [*own, *past])
+            figures = [pytest.approx(figure) for figure in (own.mean(), past.mean(), distance)]
+            expected.append((day(7 * week + 1), measure, len(own), len(past), *figures))
+    features = table(spark, "date date, sales double, stock double, supply double", rows)
+    assert rows_of(weekly_drift(features)) == expected
+
+
 def test_weekly_estimates_are_close_to_the_true_counts(spark, data_dir):
     exact = run_sql(
         f"""
