@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.common.timelines import carry_forward
 from shelfcast.functions.ordering import at_least_zero
-from shelfcast.operators.ledger import sku_timeline_so_far
+from shelfcast.operators.ledger import sku_timeline, sku_timeline_so_far
 from shelfcast.operators.recommendations import ADVICE_COLUMNS, with_advice
 from shelfcast.settings import HORIZON_DAYS
 
+# Simulated quantities below this are rounding noise, and are reported as 0.
+_NEGLIGIBLE_UNITS = 1e-9
+
 
 def recommendation_history(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """The order list of every ledger date, made only from the rows dated up to then."""
@@ -67,6 +70,48 @@ def order_cover_backtest(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) ->
     )
 
 
+def simulate_orders(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Each SKU's stock had every recommended order been placed, and come by its next count.
+
+    Inferred sales stand for demand, and demand that finds no stock is lost. An order tops the stock
+    up to a target level. So what is available is always some earlier target less the sales since,
+    namely the greatest such remainder, and a running maximum takes the place of a loop over days.
+    """
+    counted = _daily_advice(ledger, horizon_days).where("count_date = as_of_date")
+    rows = counted.withColumnRenamed("count_date", "date")
+    is_first = F.row_number().over(sku_timeline()) == 1
+    target, sold = F.col("sales_per_day") * horizon_days, F.col("sales_so_far")
+    rows = rows.withColumn("level", F.greatest(target, F.when(is_first, F.col("stock"))))
+
+    earlier_rows = sku_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    top_up = F.max_by(F.struct("level", sold), F.col("level") + sold).over(earlier_rows)
+    left = F.col("top_up.level") - (sold - F.col("top_up.sales_so_far"))
+    stock = at_least_zero(F.coalesce(left, "stock"))
+    simulated = {"simulated_stock": stock, "unmet_sales": -left, "simulated_order": target - stock}
+    return rows.withColumn("top_up", top_up).select(
+        "sku_id",
+        "date",
+        "stock",
+        "sales",
+        "sales_per_day",
+        *[
+            F.when(units >= _NEGLIGIBLE_UNITS, units).otherwise(0.0).alias(name)
+            for name, units in simulated.items()
+        ],
+    )
+
+
+def simulation_outcomes(simulated: DataFrame) -> DataFrame:
+    """Per date: the counted SKUs that are out of stock and the units held, real and simulated."""
+    return simulated.groupBy("date").agg(
+        F.count("*").alias("counted_skus"),
+        F.count_if(F.col("stock") <= 0).alias("stockout_skus"),
+        F.count_if(F.col("simulated_stock") <= 0).alias("simulated_stockout_skus"),
+        F.sum(at_least_zero(F.col("stock"))).alias("units_held"),
+        F.sum("simulated_stock").alias("simulated_units_held"),
+    )
+
+
 def _daily_advice(ledger: DataFrame, horizon_days: int) -> DataFrame:
     counts = ledger.select(
         "sku_id",

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.common.changes import compare_states
-from shelfcast.common.storage import overwrite_table
+from shelfcast.common.storage import Folder, Scratch, overwrite_table
+from shelfcast.forecasting.splits import sorted_dates
 from shelfcast.functions.dates import date_literal
-from shelfcast.operators.history import recommendation_history
+from shelfcast.operators.history import (
+    recommendation_history,
+    simulate_orders,
+    simulation_outcomes,
+)
 from shelfcast.operators.recommendations import RECOMMENDATION_SCHEMA, sku_order_list
 from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources.versioned import VersionedTable
@@ -48,12 +53,30 @@ def store_history(
 ) -> DataFrame:
     """Store the order list of every ledger date, or of one, and return all that is stored.
 
-    Each ``as_of_date`` is a partition, and a run replaces just the partitions that it computes.
+    Each ``as_of_date`` is a partition. A full run replaces them all, and a run for one date just
+    that one. A date that is no longer in the ledger is left with no rows.
     """
-    if only_date is None:
+    spark, redone = ledger.sparkSession, f"as_of_date={only_date or ''}"
+    if only_date:
+        ledger = ledger.where(F.col("date") <= date_literal(only_date))
+    with Scratch(spark) as scratch:
+        ledger = scratch.table(ledger.select("sku_id", "date", "stock", "sales"), "ledger")
         history = recommendation_history(ledger, horizon_days)
-    else:
-        day = date_literal(only_date)
-        up_to_day = recommendation_history(ledger.where(F.col("date") <= day), horizon_days)
-        history = up_to_day.where(F.col("as_of_date") == day)
-    return overwrite_table(history, path, partition_by=["as_of_date"])
+        if only_date:
+            history = history.where(F.col("as_of_date") == date_literal(only_date))
+
+        # Overwriting replaces only the partitions that get rows, so the others are emptied first.
+        current = {f"as_of_date={date}" for date in sorted_dates(ledger)}
+        for partition in Folder(spark, path).names():
+            if partition.startswith(redone) and partition not in current:
+                overwrite_table(history.drop("as_of_date").limit(0), f"{path}/{partition}")
+        return overwrite_table(history, path, partition_by=["as_of_date"])
+
+
+def run_policy_simulation(
+    ledger: DataFrame, output_dir: str, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Replace the tables ``simulation`` and ``daily_outcomes``, and return the first."""
+    simulated = overwrite_table(simulate_orders(ledger, horizon_days), f"{output_dir}/simulation")
+    overwrite_table(simulation_outcomes(simulated), f"{output_dir}/daily_outcomes")
+    return simulated

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.common.storage import scratch_folder
 from shelfcast.operators import history, recommendations
 from shelfcast.operators.products import current_positions
-from shelfcast.plans.orders import store_history
+from shelfcast.plans.orders import run_policy_simulation, store_history
 from shelfcast.queries.ledger import SALES_LEDGER_SQL, sales_ledger
 from shelfcast.queries.products import (
     LATEST_DATE_STOCK_SQL,
@@ -149,3 +149,29 @@ ORDER_COVER_BACKTEST_SQL = f"""
            sum(greatest(0, cover - demand)) AS surplus_units
     FROM outcomes GROUP BY ALL
 """
+
+
+def order_policy_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's stock and unmet sales had each recommended order been placed."""
+    return run_policy_simulation(sales_ledger(spark, data_dir), scratch_folder(spark, "simulation"))
+
+
+ORDER_POLICY_SIMULATION_SQL = f"""
+    WITH RECURSIVE steps AS MATERIALIZED (
+        SELECT sold.sku_id, date, sold.stock, sales, sales_per_day,
+               row_number() OVER (PARTITION BY sold.sku_id ORDER BY date) AS step
+        FROM ({SALES_LEDGER_SQL}) AS sold
+        JOIN ({DAILY_RECOMMENDATION_HISTORY_SQL}) AS past
+            ON past.sku_id = sold.sku_id AND as_of_date = date
+    ), simulated AS (
+        SELECT *, greatest(0, stock) AS balance FROM steps WHERE step = 1
+        UNION ALL
+        SELECT steps.*, greatest(0, balance, simulated.sales_per_day * 7) - steps.sales
+        FROM simulated
+        JOIN steps ON steps.sku_id = simulated.sku_id AND steps.step = simulated.step + 1
+    )
+    SELECT sku_id, date, stock, sales, sales_per_day, greatest(0, balance) AS simulated_stock,
+           greatest(0, -balance) AS unmet_sales,
+           greatest(0, sales_per_day * 7 - simulated_stock) AS simulated_order
+    FROM simulated
+"""

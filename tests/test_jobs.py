@@ -90,6 +90,21 @@ def test_too_little_history_fails_after_the_ledger_is_written(spark, tmp_path):
     assert not (drop.output / daily.RECOMMENDATIONS).exists()
 
 
+def test_a_rerun_replaces_the_report_of_skipped_sheets(spark, tmp_path):
+    def reported(*sheets):
+        schema = "folder string, file_name string, headers array<string>"
+        quality.check_headers(table(spark, schema, sheets), str(tmp_path))
+        report = spark.read.parquet(f"{tmp_path}/skipped_sheets")
+        return rows_of(report, "folder", "file_name", "missing_columns")
+
+    good = ("supplies", "a", ["count", "sku_id"])
+    assert reported(good, ("stocks", "a", good[2]), ("supplies", "b", None), ("old", "c", [])) == [
+        ("stocks", "a", "product,qty"),
+        ("supplies", "b", "count,sku_id"),
+    ]
+    assert reported(good) == []
+
+
 def test_a_rerun_replaces_the_quarantine(spark, tmp_path):
     def quarantined(*counts):
         deliveries = table(spark, SUPPLY_ROW, [(named("p", 1), 2, "1", "-2")])
@@ -136,6 +151,27 @@ def test_rerunning_one_date_of_the_history_leaves_the_others(spark, tmp_path):
     assert rows_of(stored, "as_of_date", "stock") == [(day(1), 5), (day(2), 9), (day(3), 5)]
 
 
+@pytest.mark.parametrize("only_date", [None, day(2)], ids=["full run", "one date"])
+def test_a_date_that_left_the_ledger_leaves_the_history(spark, tmp_path, only_date):
+    def on_days(*numbers):
+        return ledger_of(spark, [("1", number, "A", 5) for number in numbers])
+
+    orders.store_history(on_days(1, 2, 3), str(tmp_path))
+    stored = orders.store_history(on_days(1, 3), str(tmp_path), only_date)
+    assert rows_of(stored, "as_of_date") == [(day(1),), (day(3),)]
+
+
+def test_the_simulation_reports_real_and_simulated_days(spark, tmp_path):
+    ledger = ledger_of(spark, [("1", 1, "A", 4), ("1", 2, "A", -2), ("1", 5, "B", -2)])
+    simulated = orders.run_policy_simulation(ledger, str(tmp_path))
+    assert rows_of(simulated, "date", "simulated_stock", "unmet_sales", "simulated_order") == [
+        (day(1), 4, 0, 0), (day(2), 0, 2, 21), (day(5), 21, 0, 0)
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/daily_outcomes")) == [
+        (day(1), 1, 0, 0, 4, 4), (day(2), 1, 1, 1, 0, 0), (day(5), 1, 1, 0, 0, 21)
+    ]
+
+
 def test_a_model_is_replaced_only_when_it_worsens_and_a_better_one_exists(spark, tmp_path):
     # Demand has one spike in the third week, and rises for good in the fourth.
     sales = {number: 50 if number == 15 or number > 21 else 5 for number in range(0, 29)}
