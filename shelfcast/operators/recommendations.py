@@ -39,17 +39,25 @@ def with_advice(
 
 
 def recommend_by_rate(
-    positions: DataFrame, calendar: Column, horizon_days: int = HORIZON_DAYS
+    positions: DataFrame,
+    calendar: Column,
+    horizon_days: int = HORIZON_DAYS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Advice for rows of ``sku_id, product, stock, sales``, at their average daily rate."""
     advised = with_advice(products.with_sales_rate(positions, calendar), horizon_days)
-    return advised.select(*_STOCKED, *ADVICE_COLUMNS)
+    return advised.select(*_STOCKED, *ADVICE_COLUMNS, *keep)
+
 
+def baseline_recommendations(
+    ledger: DataFrame, horizon_days: int = HORIZON_DAYS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Advice for every SKU ever counted, from its last count, however old.
 
-def baseline_recommendations(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Advice for every SKU ever counted, from its last count, however old."""
+    ``keep`` names further columns of `products.sku_positions` to pass on.
+    """
     positions, calendar = products.positions_and_calendar(ledger)
-    return recommend_by_rate(positions, calendar, horizon_days)
+    return recommend_by_rate(positions, calendar, horizon_days, keep)
 
 
 def sku_order_list(ledger: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

@@ -19,8 +19,13 @@ LEDGER = "ledger"
 
 
 def load_workbooks(spark: SparkSession, folders: Mapping[str, str], output_dir: str) -> DataFrame:
-    """Decode the folders, report unusable files, and return the `workbooks.take_in` table."""
-    intake = materialize(workbooks.take_in(read_drop_folders(spark, folders)), "intake")
+    """`load_files` for the files in the drop folders."""
+    return load_files(read_drop_folders(spark, folders), output_dir)
+
+
+def load_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """Decode the files, report unusable ones, and return the `workbooks.take_in` table."""
+    intake = materialize(workbooks.take_in(files), "intake")
     report_skipped_files(intake, output_dir)
     return intake
 
