@@ -7,6 +7,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -18,8 +19,8 @@ from shelfcast.queries import catalog
 from shelfcast.queries.ledger import sales_ledger
 from shelfcast.session import build_session
 from shelfcast.settings import DEFAULT_MODEL, HORIZON_DAYS, ModelSettings
-from shelfcast.sources.drop_folders import stream_drop_folders
-from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS
+from shelfcast.sources import workbooks
+from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS, WORKBOOK_FILES
 from shelfcast.sources.versioned import compact_all
 from shelfcast.streaming import feeds, ledger
 from shelfcast.streaming.live_table import LiveTable
@@ -44,6 +45,18 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
     recommendations_preview(run.outputs[daily.RECOMMENDATIONS]).show()
 
 
+def _daily_from_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Write the same five outputs from the feeds of lines, or from the feed of workbooks."""
+    if args.workbooks:
+        intake = ingest.load_files(WORKBOOK_FILES.read(spark, args.data_dir), args.output)
+        lines = workbooks.stock_rows(intake), workbooks.supply_rows(intake)
+    else:
+        lines = STOCK_ROWS.read(spark, args.data_dir), SUPPLY_ROWS.read(spark, args.data_dir)
+    settings = _model_settings(args)
+    run = daily.run_daily_job_on_tables(*lines, args.output, args.horizon_days, settings)
+    recommendations_preview(run.outputs[daily.RECOMMENDATIONS]).show()
+
+
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """Write the analysts' reports and the last date's orders from a saved ledger."""
     outputs = analysis.run_analysis_job(
@@ -68,6 +81,15 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         print(*compact_all(stored.tables), sep="\n")
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take wrongly loaded files back out of a stored ledger."""
+    folders, _, names = zip(*[file.partition("/") for file in args.files])
+    if not set(folders) <= {STOCKS, SUPPLIES}:
+        raise ValueError(f"name each file as {STOCKS}/NAME or {SUPPLIES}/NAME")
+    files = spark.createDataFrame(pa.table({"folder": folders, "file_name": names}))
+    incremental.withdraw_from_ledger(files, args.table).groupBy("change").count().show()
+
+
 def _orders(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of open orders up to date."""
     actions = orders.sync_open_orders(
@@ -85,6 +107,11 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _simulate(spark: SparkSession, args: Namespace) -> None:
+    """Store what stock and stock-outs would have been had every order been placed."""
+    orders.run_policy_simulation(sales_ledger(spark, args.data_dir), args.output, args.horizon_days)
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the demand model and save it."""
     rows = features.stored_features(sales_ledger(spark, args.data_dir))
@@ -105,8 +132,8 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Append the lines of each new workbook to a raw table."""
-    files = stream_drop_folders(spark, {STOCKS: args.stocks, SUPPLIES: args.supplies})
-    _run_live(feeds.live_workbook_intake(files, args.table), args)
+    folders = {STOCKS: args.stocks, SUPPLIES: args.supplies}
+    _run_live(feeds.live_workbook_intake(spark, folders, args.table), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +160,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _OPTIONS = {
     "name": {"choices": catalog(), "metavar": "NAME", "help": "see the command 'queries'"},
     "live_table": {"choices": _STREAMS},
+    "files": {"nargs": "+", "metavar": "FOLDER/NAME", "help": "such as stocks/01.02.2024.xlsx"},
+    "--workbooks": {"action": "store_true", "help": "decode the feed workbook_files"},
     "--stocks": {"required": True, "help": "folder of stock count workbooks"},
     "--supplies": {"required": True, "help": "folder of delivery workbooks"},
     "--data-dir": {"required": True, "help": "folder of the Parquet feeds"},
@@ -156,11 +185,17 @@ _MODEL_OPTIONS = ["--trees", "--max-depth", "--seed", "--test-share"]
 
 _COMMANDS = {
     "daily": (_daily, ["--stocks", "--supplies", "--output", "--horizon-days", *_MODEL_OPTIONS]),
+    "daily-from-feeds": (
+        _daily_from_feeds,
+        ["--data-dir", "--workbooks", "--output", "--horizon-days", *_MODEL_OPTIONS],
+    ),
     "analyse": (_analyse, ["--ledger-csv", "--output", "--horizon-days", *_MODEL_OPTIONS]),
     "ledger": (_ledger, ["--stocks", "--supplies", "--output"]),
     "merge": (_merge, ["--data-dir", "--table", "--compact"]),
+    "withdraw": (_withdraw, ["files", "--table"]),
     "orders": (_orders, ["--data-dir", "--table", "--horizon-days", "--compact"]),
     "history": (_history, ["--data-dir", "--table", "--date", "--horizon-days"]),
+    "simulate": (_simulate, ["--data-dir", "--output", "--horizon-days"]),
     "train": (_train, ["--data-dir", "--model", *_MODEL_OPTIONS]),
     "score": (_score, ["--data-dir", "--model", "--output"]),
     "promote": (_promote, ["--data-dir", "--registry", *_MODEL_OPTIONS]),

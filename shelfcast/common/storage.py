@@ -4,7 +4,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +43,23 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and size of each file, hidden ones too, without holding the whole listing."""
+        scheme, path = self.location.split(":", 1)
+        if scheme == "file":
+            # Hadoop's local file system would list the whole folder at once.
+            with os.scandir(path) as entries:
+                for entry in entries:
+                    with suppress(FileNotFoundError):
+                        if entry.is_file():
+                            yield entry.name, entry.stat().st_size
+            return
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile():
+                yield entry.getPath().getName(), entry.getLen()
+
     def mark(self, name: str) -> None:
         """Create an empty marker file. It is an error if one of that name exists."""
         self.add_file(name, b"")
@@ -126,7 +143,8 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 @contextmanager

@@ -1,4 +1,7 @@
-"""The Spark session that the command line and the tests run on, and the jobs' own defaults."""
+"""The Spark session that the command line and the tests run on.
+
+The library also works on any other session, and leaves its settings as they were.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,15 +10,8 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-_JOB_DEFAULTS = {
-    # A workbook has a few kilobytes and a sheet line compresses to a few bytes. At Spark's 4 MB,
-    # a task would get only 32 workbooks, but never less than half a million lines.
-    "spark.sql.files.openCostInBytes": "128k",
-    # A batch of a file stream looks up each of its files, by default in a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # A cached summary of a few thousand rows should not keep all the shuffle's partitions.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # No line is too late for the streams, so their state only grows and must stay off the heap.
+# No line is too late for the streams, so their state only grows and must stay off the heap.
+STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -28,10 +24,17 @@ _EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job compiles several hundred classes, and a stream needs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A workbook has a few kilobytes and a sheet line compresses to a few bytes. At Spark's 4 MB,
+    # a task would get only 32 workbooks, but never less than half a million lines.
+    "spark.sql.files.openCostInBytes": "128k",
+    # A cached summary of a few thousand rows should not keep all the shuffle's partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _ON_ONE_MACHINE = {
     "spark.driver.memory": "8g",
+    # A batch of a file stream looks up each of its files, by default in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Without Hadoop's native library, the default manager starts processes for every rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -56,14 +59,6 @@ def build_session(
     return SparkSession.builder.appName("shelfcast").config(map=settings).getOrCreate()
 
 
-def with_job_defaults(spark: SparkSession) -> SparkSession:
-    """Give any session the few settings that the jobs count on, unless its owner chose them."""
-    for key, value in _JOB_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 @contextmanager
 def temporary_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For a ``with`` block, apply those of the settings that the session's owner has not chosen."""

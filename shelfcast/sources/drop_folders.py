@@ -1,33 +1,43 @@
-"""The folders into which workbooks are dropped, as tables of ``folder, file_name, file_bytes``."""
+"""The folders into which workbooks are dropped, as tables of ``folder, file_name, file_bytes``.
 
-import logging
+``paths`` maps a label, ``stocks`` or ``supplies``, to a folder. Only files lying directly in it
+count. A name that ends in ``.part`` is an upload in progress, and waits to be renamed.
+"""
+
+import itertools
+import math
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.common.storage import Folder
+from shelfcast.common.storage import Folder, Scratch, materialize
 from shelfcast.common.task_storage import open_storage
 from shelfcast.functions.headers import REQUIRED_HEADERS
-from shelfcast.session import with_job_defaults
-from shelfcast.sources.workbooks import FILE_COLUMNS, WORKBOOK_SUFFIX
+from shelfcast.sources.workbooks import FILE_COLUMNS
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-logger = logging.getLogger(__name__)
+FILE_KEY = ["folder", "file_name"]
+UPLOAD_SUFFIX = ".part"
+NAMES_PER_BATCH = 200_000
 
+_FILES_PER_TASK = 2_000
+_BYTES_PER_ARROW_BATCH = 16 << 20
+_NAMES = pa.schema([(name, pa.string()) for name in FILE_KEY])
 _SCAN_OPTIONS = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length long, content binary",
     # Subfolders are listed and then pruned, or one named like "year=2023" would be taken for a
     # partition and hide the files beside it.
     "recursiveFileLookup": True,
+    # Copied files keep their modification time, so age must never be a reason to skip one.
+    "maxFileAge": "36500d",
     # On a mounted folder, Hadoop's search for checksum files fails if a name has a colon.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
@@ -36,35 +46,37 @@ _HIDDEN_PREFIXES = ("_", ".")
 
 
 def read_drop_folders(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The files lying directly in each path, labelled with its key: ``stocks`` or ``supplies``.
+    """All files of the folders, whatever their names and sizes.
 
-    A missing folder is an error; an empty one gives no rows.
+    Each folder is listed once. The names are passed on in batches, and tasks fetch the contents
+    side by side. A folder that is missing, or that PyArrow cannot open, is an error.
     """
-    tables = []
-    for name, location in _locations(spark, paths).items():
-        scan = with_job_defaults(spark).read.load(location, **_SCAN_OPTIONS)
-        files = _visible_children(scan, location).unionByName(_passed_over(spark, location))
-        tables.append(files.select(F.lit(name).alias("folder"), "*"))
-    return reduce(DataFrame.unionByName, tables)
+    return _read(spark, _locations(spark, paths), lambda name, size: True, materialize)
 
 
 def stream_drop_folders(
     spark: SparkSession, paths: Mapping[str, str], max_files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Like `read_drop_folders`, but a stream that gives each file once, when it appears.
-
-    Names starting with ``_`` or ``.`` are taken for uploads in progress and wait to be renamed.
-    """
+    """A stream that gives each file once, when it appears, but for those of `passed_over_files`."""
     tables = []
     for name, location in _locations(spark, paths).items():
-        # Copied files keep their modification time, so age must never be a reason to skip one.
-        scan = with_job_defaults(spark).readStream.load(
-            location, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d", **_SCAN_OPTIONS
+        scan = spark.readStream.load(
+            location, maxFilesPerTrigger=max_files_per_batch, **_SCAN_OPTIONS
         )
         tables.append(_visible_children(scan, location).select(F.lit(name).alias("folder"), "*"))
     return reduce(DataFrame.unionByName, tables)
 
 
+def passed_over_files(paths: Mapping[str, str], known: DataFrame, scratch: Scratch) -> DataFrame:
+    """The files that Spark's streams leave out, the empty and the hidden, unless they are known."""
+
+    def is_passed_over(name: str, size: int) -> bool:
+        return size == 0 or name.startswith(_HIDDEN_PREFIXES)
+
+    spark = known.sparkSession
+    return _read(spark, _locations(spark, paths), is_passed_over, scratch.table, known)
+
+
 def create_drop_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """Make both drop folders under ``root``, if need be, and return their paths by name."""
     return {name: Folder(spark, f"{root}/{name}").create().location for name in REQUIRED_HEADERS}
@@ -104,6 +116,12 @@ def _locations(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
     for name, folder in folders.items():
         if not folder.exists():
             raise FileNotFoundError(f"the {name} folder {folder.location} does not exist")
+        try:
+            open_storage(folder.location)
+        except (pa.ArrowException, OSError) as error:
+            raise ValueError(
+                f"tasks cannot open the {name} folder {folder.location} with PyArrow: {error}"
+            ) from error
     return {name: folder.location for name, folder in folders.items()}
 
 
@@ -112,38 +130,59 @@ def _visible_children(scan: DataFrame, location: str) -> DataFrame:
         return F.size(F.split(path, "/+"))
 
     # A filter on the metadata column drops files from the listing, before they are opened.
-    children = scan.where(depth(F.col("_metadata.file_path")) == depth(F.lit(f"{location}/")))
+    path = F.col("_metadata.file_path")
+    is_child = depth(path) == depth(F.lit(f"{location}/"))
+    children = scan.where(is_child & ~path.endswith(UPLOAD_SUFFIX))
     name = F.substring_index("path", "/", -1)
     visible = children.where(~F.substring(name, 1, 1).isin(*_HIDDEN_PREFIXES))
     return visible.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
-def _passed_over(spark: SparkSession, location: str) -> DataFrame:
-    """The workbooks that Spark's file scan silently leaves out: empty ones and hidden ones."""
-    schema = "file_name string, file_bytes binary"
-    try:
-        open_storage(location)
-    except (pa.ArrowException, OSError) as error:
-        logger.warning("cannot look for empty or hidden workbooks in %s: %s", location, error)
-        return spark.createDataFrame([], schema)
-
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = open_storage(location)
-        names = [
-            entry.base_name
-            for entry in storage.get_file_info(fs.FileSelector(base))
-            if entry.is_file
-            and entry.base_name.endswith(WORKBOOK_SUFFIX)
-            and (entry.size == 0 or entry.base_name.startswith(_HIDDEN_PREFIXES))
-        ]
-        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = open_storage(location)
-        for batch in batches:
-            for name in batch["file_name"].to_pylist():
-                with storage.open_input_file(f"{base}/{name}") as file:
-                    yield pa.record_batch({"file_name": [name], "file_bytes": [file.read()]})
-
-    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
-    return names.repartition("file_name").mapInArrow(read, schema)
+def _read(
+    spark: SparkSession,
+    locations: Mapping[str, str],
+    is_wanted: Callable[[str, int], bool],
+    store: Callable[[DataFrame, str], DataFrame],
+    known: DataFrame | None = None,
+) -> DataFrame:
+    listing = (
+        {"folder": label, "file_name": name}
+        for label, location in locations.items()
+        for name, size in Folder(spark, location).files()
+        if is_wanted(name, size) and not name.endswith(UPLOAD_SUFFIX)
+    )
+    # Full batches go to shared storage, so that only the last one stays in memory.
+    stored = []
+    while True:
+        batch = list(itertools.islice(listing, NAMES_PER_BATCH))
+        names = spark.createDataFrame(pa.Table.from_pylist(batch, _NAMES))
+        if len(batch) < NAMES_PER_BATCH:
+            break
+        stored.append(store(names, "file-names"))
+
+    count = len(stored) * NAMES_PER_BATCH + len(batch)
+    names = reduce(DataFrame.unionByName, stored, names)
+    if known is not None:
+        names = names.join(known, FILE_KEY, "anti")
+    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), count / _FILES_PER_TASK)
+    return names.repartition(math.ceil(tasks), *FILE_KEY).mapInArrow(
+        lambda batches: _with_contents(locations, batches),
+        "folder string, file_name string, file_bytes binary",
+    )
+
+
+def _with_contents(
+    locations: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    storages = {label: open_storage(location) for label, location in locations.items()}
+    pending, size = [], 0
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        storage, base = storages[entry["folder"]]
+        with storage.open_input_file(f"{base}/{entry['file_name']}") as file:
+            pending.append(entry | {"file_bytes": file.read()})
+            size += file.tell()
+        if size >= _BYTES_PER_ARROW_BATCH:
+            yield pa.RecordBatch.from_pylist(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.common.storage import Folder
-from shelfcast.session import with_job_defaults
 
 MAX_BYTES_PER_BATCH = 4 << 30
 
@@ -22,14 +21,14 @@ class Feed:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows that are there now."""
-        return with_job_defaults(spark).read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows of each file as it lands. A backlog is worked off in batches of bounded size."""
         entry = f"{self.name}.parquet"
         if entry not in Folder(spark, data_dir).names():
             raise FileNotFoundError(f"the feed {self.path(data_dir)} does not exist")
-        reader = with_job_defaults(spark).readStream.schema(self.schema)
+        reader = spark.readStream.schema(self.schema)
         # Spark streams a plain path only if it is a folder, but a pattern whatever it matches.
         pattern = f"{data_dir}/{{{entry}}}"
         return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)

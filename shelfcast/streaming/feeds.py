@@ -7,21 +7,38 @@ dates. That also lets a flood of copies collapse before the shuffle, which a str
 ``dropDuplicates`` would send to one task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from shelfcast.common.storage import cached
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.common.storage import Scratch, cached
 from shelfcast.operators import cleaning, intake, tills
 from shelfcast.plans.incremental import IncrementalSnapshots, kept_lines
 from shelfcast.plans.merge_scope import MergeScope
 from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources import workbooks
+from shelfcast.sources.drop_folders import FILE_KEY, passed_over_files, stream_drop_folders
 from shelfcast.sources.versioned import VersionedTable
-from shelfcast.streaming.live_table import LiveTable, appended, merged, upserted
+from shelfcast.streaming.live_table import LiveTable, merged, upserted, with_heartbeat
+
 
+def live_workbook_intake(spark: SparkSession, folders: Mapping[str, str], path: str) -> LiveTable:
+    """The `workbooks.take_in` table: each new file's lines, or the reason why it was skipped.
 
-def live_workbook_intake(files: DataFrame, path: str) -> LiveTable:
-    """The `workbooks.take_in` table: each new file's lines, or the reason why it was skipped."""
-    return appended(workbooks.take_in(files), path)
+    Every trigger also looks for the empty and hidden files that Spark's file stream never gives.
+    """
+    files = stream_drop_folders(spark, folders)
+    table = VersionedTable(spark, f"{path}/table", workbooks.take_in(files).schema)
+
+    def append_new(batch: DataFrame) -> None:
+        known = table.read().select(*FILE_KEY).distinct()
+        with Scratch(spark) as scratch:
+            others = passed_over_files(folders, known, scratch)
+            with cached(batch.join(known, FILE_KEY, "anti").unionByName(others)) as new:
+                if new.count():
+                    table.upsert(workbooks.take_in(new))
+
+    return merged(with_heartbeat(files), append_new, [table], path)
 
 
 def live_clean_stocks(stock_rows: DataFrame, path: str) -> LiveTable:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfcast.common.storage import CHECKPOINT_SETTING
+from shelfcast.common import storage
 from shelfcast.session import build_session
 from tests.odd_data import write_sample_with_odd_rows
 
@@ -17,8 +17,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(local_cores=4, config={"spark.sql.shuffle.partitions": "3"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_SETTING, None):
-        session.conf.set(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("checkpoints")))
+    if not session.conf.get(storage.CHECKPOINT_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
@@ -51,6 +51,13 @@ def settings(spark: SparkSession):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def scratch_root(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """An empty folder that takes the place of the shared checkpoint folder."""
+    monkeypatch.setattr(storage, "_scratch_root", lambda _: str(tmp_path))
+    return tmp_path
+
+
 @pytest.fixture
 def many_partitions(settings) -> None:
     """Make small tables take the paths of large ones: several partitions and shuffled joins."""

@@ -19,7 +19,7 @@ def brute_force_groups(rows):
     )
 
 
-def test_long_chains_shared_names_and_cycles(spark):
+def test_long_chains_shared_names_and_cycles(spark, scratch_root):
     chance = random.Random(3)
     codes = [str(code) for code in chance.sample(range(1000), 400)]
     chain = {(codes[i + step], f"link {i}") for i in range(40) for step in (0, 1)}
@@ -27,6 +27,7 @@ def test_long_chains_shared_names_and_cycles(spark):
     tangle = {(chance.choice(codes[250:]), f"name {chance.randrange(90)}") for _ in range(160)}
     rows = [(sku, product, chance.randrange(9)) for sku, product in sorted(chain | crowd | tangle)]
     assert rows_of(sku_alias_groups(table(spark, PRODUCT_SALES, rows))) == brute_force_groups(rows)
+    assert len(list(scratch_root.glob("*-links-*"))) == 1
 
 
 def test_placeholder_names_link_nothing(spark):

@@ -12,7 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.common import storage
-from shelfcast.sources.csv_files import read_csv, write_csv
+from shelfcast.sources import versioned
+from shelfcast.sources.csv_files import numbered_records, read_csv, write_csv
 from shelfcast.sources.versioned import VersionedTable
 from tests.support import day, rows_of, table
 
@@ -43,6 +44,13 @@ def test_csv_is_replaced_and_other_tools_can_read_it(spark, tmp_path):
         assert list(csv.reader(file)) == [[f"{BOM}key", "value"], ['say "hi",\nbye\\', ""]]
 
 
+def test_records_are_numbered_in_the_order_of_their_files(spark, tmp_path, many_partitions):
+    rows = table(spark, PAIR, [("two\nlines", value) for value in range(1, 200)])
+    numbered = numbered_records(write_csv(rows.orderBy(F.desc("value")), str(tmp_path)))
+    assert len(list(tmp_path.glob("*.csv"))) > 1
+    assert rows_of(numbered, "position", "value") == [(n, 200 - n) for n in range(1, 200)]
+
+
 def test_a_single_file_from_a_spreadsheet_is_read(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(f"{BOM}key,value\r\n007,1\r\n8,\r\n".encode())
@@ -81,6 +89,21 @@ def test_sync_writes_only_the_difference_and_compaction_keeps_the_state(spark, t
     assert len(unneeded) == 3 and all(Path(folder).is_dir() for folder in unneeded)
 
 
+def test_folded_versions_keep_updates_and_deletes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LIVE_VERSIONS", 3)
+    stored, state = VersionedTable(spark, str(tmp_path), PAIR, ["key"]), {}
+    for write, key in enumerate("abcdefaghbci"):
+        row = table(spark, PAIR, [(key, write)])
+        if key in state and write < 10:
+            stored.delete(row)
+            del state[key]
+        else:
+            stored.upsert(row)
+            state[key] = write
+    assert rows_of(stored.read()) == sorted(state.items())
+    assert len({Path(file).parent for file in stored.all_versions().inputFiles()}) <= 3
+
+
 def test_a_write_that_fails_leaves_the_old_state(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), PAIR, ["key"])
     stored.replace(table(spark, PAIR, [("a", 1)]))
@@ -95,11 +118,25 @@ def test_a_write_that_fails_leaves_the_old_state(spark, tmp_path):
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
-    shared = spark.conf.get(storage.CHECKPOINT_SETTING).removeprefix("file:")
+    shared = spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get(storage.CHECKPOINT_SETTING, shared).removeprefix("file:")
     files = storage.materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared in file for file in files)
 
 
+def test_scratch_tables_go_when_released_or_at_the_end_unless_kept(spark, scratch_root):
+    def labels():
+        return sorted(folder.name.split("-")[1] for folder in scratch_root.iterdir())
+
+    (scratch_root / "shelfcast-foreign-0").mkdir()
+    with storage.Scratch(spark) as scratch:
+        old, kept, _ = (scratch.table(spark.range(3), label) for label in ("old", "kept", "other"))
+        scratch.release(old)
+        scratch.keep(kept)
+        assert labels() == ["foreign", "kept", "other"]
+    assert labels() == ["foreign", "kept"] and kept.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.common.storage import Folder
 from shelfcast.operators.ledger import ledger_from_rows
 from shelfcast.operators.recommendations import baseline_recommendations
-from shelfcast.sources import workbooks
-from shelfcast.sources.drop_folders import stream_drop_folders
+from shelfcast.session import STREAM_DEFAULTS
+from shelfcast.sources import versioned, workbooks
+from shelfcast.sources.drop_folders import read_drop_folders
 from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS
 from shelfcast.streaming import feeds, ledger
 from shelfcast.streaming.replay import arrival_periods
-from tests.support import DropFolders, assert_same_table, day, named, rows_of, table
+from tests.support import DropFolders, assert_same_table, day, named, rows_of, table, workbook
 
 ARRIVAL = datetime.datetime(2024, 1, 9, 12)
 
@@ -106,23 +107,62 @@ def test_published_recommendations_match_a_rebuild_after_every_batch(
     assert_caught_up(2)
 
 
-def test_each_workbook_is_taken_in_once(spark, tmp_path):
-    drop = DropFolders(tmp_path)
-    live = feeds.live_workbook_intake(stream_drop_folders(spark, drop.by_name), str(drop.output))
+def test_each_workbook_is_taken_in_once_whatever_its_name_or_size(spark, tmp_path, monkeypatch):
+    drop, one_count = DropFolders(tmp_path), workbook(["sku_id", "product", "qty"], ["2", "B", 7])
+
+    def restarted():
+        return feeds.live_workbook_intake(spark, drop.by_name, str(drop.output))
+
+    def assert_caught_up(quantities, skipped):
+        live, at_once = restarted(), workbooks.take_in(read_drop_folders(spark, drop.by_name))
+        live.catch_up()
+        assert_same_table(live.read(), at_once)
+        assert rows_of(workbooks.workbook_lines(live.read()), "quantity") == [*zip(quantities)]
+        assert rows_of(workbooks.skipped_files(live.read())) == [
+            ("stocks", name, "unreadable", None) for name in skipped
+        ]
+
     drop.add_count(1, ["1", "A", 5])
-    (drop.stocks / "broken.xlsx").write_bytes(b"no workbook")
-    live.catch_up()
+    for name, content in {"broken.xlsx": b"no", "_x.xlsx": one_count, "y.xlsx.part": b"PK"}.items():
+        (drop.stocks / name).write_bytes(content)
+    assert_caught_up("57", ["broken.xlsx"])
+
+    # Spark's file stream sees neither of these, so it has nothing new for this trigger.
+    (drop.stocks / ".x.xlsx").write_bytes(one_count)
+    (drop.stocks / "empty.xlsx").touch()
+    assert_caught_up("577", ["broken.xlsx", "empty.xlsx"])
+
     drop.add_count(1, ["1", "A", 5], label="вечер [копия]")
     drop.add_delivery(1, ["1", 2])
-    live.catch_up()
+    fail_once_after_a_commit(restarted(), monkeypatch, "table")
+    assert_caught_up("25577", ["broken.xlsx", "empty.xlsx"])
 
-    lines = rows_of(workbooks.workbook_lines(live.read()), "folder", "time_of_day", "quantity")
-    assert lines == [
-        ("stocks", "evening", "5"), ("stocks", "evening", "5"), ("supplies", None, "2")
-    ]
-    assert rows_of(workbooks.skipped_files(live.read())) == [
-        ("stocks", "broken.xlsx", "unreadable", None)
-    ]
+
+def test_a_long_stream_keeps_few_live_versions(spark, tmp_path, land, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_LIVE_VERSIONS", 2)
+    land(SUPPLY_ROWS, (named("first", 1), 2, "1", "1"))
+    live = feeds.live_daily_supplies(SUPPLY_ROWS.stream(spark, tmp_path), f"{tmp_path}/live")
+    running = live.start("0 seconds")
+    try:
+        for batch in range(5):
+            land(SUPPLY_ROWS, (named(str(batch), 1 + batch % 2), 2, "1", "1"))
+            running.processAllAvailable()
+            assert live.tables[0].all_versions().select("_version").distinct().count() <= 2
+    finally:
+        running.stop()
+    assert rows_of(live.read()) == [(day(1), "1", 4), (day(2), "1", 2)]
+
+
+def test_reads_and_streams_leave_a_foreign_session_alone(spark, tmp_path, land):
+    land(SUPPLY_ROWS, (named("a", 1), 2, "1", "5"))
+    foreign = spark.newSession()
+    foreign.conf.unset("spark.sql.files.openCostInBytes")
+    foreign.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    before = foreign.conf.getAll
+    assert SUPPLY_ROWS.read(foreign, tmp_path).count() == 1
+    feeds.live_daily_supplies(SUPPLY_ROWS.stream(foreign, tmp_path), f"{tmp_path}/live").catch_up()
+    assert foreign.conf.getAll == before and not set(STREAM_DEFAULTS) & set(before)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "live/checkpoint/offsets/0").read_text()
 
 
 @pytest.mark.parametrize(("hours", "sizes"), [(range(9), [3, 3, 3]), ([1, 1], [2, 0]), ([], [0])])

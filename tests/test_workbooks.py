@@ -1,12 +1,14 @@
 """From drop folders to cells, lines and the intake report."""
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from shelfcast.common.storage import Folder
 from shelfcast.operators.ledger import ledger_from_rows
 from shelfcast.queries import streams
 from shelfcast.queries import workbooks as queries
-from shelfcast.sources import workbooks
+from shelfcast.sources import drop_folders, workbooks
 from shelfcast.sources.drop_folders import read_drop_folders, restore_drop_folders
 from shelfcast.sources.feeds import WORKBOOK_FILES
 from shelfcast.sources.xlsx import first_sheet
@@ -86,7 +88,11 @@ def test_every_file_is_accounted_for(spark):
     assert rows_of(report) == [(*file[:2], *outcome) for file, outcome in outcomes.items()]
 
 
-def test_folders_give_their_own_files_whatever_the_name(spark, tmp_path):
+@pytest.mark.parametrize("names_per_batch", [3, 1000])
+def test_folders_give_their_own_files_whatever_the_name(
+    spark, tmp_path, monkeypatch, names_per_batch
+):
+    monkeypatch.setattr(drop_folders, "NAMES_PER_BATCH", names_per_batch)
     names = ["18:30 b%20.xlsx", "_a.xlsx", "_a=b.xlsx", ".a.xlsx", "остаток [1] {2}+#.xlsx", "x.gz"]
     files = [("stocks", name, name.encode()) for name in names] + [("supplies", "empty.xlsx", b"")]
     elsewhere = [("stocks/year=2023", "old.xlsx", b"x"), ("stocks/../up", "out.xlsx", b"x")]
@@ -97,6 +103,25 @@ def test_folders_give_their_own_files_whatever_the_name(spark, tmp_path):
     assert (root / "stocks/year=2023/old.xlsx").exists() and not (root / "up").exists()
 
 
+def test_a_folder_that_tasks_cannot_open_is_an_error(spark, tmp_path, monkeypatch):
+    def refuse(location):
+        raise pa.ArrowInvalid("Unrecognized filesystem type")
+
+    monkeypatch.setattr(drop_folders, "open_storage", refuse)
+    with pytest.raises(ValueError, match="cannot open the stocks folder"):
+        read_drop_folders(spark, DropFolders(tmp_path).by_name)
+
+
+def test_a_remote_folder_is_listed_through_hadoop(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.listing.link./drop"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    (tmp_path / "archive").mkdir()
+    for name, content in {"_a.xlsx": b"abc", "empty.xlsx": b"", "archive/old.xlsx": b"x"}.items():
+        (tmp_path / name).write_bytes(content)
+    listed = Folder(spark, "viewfs://listing/drop").files()
+    assert sorted(listed) == [("_a.xlsx", 3), ("empty.xlsx", 0)]
+
+
 def test_an_archived_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="not a file name"):
         restore_drop_folders(table(spark, FILES, [("stocks", "../a.xlsx", b"x")]), str(tmp_path))
