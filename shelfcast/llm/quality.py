@@ -8,10 +8,8 @@ correction. As all certified cutoffs are then safe together, the most useful one
 """
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
