@@ -2,6 +2,8 @@
 
 import io
 import itertools
+import threading
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,24 +24,17 @@ Batches = Iterator[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 1024
 _has_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so they need not install it."""
     context = spark.sparkContext
-    if context in _has_package:
-        return
-    root = Path(shelfcast.__file__).parent
-    sources = sorted(root.rglob("*.py"))
-    # There are none if the package runs from an archive, which was then submitted with the job.
-    if sources:
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-            for source in sources:
-                archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "code"))
-        context.addPyFile(folder.add_file("shelfcast-tasks.zip", buffer.getvalue()))
-    _has_package.add(context)
+    with _shipping:
+        if context not in _has_package and (archive := _zipped_sources()):
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            context.addPyFile(folder.add_file(f"shelfcast-{uuid.uuid4().hex}.zip", archive))
+        _has_package.add(context)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -113,7 +108,7 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def in_slices(function: Callable[[pa.Array], pa.Array], array: pa.Array, size: int) -> pa.Array:
-    """Apply the function to about ``size`` bytes of whole values at a time, and join the results."""
+    """The function's results on the array, taken in whole values of about ``size`` bytes."""
     _, offsets = flat_bytes(array)
     bounds = [0, *np.flatnonzero(np.diff(offsets[:-1] // size)) + 1, len(array)]
     return pa.concat_arrays([function(array[a:b]) for a, b in itertools.pairwise(bounds)])
@@ -133,3 +128,15 @@ def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
             held.append(part.slice(last_group))
     if held:
         yield pa.concat_batches(held)
+
+
+def _zipped_sources() -> bytes | None:
+    """None if the package already runs from an archive, which was then submitted with the job."""
+    root = Path(shelfcast.__file__).parent
+    if not root.is_dir():
+        return None
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(root.rglob("*.py")):
+            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+    return buffer.getvalue()
