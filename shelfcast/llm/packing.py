@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.common.ranking import running_totals
 from shelfcast.common.storage import materialize
 from shelfcast.llm.columns import boxed, unboxed
 from shelfcast.llm.packing_plan import Pattern, plan_packing
@@ -48,10 +49,12 @@ def cut_into_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> Da
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add the ``sequence_id`` of each piece, from 0, and its ``offset`` there, without gaps.
 
-    Pieces have a ``doc_id``, a ``piece`` number and a ``length``. Every row gets a place of its own,
-    repeated rows and null ids too. A piece of null or no length is dropped, and one beyond the
-    capacity is an error. No pieces give no rows. Other columns are kept, unless they have the name
-    of a result. They are shuffled once, however wide they are.
+    Pieces have a ``doc_id``, a ``piece`` number and a ``length``. Those of equal length are dealt
+    in the order of a hash of id and number, so the result does not depend on the partitioning.
+
+    Every row gets a place of its own, repeated rows and null ids too. A piece of null or no length
+    is dropped, and one beyond the capacity is an error. No pieces give no rows. Other columns are
+    kept, unless they have the name of a result. They are shuffled once, however wide they are.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -98,13 +101,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked(sized: DataFrame) -> DataFrame:
-    """Number the pieces of each size from 0. Each size is divided among all the partitions."""
-    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = sized.withColumn("salt", F.pmod("order", F.lit(partitions)))
-    through_salt = F.sum(F.count("*")).over(Window.partitionBy("units").orderBy("salt"))
-    before = salted.groupBy("units", "salt").agg((through_salt - F.count("*")).alias("before"))
-    within = F.row_number().over(Window.partitionBy("units", "salt").orderBy("order", "key"))
-    return salted.join(before, ["units", "salt"]).withColumn("rank", F.col("before") + within - 1)
+    """Number the pieces of each size from 0. A size that many share is divided among tasks."""
+    counted = sized.withColumns({"place": F.struct("order", "key"), "pieces": F.lit(1)})
+    counted = running_totals(counted, ["units"], "place", ["pieces"])
+    return counted.select(*sized.columns, (F.col("running_pieces") - 1).alias("rank"))
 
 
 def _assignments(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:

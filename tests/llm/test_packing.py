@@ -74,8 +74,8 @@ def test_a_plan_uses_every_piece_once_and_overfills_nothing(histogram):
 
 
 def test_patterns_find_the_packing_that_longest_first_misses():
-    histogram = {51: 6000, 27: 6000, 26: 6000, 23: 12_000}
-    assert sum(plan_packing(histogram, 100).values()) <= 11_000
+    lengths = np.random.default_rng(5).normal(43, 7, 30_000).astype(int)
+    assert sum(plan_packing(Counter(lengths.tolist()), 128).values()) < 1.01 * lengths.sum() / 128
     assert plan_packing({40: 1000, 35: 1000, 25: 1000}, 100) == {(40, 35, 25): 1000}
 
 
@@ -122,6 +122,13 @@ def test_sequences_hold_every_token_and_only_long_documents_are_cut(spark, many_
     assert max(filled) <= 16 and len(filled) <= 1.03 * sum(filled) / 16
 
 
+def test_the_packing_does_not_depend_on_the_partitioning(spark, settings):
+    pieces = spark.range(500).selectExpr("id AS doc_id", "0 AS piece", "1 + id * id % 9 AS length")
+    first = rows_of(packing.pack_pieces(pieces, 16))
+    settings({"spark.sql.shuffle.partitions": "7"})
+    assert rows_of(packing.pack_pieces(pieces.repartition(5), 16)) == first
+
+
 def test_long_sequences_are_planned_in_units(spark):
     lengths = [3001, 3000, 1, *random.Random(14).choices(range(1, 3001), k=300)]
     rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
