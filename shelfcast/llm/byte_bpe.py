@@ -25,10 +25,11 @@ _WIDE_SPACE_ENDINGS = [
 
 
 def tokenize(docs: DataFrame, vocabulary: Path | str, end_id: int | None = None) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text``, without special tokens, and then ``end_id``.
+    """Add the ``token_ids`` of each whole ``text``, followed by nothing but ``end_id``.
 
-    ``vocabulary`` is a tokenizer's JSON file. It is read where the job is submitted. A null text is
-    empty. Each row is encoded by itself. Other columns are kept, but for one named ``token_ids``.
+    ``vocabulary`` is a tokenizer's JSON file. It is read where the job is submitted. As in the
+    library, a text that spells out a special token gets its id. A null text is empty. Each row is
+    encoded by itself. Other columns are kept, but for one named ``token_ids``.
     """
     definition = Path(vocabulary).read_text("utf-8")
     _encoder(definition)

@@ -121,8 +121,9 @@ def _discards(log: DataFrame) -> DataFrame:
     earlier_parts = (
         Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     )
-    last = log.groupBy("conv_id", "part").agg(F.max(F.max(rewrite)).over(earlier_parts).alias("seq"))
-    return last.where(F.col("seq").isNotNull()).withColumn("kind", F.lit(_DISCARD))
+    last_rewrite = F.max(F.max(rewrite)).over(earlier_parts)
+    parts = log.groupBy("conv_id", "part").agg(last_rewrite.alias("seq"))
+    return parts.where(F.col("seq").isNotNull()).withColumn("kind", F.lit(_DISCARD))
 
 
 def _format_parts(events: Iterator[tuple]) -> Iterator[tuple]:

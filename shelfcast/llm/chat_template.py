@@ -34,8 +34,7 @@ def render(turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]
     """The text of ``(role, text)`` turns, and the spans of code points that the assistant wrote."""
     parts, spans, position = [], [], 0
     for role, text in turns:
-        before_role, before_text, after_text = _OTHER_MARKS
-        opening, closing = _MARKS.get(role) or (before_role + escape(role) + before_text, after_text)
+        opening, closing = _marks(role)
         body = escape(text)
         start = position + len(opening)
         if role == ASSISTANT:
@@ -62,3 +61,8 @@ def read(formatted: str) -> list[tuple[str, str]]:
         else:
             break
     raise ValueError(f"the text does not follow the template after {len(turns)} turns")
+
+
+def _marks(role: str) -> tuple[str, str]:
+    before_role, before_text, after_text = _OTHER_MARKS
+    return _MARKS.get(role) or (before_role + escape(role) + before_text, after_text)

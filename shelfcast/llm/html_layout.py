@@ -183,7 +183,8 @@ def _lines(element: Element, context: _Context) -> list[str]:
 def _styled(element: Element, context: _Context) -> tuple[str, _Context]:
     """Whether the element is ``block``, ``inline`` or ``none``, and what its children inherit."""
     tag, attributes = element.tag, element.attributes
-    if tag in _NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
+    is_closed_dialog = tag == "dialog" and "open" not in attributes
+    if tag in _NEVER_SHOWN or "hidden" in attributes or is_closed_dialog:
         return "none", context
     display = "block" if tag in _ON_OWN_LINES else "inline"
     if tag in _PREFORMATTED:

@@ -129,7 +129,7 @@ class ShingleSets:
         self._min_percent = settings.min_percent
 
     def similar(self, one: int, other: int) -> bool:
-        """Whether two texts reach the threshold. Repeating ``one`` from call to call is cheapest."""
+        """Whether two texts reach the threshold. Calls with the same ``one`` are cheapest."""
         if one != self._marked_set:
             self._marked[self._sets[self._marked_set]] = False
             self._marked[self._sets[one]] = True

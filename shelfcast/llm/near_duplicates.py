@@ -49,7 +49,7 @@ def near_duplicate_classes(
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
     words than a shingle is a single shingle. A text that is null or has no word is a class of its
-    own. A pair exactly at the threshold is linked. ``block_bytes`` only steers the division of work.
+    own. A pair exactly at the threshold is linked. ``block_bytes`` only divides the work.
 
     A row with a null ``doc_id`` is linked with nothing, has no class and is kept. Rows that repeat
     an id are each returned, and may join the classes of their texts. Other columns are ignored, and
@@ -162,7 +162,8 @@ class _Linker:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         tile = ["one_block", "other_block"]
-        needed = tiles.select(*tile, "side", "component", "centrality", "bands", "signature", "text")
+        document = ["side", "component", "centrality", "bands", "signature", "text"]
+        needed = tiles.select(*tile, *document)
         link = partial(_link_tile, self._settings)
         return needed.groupBy(*tile).applyInArrow(lambda rows: link(rows), "one long, other long")
 

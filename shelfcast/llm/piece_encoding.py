@@ -49,8 +49,8 @@ def decode_pieces(encoded: DataFrame, model_file: Path | str) -> DataFrame:
     """Add the ``decoded`` text of each row's ``token_ids``.
 
     Null ids give an empty text. Control ids give nothing, and each byte piece that is no part of a
-    character gives U+FFFD. An id outside the vocabulary is an error. Other columns are kept, but for
-    one named ``decoded``.
+    character gives U+FFFD. An id outside the vocabulary is an error. Other columns are kept, but
+    for one named ``decoded``.
     """
     decode = value_function(
         encoded.sparkSession, PieceDecoder(_model(Path(model_file).read_bytes())).decode, "string"

@@ -3,8 +3,8 @@
 Two tokens are *compatible* if merging their joined characters gives those same two tokens. A
 sequence is the encoding of its text exactly if all its neighbours are compatible (Berglund and van
 der Merwe, "Formalizing BPE Tokenization", 2023). So, of the pieces that end a prefix, just one is
-compatible with the last token of the shorter prefix before it. An Aho-Corasick automaton lists those
-pieces, one pass fills the table in linear time, and the ids are read from it backwards.
+compatible with the last token of the shorter prefix before it. An Aho-Corasick automaton lists
+those pieces, one pass fills the table in linear time, and the ids are read from it backwards.
 """
 
 import math

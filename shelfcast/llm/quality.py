@@ -59,7 +59,7 @@ class RiskControl:
 def quality_verdicts(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``stratum``, its counts, the ``failed_rules`` and whether it is ``kept``.
+    """Per row: ``doc_id``, ``stratum``, its counts, its ``failed_rules`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for clean and 0 for bad. Null labels, labels that
     contradict each other and labels of unknown or null ids are ignored. A null stratum is one of

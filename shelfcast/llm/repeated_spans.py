@@ -21,7 +21,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.common.storage import Scratch
@@ -176,7 +176,8 @@ def _in_blocks(segments: DataFrame, window: int, block: int) -> DataFrame:
 def _distinct(segments: DataFrame) -> DataFrame:
     """Count identical segments. Where they lie is only meaningful, and needed, for a single one."""
     place = [F.min(name).alias(name) for name in (*_OWNER, "start")]
-    return segments.groupBy("bucket", "bytes", "anchor").agg(F.sum("copies").alias("copies"), *place)
+    copies = F.sum("copies").alias("copies")
+    return segments.groupBy("bucket", "bytes", "anchor").agg(copies, *place)
 
 
 def _runs(window: int, doc: int, variant: int, text: bytes) -> Iterator[tuple]:

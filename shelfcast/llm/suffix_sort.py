@@ -59,7 +59,9 @@ def anchored_runs(text: bytes, first: int, end: int, window: int) -> Iterator[Ru
         yield Runs(bounds[:-1], bounds[1:], anchors + start, hashes[anchors].view(np.int64))
 
 
-def tied_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def tied_suffixes(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """Those suffixes that equal another of their group through ``depth`` bytes, in sorted order.
 
     This is a most-significant-digit radix sort with digits of eight bytes. A pass orders each group

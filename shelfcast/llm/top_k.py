@@ -52,7 +52,7 @@ def exact_top_k(
     takes a rank each time. Other columns are ignored, and an empty table gives no rows. Vectors so
     long that a score could pass 2**60 are an error.
 
-    ``block_rows`` bounds a task's memory and ``bin_bits`` sets the passes. Neither changes a result.
+    ``block_rows`` only bounds a task's memory, and ``bin_bits`` only sets the number of passes.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

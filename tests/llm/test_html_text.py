@@ -14,13 +14,14 @@ from tests.support import rows_of, table
 PAGES = {
     "white space": (" a \r\n <b> b</b>c<i> </i> d&nbsp; e ", "a bc d\xa0 e"),
     "entities": ("&lt;p&gt; &amp &#x41;&#000000000066; 1 < 2", "<p> & AB 1 < 2"),
-    "blocks": ("<h1>a</h1><div><p>b</p></div><div>c</div><div>d<br>e<br></div>f", "a\n\nb\n\nc\nd\ne\nf"),
+    "blocks": ("<h1>a</h1><div><p>b</p></div><div>c</div>d", "a\n\nb\n\nc\nd"),
+    "line breaks": ("<div>a<br>b<br></div><div>c<br><br>d</div>", "a\nb\nc\n\nd"),
     "implied paragraphs": ("<p><b>a<br><p>b<div>c</div>d</p>e", "a\n\nb\n\nc\nd\n\ne"),
     "misnested": ("<b hidden><p>a</b></p>b</span></div>c", "bc"),
     "scripts": ('<script>a="</p><!--"</script><style>p{}</style>b<!-- <p>c -->d<?e?>', "bd"),
     "hidden": ("<p hidden>a<p>b<i style='x:y; DISPLAY: none'>c</i><template><p>d</template>", "b"),
     "visibility": ("<p style=visibility:hidden>a<i style=visibility:visible>b</i>c", "b"),
-    "closed": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d", "a\nc"),
+    "closed": ("<details><summary>a</summary>b</details><details open>c<dialog>d", "a\nc"),
     "display": ("<i style=display:block>a</i>b<div style=display:inline-block>c</div>", "a\nbc"),
     "attributes": ("<a title='a > hidden' href=\"x\">b</a><svg><title/><path/></svg>c", "bc"),
     "preformatted": ("a<pre>\n b\n\n  <b>c</b></pre>", "a\n\n b\n\n  c"),
@@ -39,12 +40,12 @@ PAGES = {
         "a  wide cell  z\n   b  c       y",
     ),
     "wide characters": ("<table><tr><td>日本<td>a<tr><td>e\u0301<td>b", "日本  a\ne\u0301     b"),
-    "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e", "a  b   c  e\n   dd"),
+    "nested": ("<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e", "a  b   c  e\n   dd"),
     "stray in a table": ("<table>a<tr><b>b</b><td>c</table><td>d", "ab\n\nc\n\nd"),
     "cut off": ("a<p>b<a href='", "a\n\nb"),
 }
 TAGS = "p div b li ul ol table tr td caption tbody pre h1 dd a select option button svg br".split()
-SOUP = strategies.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [""] * 9)
+SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [""] * 9
 
 
 @pytest.mark.parametrize(("markup", "text"), PAGES.values(), ids=PAGES)
@@ -53,7 +54,7 @@ def test_layout(markup, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(strategies.lists(SOUP, max_size=60), strategies.sampled_from([1, 1, 40]))
+@given(strategies.lists(strategies.sampled_from(SOUP)), strategies.sampled_from([1, 1, 40]))
 def test_tag_soup_loses_and_doubles_no_word(pieces, repeats):
     markup = "".join(piece or f" w{number}w " for number, piece in enumerate(pieces * repeats))
     shown, written = (sorted(re.findall(r"w\d+w", text)) for text in (page_text(markup)[1], markup))
@@ -61,7 +62,8 @@ def test_tag_soup_loses_and_doubles_no_word(pieces, repeats):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>x", "<ul><li>x", "<table><td colspan=999999999>x", "x<a b='", "x&#" + "9" * 5000]
+    "piece",
+    ["<div>x", "<ul><li>x", "<table><td colspan=999999999>x", "x<a b='", "x&#" + "9" * 5000],
 )
 def test_hostile_pages_are_rendered(piece):
     assert "x" in page_text(piece * 2000)[1]

@@ -57,7 +57,8 @@ def test_pages_come_back_whole_and_copies_revisit_the_last(collection):
 
 def test_a_selected_revisit_gets_the_payload_of_its_unselected_response(collection):
     selected = collection.index().where("page_id = 1")
-    assert rows_of(collection.read_records(selected), "record_type", "payload") == [("revisit", b"")]
+    stored = collection.read_records(selected)
+    assert rows_of(stored, "record_type", "payload") == [("revisit", b"")]
     assert rows_of(collection.read_pages(selected), "payload") == [(PAGES[1][2].encode(),)]
 
 
@@ -82,7 +83,8 @@ def test_a_collection_is_never_overwritten(spark, collection):
 
 def test_small_payloads_are_not_revisited_and_only_selected_bytes_matter(spark, tmp_path):
     stored = WarcCollection(spark, str(tmp_path))
-    stored.write(table(spark, PAGE, [(1, "a", "x"), (2, "b", "x")]).coalesce(1), min_revisit_bytes=2)
+    pages = table(spark, PAGE, [(1, "a", "x"), (2, "b", "x")])
+    stored.write(pages.coalesce(1), min_revisit_bytes=2)
     (archive,) = (tmp_path / "archives").iterdir()
     # The damage, and the leftover of a lost task, are made up for the test.
     archive.write_bytes(archive.read_bytes()[:-9])
