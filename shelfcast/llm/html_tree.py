@@ -28,7 +28,7 @@ _VOID = tags("area base br col embed frame hr img input link meta param source t
 _RAW_TEXT = tags("iframe noembed noframes noscript script style xmp")
 _TEXT_WITH_ENTITIES = tags("textarea title")
 _FOREIGN = tags("math svg")
-_ROOTS = tags("body head html")
+_ROOTS = tags("body html")
 _TABLE_FRAME = ROW_GROUPS | tags("table tr")
 _TABLE_PARTS = ROW_GROUPS | CELLS | tags("caption col colgroup tr")
 _TABLE_SCOPE = tags("table template")
@@ -48,6 +48,10 @@ _IMPLIED_ENDS = {
     "rt": (tags("rp rt"), _SPECIAL),
     "table": (tags("table"), _SCOPE),
 }
+# What must be open, inside its table, around a row or cell: the tag to supply, and those that do.
+_IMPLIED_STARTS = {"tr": [("tbody", ROW_GROUPS)]} | dict.fromkeys(
+    CELLS, [("tbody", ROW_GROUPS), ("tr", tags("tr"))]
+)
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*(?:"[^"]*"|'[^']*')? )*) (?:>|\Z)
@@ -68,6 +72,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    ancestors: int = 0
 
     def elements(self, kinds: Collection[str]) -> Iterator["Element"]:
         """The children of these kinds."""
@@ -117,6 +122,9 @@ class _Builder:
             self._attach(text)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
+        # All that belongs in a head is invisible anywhere, and anything else would end it.
+        if tag == "head":
+            return
         if tag in _ROOTS:
             self.root.attributes = attributes | self.root.attributes
             return
@@ -129,8 +137,9 @@ class _Builder:
             self._close(("p",), _SCOPE)
             if tag in HEADINGS and self._open[-1].tag in HEADINGS:
                 self._open.pop()
-        del self._open[MAX_DEPTH:]
-        element = Element(tag, attributes)
+        while self._open[-1].ancestors >= MAX_DEPTH:
+            self._open.pop()
+        element = Element(tag, attributes, ancestors=self._open[-1].ancestors + 1)
         self._attach(element)
         if tag not in _VOID:
             self._open.append(element)
@@ -180,15 +189,16 @@ class _Builder:
         depth = self._depth_of(("table",), _TABLE_SCOPE)
         if not depth or element.tag in ("col", "colgroup"):
             return
-        ancestors = [("tbody", ROW_GROUPS), ("tr", ("tr",))]
-        for implied, kinds in ancestors[: 2 if element.tag in CELLS else int(element.tag == "tr")]:
+        for implied, kinds in _IMPLIED_STARTS.get(element.tag, ()):
             depth += 1
             if depth == len(self._open) or self._open[depth].tag not in kinds:
                 self._open_at(depth, Element(implied))
         self._open_at(depth + 1, element)
 
     def _open_at(self, depth: int, element: Element) -> None:
-        self._open[depth - 1].children.append(element)
+        parent = self._open[depth - 1]
+        parent.children.append(element)
+        element.ancestors = parent.ancestors + 1
         self._open[depth:] = [element]
 
 

@@ -20,6 +20,7 @@ PAGES = {
     "misnested": ("<b hidden><p>a</b></p>b</span></div>c", "bc"),
     "scripts": ('<script>a="</p><!--"</script><style>p{}</style>b<!-- <p>c -->d<?e?>', "bd"),
     "hidden": ("<p hidden>a<p>b<i style='x:y; DISPLAY: none'>c</i><template><p>d</template>", "b"),
+    "head": ("<html><head hidden><meta charset=utf-8><title>a</title>b<body>c", "bc"),
     "visibility": ("<p style=visibility:hidden>a<i style=visibility:visible>b</i>c", "b"),
     "closed": ("<details><summary>a</summary>b</details><details open>c<dialog>d", "a\nc"),
     "display": ("<i style=display:block>a</i>b<div style=display:inline-block>c</div>", "a\nbc"),
@@ -44,6 +45,14 @@ PAGES = {
     "stray in a table": ("<table>a<tr><b>b</b><td>c</table><td>d", "ab\n\nc\n\nd"),
     "cut off": ("a<p>b<a href='", "a\n\nb"),
 }
+HOSTILE = {
+    "deep blocks": "<div>x",
+    "deep lists": "<ul><li>x",
+    "deep tables": "<table><td colspan=999999999>x",
+    "deep misnesting": f"{'<b>' * 20}<div>{'</b>' * 20}x",
+    "open quotes": "x<a b='",
+    "long numbers": "x&#" + "9" * 5000,
+}
 TAGS = "p div b li ul ol table tr td caption tbody pre h1 dd a select option button svg br".split()
 SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + [""] * 9
 
@@ -61,10 +70,7 @@ def test_tag_soup_loses_and_doubles_no_word(pieces, repeats):
     assert shown == written
 
 
-@pytest.mark.parametrize(
-    "piece",
-    ["<div>x", "<ul><li>x", "<table><td colspan=999999999>x", "x<a b='", "x&#" + "9" * 5000],
-)
+@pytest.mark.parametrize("piece", HOSTILE.values(), ids=HOSTILE)
 def test_hostile_pages_are_rendered(piece):
     assert "x" in page_text(piece * 2000)[1]
 
