@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfcast.llm.columns import text_or_empty
-from shelfcast.llm.token_ids import ID_BYTES, ID_TYPE, encode_by_word
+from shelfcast.llm.token_ids import ID_BYTES, ID_TYPE, WordwiseEncoder
 from shelfcast.llm.workers import array_function, cut_bytes, flat_bytes, values
 
 _WORDS_PER_SEQUENCE = 200
-_WORDS_PER_CALL = 20_000
+_WORDS_PER_CALL = 5_000
 # The last two UTF-8 bytes of each white-space character beyond ASCII. The last one is U+3000.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(character.encode()[-2:], "big")
@@ -34,15 +34,13 @@ def tokenize(docs: DataFrame, vocabulary: Path | str, end_id: int | None = None)
     definition = Path(vocabulary).read_text("utf-8")
     _encoder(definition)
     encode = array_function(
-        docs.sparkSession,
-        lambda texts: encode_by_word(texts, _word_starts, _encoder(definition).encode_words),
-        "binary",
+        docs.sparkSession, lambda texts: _encoder(definition).encode(texts), "binary"
     )
     ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
     return docs.withColumn("token_ids", F.concat(encode(text_or_empty("text")), F.lit(ending)))
 
 
-class _WordEncoder:
+class _Library:
     """Encodes many words in few calls. Each token's length in bytes says where a word ends."""
 
     def __init__(self, definition: str) -> None:
@@ -82,8 +80,9 @@ class _WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _WordEncoder:
-    return _WordEncoder(definition)
+def _encoder(definition: str) -> WordwiseEncoder:
+    """One per worker process, so that it remembers words from task to task."""
+    return WordwiseEncoder(_word_starts, _Library(definition).encode_words)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

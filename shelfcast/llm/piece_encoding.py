@@ -9,40 +9,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import text_or_empty
+from shelfcast.llm.columns import text_or_empty, with_fields
 from shelfcast.llm.piece_model import SPACE_MARK, PieceModel
 from shelfcast.llm.prefix_table import PrefixTableEncoder
-from shelfcast.llm.token_ids import ID_TYPE, encode_by_word
-from shelfcast.llm.workers import array_function, value_function, values
+from shelfcast.llm.token_ids import ID_TYPE, WordwiseEncoder
+from shelfcast.llm.workers import array_function, values
 
-_WORDS_AT_ONCE = 50_000
+_WORDS_AT_ONCE = 20_000
 _UNDECODABLE_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model_file: Path | str, begin_and_end: bool = True) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: Path | str, begin_and_end: bool = True, and_decode: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, by default between the begin and end ids.
 
-    The model is read where the job is submitted; see `PieceModel.parse` for the kind it must be.
+    With ``and_decode``, the same pass adds what `decode_pieces` makes of the ids. The model is read
+    where the job is submitted; see `PieceModel.parse` for the kind that it must be.
+
     A null text is empty, and has no pieces. Each row is encoded by itself in time linear in its
     length, so nothing is shuffled, repeated rows stay and no rows give no rows. Other columns are
-    kept, but for one named ``token_ids``.
+    kept, unless they have the name of a result.
     """
-    content = Path(model_file).read_bytes()
-    model = _model(content)
-    text = F.replace(text_or_empty("text"), F.lit(SPACE_MARK), F.lit(" "))
-    if model.adds_space:
-        text = F.when(F.col("text") != "", F.concat(F.lit(" "), text)).otherwise("")
+    content = _checked_model(model_file)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_by_word(texts, _word_starts, lambda words: _encode_words(content, words))
+        fields = {"token_ids": _codec(content).encode(texts, begin_and_end)}
+        if and_decode:
+            fields["decoded"] = _codec(content).decode(fields["token_ids"])
+        return pa.record_batch(fields).to_struct_array()
 
-    ids = array_function(docs.sparkSession, encode, "binary")(text)
-    if begin_and_end:
-        begin, end = (np.array(one, ID_TYPE).tobytes() for one in (model.begin_id, model.end_id))
-        ids = F.concat(F.lit(begin), ids, F.lit(end))
-    return docs.withColumn("token_ids", ids)
+    result_type = f"struct<token_ids: binary{', decoded: string' if and_decode else ''}>"
+    function = array_function(docs.sparkSession, encode, result_type)
+    return with_fields(docs, function(text_or_empty("text")))
 
 
 def decode_pieces(encoded: DataFrame, model_file: Path | str) -> DataFrame:
@@ -52,12 +52,42 @@ def decode_pieces(encoded: DataFrame, model_file: Path | str) -> DataFrame:
     character gives U+FFFD. An id outside the vocabulary is an error. Other columns are kept, but
     for one named ``decoded``.
     """
-    decode = value_function(
-        encoded.sparkSession, PieceDecoder(_model(Path(model_file).read_bytes())).decode, "string"
-    )
+    content = _checked_model(model_file)
+    decode = array_function(encoded.sparkSession, lambda ids: _codec(content).decode(ids), "string")
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+class PieceCodec:
+    """Both directions for one model, on Arrow arrays."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._model = model
+        self._table = PrefixTableEncoder(model)
+        self._encoder = WordwiseEncoder(_word_starts, self._encode_words)
+        self._decoder = PieceDecoder(model)
+
+    def encode(self, texts: pa.Array, begin_and_end: bool) -> pa.Array:
+        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+        if self._model.adds_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+        ids = self._encoder.encode(texts)
+        if not begin_and_end:
+            return ids
+        begin, end = np.array([self._model.begin_id, self._model.end_id], ID_TYPE)
+        return pc.binary_join_element_wise(begin.tobytes(), ids, end.tobytes(), b"")
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._decoder.decode, values(ids))), pa.string())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        order = pc.sort_indices(words).to_numpy()
+        parts = [pa.array([], pa.binary())]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = values(words.take(order[start : start + _WORDS_AT_ONCE]))
+            parts.append(pa.array(list(self._table.encode(some)), pa.binary()))
+        return pa.concat_arrays(parts).take(np.argsort(order))
+
+
 class PieceDecoder:
     """Joins the bytes that ids stand for, and takes back the space that encoding put in front."""
 
@@ -88,24 +118,16 @@ def _characters(data: bytes) -> str:
         return _UNDECODABLE_BYTE.sub("\N{REPLACEMENT CHARACTER}", marked)
 
 
-@lru_cache(maxsize=1)
-def _model(content: bytes) -> PieceModel:
-    return PieceModel.parse(content)
+def _checked_model(model_file: Path | str) -> bytes:
+    content = Path(model_file).read_bytes()
+    _codec(content)
+    return content
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes) -> PrefixTableEncoder:
+def _codec(content: bytes) -> PieceCodec:
     """One per worker process, so that its automaton keeps growing from task to task."""
-    return PrefixTableEncoder(_model(content))
-
-
-def _encode_words(content: bytes, words: pa.Array) -> pa.Array:
-    order = pc.sort_indices(words).cast(pa.int64())
-    parts = [pa.array([], pa.binary())]
-    for start in range(0, len(words), _WORDS_AT_ONCE):
-        some = values(words.take(order.slice(start, _WORDS_AT_ONCE)))
-        parts.append(pa.array(list(_encoder(content).encode(some)), pa.binary()))
-    return pa.concat_arrays(parts).take(np.argsort(order.to_numpy()))
+    return PieceCodec(PieceModel.parse(content))
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

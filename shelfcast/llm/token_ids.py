@@ -10,16 +10,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.llm.workers import cut_bytes, flat_bytes, in_slices
+from shelfcast.llm.workers import cut_bytes, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# More text at once repeats more of its words, and takes about ten times its size in memory.
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_REMEMBERED_BYTES = 24 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -31,25 +31,43 @@ def token_count(token_ids: Column | str) -> Column:
     return (F.length(token_ids) / ID_BYTES).cast("long")
 
 
-def encode_by_word(
-    texts: pa.Array,
-    word_starts: Callable[[np.ndarray], np.ndarray],
-    encode_words: Callable[[pa.Array], pa.Array],
-) -> pa.Array:
-    """The ids of each text.
+class WordwiseEncoder:
+    """Encodes texts through their distinct words, and remembers the first words that it meets.
 
-    ``word_starts`` marks, among UTF-8 bytes, those before which the tokenizer always ends a token
-    and forgets what came earlier. ``encode_words`` gives the ids of each of some distinct words.
+    Those include nearly all frequent ones. ``word_starts`` marks, among UTF-8 bytes, those before
+    which the tokenizer always ends a token and forgets what came earlier. ``encode_words`` gives
+    the ids of each of some distinct words.
     """
 
-    def encode(some: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(some)
-        is_bound = np.append(word_starts(data), True)
+    def __init__(
+        self,
+        word_starts: Callable[[np.ndarray], np.ndarray],
+        encode_words: Callable[[pa.Array], pa.Array],
+        remembered_bytes: int = _REMEMBERED_BYTES,
+    ) -> None:
+        self._word_starts, self._encode_words = word_starts, encode_words
+        self._remembered_bytes = remembered_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+        data, offsets = flat_bytes(texts)
+        is_bound = np.append(self._word_starts(data), True)
         is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound).astype(np.int32)
+        bounds = np.flatnonzero(is_bound)
         words = cut_bytes(data, bounds).dictionary_encode()
-        encoded = encode_words(words.dictionary.cast(pa.string())).take(words.indices)
-        ids, word_offsets = flat_bytes(encoded)
-        return cut_bytes(ids, word_offsets[np.searchsorted(bounds, offsets.astype(np.int32))])
+        ids, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return cut_bytes(ids, word_offsets[np.searchsorted(bounds, offsets)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        # The search builds a hash table of its second argument, so that is the smaller one.
+        found_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
 
-    return in_slices(encode, texts, _TEXT_BYTES_AT_ONCE)
+        ids = pa.concat_arrays([self._ids, self._encode_words(new.cast(pa.string()))])
+        if self._words.nbytes + new.nbytes + ids.nbytes <= self._remembered_bytes:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)

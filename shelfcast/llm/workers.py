@@ -23,6 +23,7 @@ from shelfcast.common.storage import Folder, scratch_folder
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_PER_BATCH = 1024
+_BYTES_PER_SLICE = 4 << 20
 _has_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -66,12 +67,20 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 def array_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
-    """A column function that turns whole Arrow arrays into one of the same length.
+    """A column function that turns Arrow arrays into one of the same length.
 
-    It is declared nondeterministic only so that the optimizer never runs it twice for one row.
+    Its first argument is text or binary, of which the function gets a few megabytes at a time. It
+    is declared nondeterministic only so that the optimizer never runs it twice for one row.
     """
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for some in slices_by_size(arrays[0], _BYTES_PER_SLICE):
+                yield function(*[array[some] for array in arrays])
+
     ship_package(spark)
-    return F.arrow_udf(lambda *arrays: function(*arrays), result_type).asNondeterministic()
+    return F.arrow_udf(run, result_type).asNondeterministic()
 
 
 def value_function(
@@ -107,11 +116,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array], array: pa.Array, size: int) -> pa.Array:
-    """The function's results on the array, taken in whole values of about ``size`` bytes."""
+def slices_by_size(array: pa.Array, size: int) -> list[slice]:
+    """Divide strings or binaries into runs of whole values with about ``size`` bytes."""
     _, offsets = flat_bytes(array)
     bounds = [0, *np.flatnonzero(np.diff(offsets[:-1] // size)) + 1, len(array)]
-    return pa.concat_arrays([function(array[a:b]) for a, b in itertools.pairwise(bounds)])
+    return list(itertools.starmap(slice, itertools.pairwise(bounds)))
 
 
 def whole_groups(batches: Batches, key: str, rows: int) -> Batches:

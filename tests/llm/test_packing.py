@@ -16,8 +16,8 @@ from shelfcast.llm import packing, queries
 from shelfcast.llm.byte_bpe import tokenize
 from shelfcast.llm.least_squares import non_negative_fit
 from shelfcast.llm.packing_plan import exact_patterns, plan_packing
-from shelfcast.llm.token_ids import tokenizer_file
-from shelfcast.llm.workers import in_slices
+from shelfcast.llm.token_ids import WordwiseEncoder, tokenizer_file
+from shelfcast.llm.workers import slices_by_size
 from tests.llm.corpus import documents, prose, unpacked, with_clashes
 from tests.support import rows_of, table
 
@@ -92,7 +92,19 @@ def test_odd_texts_get_the_ids_of_the_library(spark, vocabulary, ids_of):
 
 def test_slices_cover_an_array_once():
     texts = pa.array(["", "abc", "d" * 20, "", "ef", "g"])[1:]
-    assert in_slices(lambda some: some, texts, 4) == texts
+    assert slices_by_size(texts, 4) == [slice(0, 2), slice(2, 4), slice(4, 5)]
+
+
+@pytest.mark.parametrize(("memory", "encoded"), [(0, "abbcca"), (20, "abcc"), (99, "abc")])
+def test_remembered_words_are_not_encoded_again(memory, encoded):
+    def encode_words(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word.upper().encode() for word in words.to_pylist()], pa.binary())
+
+    asked, encoder = [], WordwiseEncoder(lambda data: data > 0, encode_words, memory)
+    for text in ("aba", "bc", "", "ca"):
+        assert encoder.encode(pa.array([text, ""])).to_pylist() == [text.upper().encode(), b""]
+    assert "".join(asked) == encoded
 
 
 def test_a_tokenizer_that_rewrites_text_is_refused(spark):
