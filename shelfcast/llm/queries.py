@@ -144,9 +144,8 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to, as digests."""
-    model = tokenizer_file(PIECE_MODEL_FILE)
-    encoded = piece_encoding.encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return piece_encoding.decode_pieces(encoded, model).select(
+    docs, model = read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL_FILE)
+    return piece_encoding.encode_pieces(docs, model, and_decode=True).select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
