@@ -28,10 +28,9 @@ from shelfcast.llm.workers import map_partition
 MESSAGE, EDIT, REGENERATE, DELTA = KINDS = ("message", "edit", "regenerate", "delta")
 TURNS_PER_PART = 64
 
-_DISCARD = "discard"
 _LAST_TURN = 2**63 - 1
 _PART = (
-    "conv_id long, part long, n_turns long, formatted string, "
+    "conv_id long, part long, is_whole boolean, n_turns long, formatted string, "
     "loss_spans array<struct<start: long, end: long>>"
 )
 _DIGESTS = (
@@ -43,19 +42,17 @@ _DIGESTS = (
 def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Per ``conv_id`` and ``part``: ``n_turns``, the ``formatted`` text and its ``loss_spans``.
 
-    A conversation's text is that of its parts, in order; most have just one. The spans are the code
-    points of the part's text that hold what the assistant said, without the marks around it.
+    A conversation's text is that of its parts, in order. Most are never divided, and their one part
+    ``is_whole``. The spans are the code points of the part's text that hold what the assistant
+    said, without the marks around it.
 
     An event that was delivered twice counts once. Events with the same ``seq`` apply by turn, then
     in the order of `KINDS`, then by role and text. A null ``seq`` comes first and a null ``turn``
     last. A null role or text is empty. Null ids form one conversation. Events of a null or unknown
     kind and other columns are ignored. A conversation that is left with no message has no row.
     """
-    if turns_per_part < 1:
-        raise ValueError("a part needs at least one turn")
     log = events.where(F.col("kind").isin(*KINDS)).select(
-        F.col("conv_id").cast("long"),
-        F.call_function("div", _turn(), F.lit(turns_per_part)).alias("part"),
+        _part_key(turns_per_part).alias("key"),
         "seq",
         _turn().alias("turn"),
         "kind",
@@ -64,23 +61,27 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     )
     kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     ordered = (
-        log.unionByName(_discards(log), allowMissingColumns=True)
-        .repartition("conv_id", "part")
+        log.repartition("key")
+        .join(_divided_parts(log), "key", "left")
+        .where("discarded_at IS NULL OR seq >= discarded_at")
         .distinct()
-        .sortWithinPartitions("conv_id", "part", "seq", "turn", kind_order, "role", "text")
+        .sortWithinPartitions("key", "seq", "turn", kind_order, "role", "text")
+        .select("key.*", F.isnull("parts").alias("is_whole"), "turn", "kind", "role", "text")
     )
-    return map_partition(ordered.drop("seq"), _format_parts, _PART)
+    return map_partition(ordered, _format_parts, _PART)
 
 
-def turns_as_events(turns: DataFrame) -> DataFrame:
+def turns_as_events(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """A log with a message for every row of ``conv_id, turn, role, text``, repeated ones too.
 
-    Rows of the same turn are ordered by role and text. Those with a null turn come last.
+    Rows of the same turn are ordered by role and text. Those with a null turn come last. The log is
+    left partitioned in the way that `format_conversations` needs.
     """
-    same_turn = Window.partitionBy("conv_id", "turn").orderBy("role", "text")
+    placed = turns.repartition(_part_key(turns_per_part))
+    same_turn = Window.partitionBy(_part_key(turns_per_part), "turn").orderBy("role", "text")
     seq = F.struct(_turn().alias("turn"), F.row_number().over(same_turn).alias("place"))
     kind = F.lit(MESSAGE).alias("kind")
-    return turns.select("conv_id", seq.alias("seq"), "turn", kind, "role", "text")
+    return placed.select("conv_id", seq.alias("seq"), "turn", kind, "role", "text")
 
 
 def read_back_digests(parts: DataFrame) -> DataFrame:
@@ -88,19 +89,21 @@ def read_back_digests(parts: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn. ``loss_sha256`` and
     ``loss_chars`` cover the unescaped text under the loss spans. A hash must see a conversation in
-    order, so its parts stream through one task, which holds one of them at a time.
+    order, so the parts of a divided one stream through a task, which holds one of them at a time.
     """
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_partition(ordered.select("conv_id", "formatted", "loss_spans"), _digests, _DIGESTS)
+    divided = parts.where(~F.col("is_whole")).repartition("conv_id")
+    whole, gathered = (
+        map_partition(rows.select("conv_id", "formatted", "loss_spans"), _digests, _DIGESTS)
+        for rows in (parts.where("is_whole"), divided.sortWithinPartitions("conv_id", "part"))
+    )
+    return whole.unionByName(gathered)
 
 
 def fold(events: Iterable[tuple[int, str, str, str]]) -> list[tuple[str, str]]:
     """The final ``(role, text)`` messages after these ``(turn, kind, role, text)`` events."""
     turns: dict[int, list[tuple[str, list[str]]]] = {}
     for turn, kind, role, text in events:
-        if kind == _DISCARD:
-            turns = {}
-        elif kind == MESSAGE:
+        if kind == MESSAGE:
             turns.setdefault(turn, []).append((role, [text]))
         elif kind in (EDIT, REGENERATE):
             turns = {number: said for number, said in turns.items() if number <= turn}
@@ -115,21 +118,31 @@ def _turn() -> Column:
     return F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
 
 
-def _discards(log: DataFrame) -> DataFrame:
-    """An event for each part at the time of the last edit or regeneration in any part before it."""
+def _part_key(turns_per_part: int) -> Column:
+    """A struct, so that null ids join each other."""
+    if turns_per_part < 1:
+        raise ValueError("a part needs at least one turn")
+    part = F.call_function("div", _turn(), F.lit(turns_per_part))
+    return F.struct(F.col("conv_id").cast("long").alias("conv_id"), part.alias("part"))
+
+
+def _divided_parts(log: DataFrame) -> DataFrame:
+    """The parts of conversations that have several, with the last rewrite in any before them."""
     rewrite = F.when(F.col("kind").isin(EDIT, REGENERATE), F.col("seq"))
-    earlier_parts = (
-        Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    last_rewrite = F.max(F.max(rewrite)).over(earlier_parts)
-    parts = log.groupBy("conv_id", "part").agg(last_rewrite.alias("seq"))
-    return parts.where(F.col("seq").isNotNull()).withColumn("kind", F.lit(_DISCARD))
+    conversation = Window.partitionBy("key.conv_id")
+    earlier_parts = conversation.orderBy("key.part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = log.groupBy("key").agg(F.max(rewrite).alias("last_rewrite"))
+    return parts.select(
+        "key",
+        F.max("last_rewrite").over(earlier_parts).alias("discarded_at"),
+        F.count("*").over(conversation).alias("parts"),
+    ).where("parts > 1")
 
 
 def _format_parts(events: Iterator[tuple]) -> Iterator[tuple]:
-    for (conv_id, part), group in itertools.groupby(events, itemgetter(0, 1)):
-        if messages := fold(event[2:] for event in group):
-            yield conv_id, part, len(messages), *chat_template.render(messages)
+    for part, group in itertools.groupby(events, itemgetter(0, 1, 2)):
+        if messages := fold(event[3:] for event in group):
+            yield *part, len(messages), *chat_template.render(messages)
 
 
 def _digests(parts: Iterator[tuple]) -> Iterator[tuple]:
