@@ -142,9 +142,11 @@ class _Linker:
         cells = members.groupBy("bucket", F.col("block").alias("other")).agg(
             F.bool_or("outsider").alias("has_outsider")
         )
-        visits = members.join(cells, "bucket").where("outsider OR has_outsider")
+        # Two joins, so that the leading component of a huge bucket is never matched with itself.
+        of_outsiders = members.where("outsider").join(cells, "bucket")
+        of_insiders = members.where("NOT outsider").join(cells.where("has_outsider"), "bucket")
         within_a_block = F.col("block") == F.col("other")
-        visits = visits.select(
+        visits = of_outsiders.union(of_insiders).select(
             "doc_id",
             "component",
             F.least("block", "other").alias("one_block"),
