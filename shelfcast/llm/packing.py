@@ -96,7 +96,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*described, "token_ids")))
     pieces = F.transform("parts", lambda part: part.dropFields("token_ids"))
     ids = F.aggregate("parts.token_ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    gathered = packed.groupBy("sequence_id").agg(in_order.alias("parts"))
+    gathered = packed.repartition("sequence_id").groupBy("sequence_id").agg(in_order.alias("parts"))
     return gathered.select("sequence_id", ids.alias("token_ids"), pieces.alias("pieces"))
 
 

@@ -125,7 +125,8 @@ def _under_lone_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _edges_by_owner(ranges: DataFrame) -> DataFrame:
-    edges = F.concat(F.collect_list("start"), F.collect_list("end"))
+    # Sorted, so that a task that is run again writes the very same rows.
+    edges = F.sort_array(F.concat(F.collect_list("start"), F.collect_list("end")))
     return ranges.repartition(*_OWNER).groupBy(*_OWNER).agg(edges.alias("edges"))
 
 
