@@ -18,6 +18,9 @@ from shelfcast.common.storage import Scratch, materialize
 from shelfcast.llm.columns import boxed, unboxed
 from shelfcast.llm.quality_signals import measure_quality
 
+# The ids of up to this many labels take some tens of megabytes in a broadcast.
+MAX_BROADCAST_LABELS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -78,11 +81,13 @@ def calibrate(
 ) -> DataFrame:
     """The chosen ``cutoff`` per ``stratum`` and ``rule``, with the holdout counts behind it.
 
-    Only labelled documents are measured. A rule has no row where no certified cutoff rejects more
-    bad documents than clean ones. Of equally useful cutoffs the loosest is chosen.
+    A rule has no row where no certified cutoff rejects more bad documents than clean ones. Of
+    equally useful cutoffs the loosest is chosen. No text is shuffled: few labels are broadcast to
+    pick out the documents to measure, and with many, all documents are measured where they lie.
     """
-    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
-    return _certified_cutoffs(_measured(labelled, control), labels, control)
+    if labels.count() <= MAX_BROADCAST_LABELS:
+        docs = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    return _certified_cutoffs(_measured(docs, control), labels, control)
 
 
 def drop_low_quality(
