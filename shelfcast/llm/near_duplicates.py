@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.common.components import connected_components
+from shelfcast.common.ranking import first_per_group
 from shelfcast.common.storage import Scratch
 from shelfcast.llm.columns import boxed, bytes_or_empty, unboxed
 from shelfcast.llm.minhash import MinHash, ShingleSets
@@ -63,13 +64,13 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
     Of rows with the same id and text, one stays.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash())
-    dropped = _classes(docs, settings, BLOCK_BYTES).where(~F.col("kept"))
-    # The window and the join share one shuffle, and each map task sends one row of a key.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("origin"))
-    once = boxed(docs, key=key, origin=F.spark_partition_id()).withColumn("copy", copy)
-    dropped_keys = dropped.select(F.struct(*_TEXT).alias("key"))
-    return unboxed(once.where("copy = 1").join(dropped_keys, "key", "left_anti"))
+    dropped = _classes(docs, settings, BLOCK_BYTES).where(~F.col("kept")).select(*_TEXT)
+    doc_id = F.col("doc_id").cast("long")
+    rows = boxed(docs, doc_id=doc_id, text_hash=_text_hash(), origin=F.spark_partition_id())
+    # Only the first row of a key stays, and for a dropped key that is an empty one without an
+    # origin. So the texts are shuffled once, and each map task sends just one row of a key.
+    first = first_per_group(rows.unionByName(dropped, allowMissingColumns=True), _TEXT, ["origin"])
+    return unboxed(first.where(F.col("origin").isNotNull()))
 
 
 def _text_hash() -> Column:
