@@ -11,9 +11,9 @@ Better", 2022). A row per suffix would be many times the corpus, so the sort is
 3. A bucket that is still crowded is split by further digits, the bytes around the anchor.
 4. Each bucket is radix sorted in a task, on the bytes themselves.
 
-Hashes only decide which suffixes meet, so a collision costs time and never changes the result. What
-is reported back are the *unique* windows: each has a single owner, so a passage that is in a third
-of all documents never has to be traced back to them.
+Hashes of anchors only decide which suffixes meet, so a collision costs time and never changes the
+result. What is reported back are the *unique* windows: each has a single owner, so a passage that
+is in a third of all documents never has to be traced back to them.
 """
 
 from collections.abc import Iterator
@@ -42,9 +42,9 @@ MAX_BUCKET_SEGMENTS = 1024
 _FAN_OUT = 6
 _SEGMENTS_PER_SORT = 1024
 _OWNER = ["doc", "variant"]
-_RUNS = "doc long, variant int, hash array<long>, start array<int>, end array<int>"
-_SEGMENT = "doc long, variant int, start int, anchor int, bytes binary"
-_RANGE = "doc long, variant int, start int, end int"
+_RUNS = "doc long, variant long, hash array<long>, start array<int>, end array<int>"
+_SEGMENT = "doc long, variant long, start int, anchor int, bytes binary"
+_RANGE = "doc long, variant long, start int, end int"
 _CUT = "struct<removed_spans: array<struct<start: long, end: long>>, kept_bytes: binary>"
 
 
@@ -87,8 +87,9 @@ def _with_unique_windows(docs: DataFrame, window: int, limit: int) -> tuple[Data
     """Add a column with the edges of the ranges in which unique windows start, and name it."""
     if not suffix_sort.DIGIT_BYTES <= window <= suffix_sort.MAX_WINDOW_BYTES:
         raise ValueError(f"a window has 8 to {suffix_sort.MAX_WINDOW_BYTES} bytes")
-    # The hash tells apart different texts that came with the same id, or with none.
-    owner = {"doc": F.zeroifnull(F.col("doc_id").cast("long")), "variant": F.hash("text")}
+    # Hashes tell apart different texts that came with the same id (64 bits), or with none (96).
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.hash("text"))
+    owner = {"doc": doc, "variant": F.xxhash64("text")}
     texts = docs.select(
         *[value.alias(name) for name, value in owner.items()], bytes_or_empty("text").alias("bytes")
     )
