@@ -18,7 +18,8 @@ _ON_OWN_LINES = BLOCKS | tags("caption legend optgroup option")
 _PREFORMATTED = tags("listing plaintext pre textarea xmp")
 _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr listing p plaintext pre table xmp")
 _INDENTED = tags("blockquote dd")
-_BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-row")
+_BLOCK_DISPLAYS = tags("block flex flow-root grid list-item table table-cell table-row")
+_KEEPS_LINES = tags("break-spaces pre pre-line pre-wrap")
 _ROW_GROUP_ORDER = {"thead": 0, "tbody": 1, "tfoot": 2}
 
 _INDENT = "  "
@@ -29,7 +30,7 @@ _MAX_ALIGNED_TABLE = 1000
 
 _WHITE_SPACE = " \t\n\f\r"
 _COLLAPSIBLE = re.compile(r"[ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:\A|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
+_DECLARATION = re.compile(r"(?:\A|;)\s*([a-z-]+)\s*:\s*([a-z0-9.-]+)[^;!]*(!\s*important)?")
 _NUMBER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 
 
@@ -59,7 +60,8 @@ class _Context(NamedTuple):
     """What an element inherits."""
 
     visible: bool = True
-    preformatted: bool = False
+    transparent: bool = False
+    white_space: str = "normal"
     numbering: _Numbering | None = None
 
 
@@ -86,12 +88,13 @@ class _Flow:
             self._add(words if is_tidy else _COLLAPSIBLE.sub(" ", words))
             self._space_due = text[-1] in _WHITE_SPACE
 
-    def write_verbatim(self, text: str) -> None:
+    def write_lines(self, text: str, keep_spaces: bool) -> None:
+        write = self._add if keep_spaces else self.write
         for number, line in enumerate(text.split("\n")):
             if number:
                 self.break_line()
             if line:
-                self._add(line)
+                write(line)
 
     def break_line(self) -> None:
         self._emit("".join(self._line))
@@ -164,14 +167,14 @@ def _draw_children(element: Element, flow: _Flow, context: _Context) -> None:
     for place, child in enumerate(children):
         if isinstance(child, Element):
             _draw(child, flow, context)
-        elif not context.visible:
+        elif context.transparent or not context.visible:
             flow.write(" ")
-        elif not context.preformatted:
+        elif context.white_space not in _KEEPS_LINES:
             flow.write(child)
-        elif place == 0 and element.tag in _PREFORMATTED:
-            flow.write_verbatim(child.removeprefix("\n"))
         else:
-            flow.write_verbatim(child)
+            opens_block = place == 0 and element.tag in _PREFORMATTED
+            text = child.removeprefix("\n") if opens_block else child
+            flow.write_lines(text, keep_spaces=context.white_space != "pre-line")
 
 
 def _lines(element: Element, context: _Context) -> list[str]:
@@ -188,22 +191,30 @@ def _styled(element: Element, context: _Context) -> tuple[str, _Context]:
         return "none", context
     display = "block" if tag in _ON_OWN_LINES else "inline"
     if tag in _PREFORMATTED:
-        context = context._replace(preformatted=True)
+        context = context._replace(white_space="pre")
     if "style" not in attributes:
         return display, context
 
-    for name, value in _DECLARATION.findall(attributes["style"].lower()):
+    for name, value in _declared(attributes["style"]).items():
         if name == "display" and value in _BLOCK_DISPLAYS:
             display = "block"
         elif name == "display" and value.startswith(("inline", "none")):
             display = value.split("-")[0]
         elif name == "visibility" and value in ("collapse", "hidden", "visible"):
             context = context._replace(visible=value == "visible")
-        elif name == "white-space":
-            context = context._replace(preformatted=value.startswith(("pre", "break-spaces")))
+        elif name == "opacity" and not value.strip("0."):
+            context = context._replace(transparent=True)
+        elif name == "white-space" and value != "inherit":
+            context = context._replace(white_space=value)
     return display, context
 
 
+def _declared(style: str) -> dict[str, str]:
+    """The value of each property: its last important one, or else its last one."""
+    found = sorted(_DECLARATION.findall(style.lower()), key=lambda parts: bool(parts[2]))
+    return {name: value for name, value, _ in found}
+
+
 def _shown(
     parent: Element, kinds: frozenset[str], inherited: _Context
 ) -> list[tuple[Element, _Context]]:

@@ -24,6 +24,11 @@ PAGES = {
     "visibility": ("<p style=visibility:hidden>a<i style=visibility:visible>b</i>c", "b"),
     "closed": ("<details><summary>a</summary>b</details><details open>c<dialog>d", "a\nc"),
     "display": ("<i style=display:block>a</i>b<div style=display:inline-block>c</div>", "a\nbc"),
+    "important": ("a<p style='display:none ! important;display:block'>b</p>c", "ac"),
+    "last declaration": ("a<i style='display:none;display:inline'>b</i>", "ab"),
+    "transparent": ("a<i style=opacity:0.0>b<u>c</u></i>d <i style=opacity:0.5>e", "a d e"),
+    "styled cells": ("<i style=display:table-cell>a</i><i style=display:table-cell>b", "a\nb"),
+    "kept lines": ("<p style=white-space:pre-line>a   b\n   c\n\nd", "a b\nc\n\nd"),
     "attributes": ("<a title='a > hidden' href=\"x\">b</a><svg><title/><path/></svg>c", "bc"),
     "preformatted": ("a<pre>\n b\n\n  <b>c</b></pre>", "a\n\n b\n\n  c"),
     "lists": (
