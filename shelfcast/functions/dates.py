@@ -15,12 +15,13 @@ _ISO_DATE = r"\A\d\d\d\d-\d\d-\d\d\z"
 
 def file_date(file_name: Column) -> Column:
     """The leftmost ``dd.mm.yyyy`` in the name; null if there is none or it is no real day."""
-    return _real_date(F.regexp_extract(file_name, _DAY_FIRST_DATE, 0), "dd.MM.yyyy")
+    parts = F.split(F.regexp_extract(file_name, _DAY_FIRST_DATE, 0), r"\.")
+    return _real_date(F.array_join(F.reverse(parts), "-"))
 
 
 def iso_date(text: Column) -> Column:
     """The day that the text spells as exactly ``yyyy-mm-dd``, else null."""
-    return _real_date(F.regexp_extract(text, _ISO_DATE, 0), "yyyy-MM-dd")
+    return _real_date(F.regexp_extract(text, _ISO_DATE, 0))
 
 
 def time_of_day(file_name: Column) -> Column:
@@ -47,11 +48,11 @@ def date_literal(day: datetime.date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
-def _real_date(text: Column, layout: str) -> Column:
+def _real_date(text: Column) -> Column:
     # Spark's calendar has a year 0000, which Python and spreadsheets cannot represent.
     without_year_zero = F.replace(text, F.lit("0000"))
     # A failed parse is slow, so the many texts that did not even match are not parsed at all.
-    return F.try_to_date(F.nullif(without_year_zero, F.lit("")), layout)
+    return F.nullif(without_year_zero, F.lit("")).try_cast("date")
 
 
 def _in_any_case(word: str) -> str:

@@ -1,14 +1,15 @@
 """From raw sheet lines to one stock count and one delivery total per SKU and day.
 
 Raw lines are the only place where a SKU can own a large share of the rows: a catch-all code may
-be listed in every sheet. Every step here therefore reduces on the map side before it shuffles.
-Afterwards a SKU has at most one row per day, and per-SKU windows are safe.
+be listed in every sheet. The lines of such a code are therefore reduced on the map side before each
+shuffle. Afterwards a SKU has at most one row per day, and per-SKU windows are safe.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.common.fence import fenced
+from shelfcast.common.layout import Layout
 from shelfcast.common.ranking import first_per_group
 from shelfcast.functions import cells, dates
 
@@ -64,23 +65,55 @@ def main_snapshots(counts: DataFrame) -> DataFrame:
     Evening beats morning, which beats unknown. Among equals the last one loaded wins, so that a
     correction displaces the original, while a mere repeat of the original does not bring it back.
     """
+    return _chosen_lines(counts).select(*SNAPSHOT_COLUMNS)
+
+
+def daily_supplies(supply_lines: DataFrame) -> DataFrame:
+    """Units delivered per SKU and day. Repeated lines add up and returns subtract."""
+    totals = supply_lines.groupBy(*SKU_DAY).agg(F.sum("supply").alias("supply"))
+    return totals.select("date", "sku_id", "supply")
+
+
+def sku_layout(stock_rows: DataFrame, supply_rows: DataFrame) -> Layout:
+    """The layout by SKU for these raw lines and all that is derived from them."""
+    codes = stock_rows.select(_sku().alias("sku_id")).union(supply_rows.select(_sku()))
+    return Layout.of(codes, "sku_id")
+
+
+def snapshots_and_supplies(
+    stock_rows: DataFrame, supply_rows: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The `main_snapshots` and `daily_supplies` of raw lines, both in their `sku_layout`.
+
+    A stock line is shuffled once. Only those of crowded codes are first reduced to one per day.
+    """
+    layout = sku_layout(stock_rows, supply_rows)
+    lines, crowded = _ordinary_and_crowded(stock_rows, layout)
+    if layout.crowded:
+        lines = lines.unionByName(_chosen_lines(first_occurrences(crowded)))
+    snapshots = main_snapshots(first_occurrences(layout.gather(lines)))
+    return snapshots, layout.gather(daily_supplies(kept_supply_lines(supply_rows)))
+
+
+def _ordinary_and_crowded(stock_rows: DataFrame, layout: Layout) -> list[DataFrame]:
+    is_crowded = layout.is_crowded(_sku())
+    return [kept_stock_lines(stock_rows.where(kind)) for kind in (~is_crowded, is_crowded)]
+
+
+def _chosen_lines(counts: DataFrame) -> DataFrame:
     preference = [
         dates.count_priority(F.col("time_of_day")).desc(),
         F.desc("file_name"),
         F.desc("row_idx"),
     ]
-    return first_per_group(counts, SKU_DAY, preference).select(*SNAPSHOT_COLUMNS)
+    return first_per_group(counts, SKU_DAY, preference)
 
 
-def daily_supplies(supply_lines: DataFrame) -> DataFrame:
-    """Units delivered per SKU and day. Repeated lines add up and returns subtract."""
-    totals = supply_lines.groupBy(*SKU_DAY).agg(F.sum("supply").alias("supply"))
-    return totals.select("date", "sku_id", "supply")
+def _sku() -> Column:
+    return cells.stripped(F.col("sku_id"))
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
     """Add the file's date, strip the SKU, and keep the lines that have both."""
-    parsed = rows.withColumns(
-        {"date": dates.file_date(F.col("file_name")), "sku_id": cells.stripped(F.col("sku_id"))}
-    )
+    parsed = rows.withColumns({"date": dates.file_date(F.col("file_name")), "sku_id": _sku()})
     return fenced(parsed, *SKU_DAY).where(F.col("date").isNotNull() & (F.col("sku_id") != ""))

@@ -22,8 +22,13 @@ def sku_timeline_so_far() -> WindowSpec:
 
 def attach_supplies(snapshots: DataFrame, supplies: DataFrame) -> DataFrame:
     """Add the same day's ``supply`` to each count, 0 if none. Other deliveries are left out."""
-    supplied = snapshots.join(supplies, SKU_DAY, "left")
-    return supplied.select(*snapshots.columns, F.zeroifnull("supply").alias("supply"))
+    # A join on SKU and date would shuffle tables that lie by SKU, and the timeline would have to
+    # shuffle them back. The calendar bounds a SKU's map, and a hash join keeps the counts in order.
+    by_date = F.map_from_entries(F.collect_list(F.struct("date", "supply"))).alias("deliveries")
+    per_sku = supplies.where(F.col("date").isNotNull()).groupBy("sku_id").agg(by_date)
+    supplied = snapshots.join(per_sku.hint("shuffle_hash"), "sku_id", "left")
+    supply = F.zeroifnull(F.try_element_at("deliveries", "date"))
+    return supplied.select(*snapshots.columns, supply.alias("supply"))
 
 
 def with_previous_stock(days: DataFrame) -> DataFrame:
@@ -44,9 +49,7 @@ def sales_ledger(snapshots: DataFrame, supplies: DataFrame) -> DataFrame:
 
 def ledger_from_rows(stock_rows: DataFrame, supply_rows: DataFrame) -> DataFrame:
     """The ledger straight from raw sheet lines."""
-    counts = cleaning.first_occurrences(cleaning.kept_stock_lines(stock_rows))
-    supplies = cleaning.daily_supplies(cleaning.kept_supply_lines(supply_rows))
-    return sales_ledger(cleaning.main_snapshots(counts), supplies)
+    return sales_ledger(*cleaning.snapshots_and_supplies(stock_rows, supply_rows))
 
 
 def gap_aware_ledger(snapshots: DataFrame, supplies: DataFrame) -> DataFrame:

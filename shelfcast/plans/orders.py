@@ -31,7 +31,10 @@ def sync_open_orders(ledger: DataFrame, path: str, horizon_days: int = HORIZON_D
     """
     table = open_orders(ledger.sparkSession, path)
     before = table.read()
-    table.sync(sku_order_list(ledger, horizon_days).where(F.col("recommended_order") > 0))
+    with Scratch(ledger.sparkSession) as scratch:
+        # The order list reads the ledger twice, for its calendar and for its rates.
+        ledger = scratch.table(ledger, "ledger")
+        table.sync(sku_order_list(ledger, horizon_days).where(F.col("recommended_order") > 0))
 
     terms = ["sku_id", "decision", F.col("recommended_order").alias("order")]
     return compare_states(before.select(*terms), table.read().select(*terms), ["sku_id"]).select(

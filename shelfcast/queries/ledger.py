@@ -89,7 +89,7 @@ DAILY_SUPPLIES_SQL = f"""
 
 def snapshots_with_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chosen count with the units delivered on its day."""
-    return ledger.attach_supplies(main_snapshots(spark, data_dir), daily_supplies(spark, data_dir))
+    return ledger.attach_supplies(*_snapshots_and_supplies(spark, data_dir))
 
 
 SNAPSHOTS_WITH_SUPPLY_SQL = f"""
@@ -175,3 +175,9 @@ RECORDED_DAILY_SALES_SQL = rf"""
     WHERE year(date) > 0 AND sku_id <> '' AND isfinite(units_sold)
     GROUP BY ALL
 """
+
+
+def _snapshots_and_supplies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return cleaning.snapshots_and_supplies(
+        STOCK_ROWS.read(spark, data_dir), SUPPLY_ROWS.read(spark, data_dir)
+    )

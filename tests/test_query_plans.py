@@ -39,8 +39,8 @@ def executed_plan(result):
 )
 def test_the_ledger_is_built_once_and_never_shuffled_again(spark, data_dir, many_partitions, name):
     plan = executed_plan(QUERIES[name].run(spark, data_dir))
-    # Distinct counts, the choice per day, the delivery totals, and the timeline of each SKU.
-    assert len(re.findall(r"^Exchange hashpartitioning\(sku_id", plan, re.MULTILINE)) == 4
+    # The stock lines by SKU, the delivery totals, and those totals by SKU.
+    assert len(re.findall(r"^Exchange hashpartitioning\(sku_id", plan, re.MULTILINE)) == 3
     assert plan.count("FileScan") == 2
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|arrived_at", plan)
 
