@@ -87,13 +87,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, _scratch_root(spark)).temporary_child(label)
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+) -> DataFrame:
     """Compute the rows once into shared scratch space and read them from there.
 
     This cuts the lineage, and unlike a cache the copy outlives lost executors and lets each
     reader scan only the columns it needs.
     """
-    return overwrite_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    return overwrite_table(rows, path, partition_by, rows_per_file)
 
 
 class Scratch:
@@ -132,7 +135,9 @@ class Scratch:
             folder._files.delete(folder._path, True)
 
 
-def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def overwrite_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+) -> DataFrame:
     """Store the rows as a Parquet table in place of any earlier one, and return it as stored.
 
     With ``partition_by``, only the partitions that the rows fall in are replaced.
@@ -142,6 +147,8 @@ def overwrite_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
         # Each partition gets few files, and one that is too large for a task is still split.
         writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
         writer = writer.option("partitionOverwriteMode", "dynamic")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

@@ -12,6 +12,9 @@ LAG_FEATURES = ("lag_1", "lag_2")
 CALENDAR_FEATURES = (*LAG_FEATURES, "prev_stock", "supply")
 MODEL_INPUT_COLUMNS = [*SKU_DAY, *LAG_FEATURES, "sales"]
 
+# A feature row compresses to a few bytes, and a file of one row group is scored by a single task.
+ROWS_PER_WEEKLY_FILE = 100_000
+
 
 def with_lags(ledger: DataFrame) -> DataFrame:
     """Add the sales of the SKU's two previous rows, however many days lie between."""
@@ -46,7 +49,7 @@ def stored_lagged_ledger(ledger: DataFrame) -> DataFrame:
 def stored_by_week(features: DataFrame) -> DataFrame:
     """The model's inputs with their ``week_start``, stored so that one week can be read alone."""
     weekly = features.select(*MODEL_INPUT_COLUMNS, week_start(F.col("date")).alias("week_start"))
-    return materialize(weekly, "weekly-features", partition_by=["week_start"])
+    return materialize(weekly, "weekly-features", ["week_start"], ROWS_PER_WEEKLY_FILE)
 
 
 def latest_lags(lagged: DataFrame) -> DataFrame:

@@ -195,3 +195,9 @@ def test_constant_sales_take_the_smallest_smoothing_weight(spark):
     short = [("short", 1, "B", 5), ("short", 2, "B", 4)]
     fits = smoothed_demand_fit(ledger_of(spark, counts + short))
     assert rows_of(fits) == [("steady", 7, 0.1, 0, pytest.approx(0.3))]
+
+
+def test_a_large_week_is_stored_in_several_files(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_WEEKLY_FILE", 10)
+    weekly = features.stored_by_week(table(spark, FEATURE_ROW, demand_rows(skus=5, days=7)))
+    assert rows_of(weekly.groupBy(F.input_file_name()).count(), "count") == [(5,), *[(10,)] * 3]
