@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfcast.common import layout
 from shelfcast.forecasting.models import NotEnoughHistory
 from shelfcast.plans import analysis, daily, orders, quality
 from shelfcast.plans.promotion import ModelRegistry, run_promotion_job
@@ -189,3 +190,19 @@ def test_a_model_is_replaced_only_when_it_worsens_and_a_better_one_exists(spark,
     ]
     registry = ModelRegistry(spark, str(tmp_path))
     assert registry.model(3).holdout_mae == registry.last_check.candidate_mae < 45
+
+
+def test_the_daily_job_sorts_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_KEY", 10)
+    counts = [
+        (named("вечер", number), row, sku, "A", str(20 - number - row))
+        for number in range(1, 6)
+        for row, sku in enumerate("000123456789")
+    ]
+    feeds = table(spark, STOCK_ROW, counts), table(spark, SUPPLY_ROW, [])
+    outputs = daily.run_daily_job_on_tables(*feeds, str(tmp_path), settings=SMALL_FOREST).outputs
+    assert outputs[daily.CLEAN_STOCKS].count() == 60
+    for name in (daily.MAIN_SNAPSHOTS, daily.LEDGER):
+        assert outputs[name].count() == 50 and len(outputs[name].inputFiles()) >= 5
+        assert rows_of(outputs[name].where("sku_id = '0'"), "stock") == [*zip(range(13, 18))]
