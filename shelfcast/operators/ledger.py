@@ -58,7 +58,13 @@ def gap_aware_ledger(snapshots: DataFrame, supplies: DataFrame) -> DataFrame:
     ``ledger_sales`` shows what the plain ledger infers, which is too little whenever goods came
     on an uncounted day. Deliveries before the first or after the last count stay unused.
     """
-    days = snapshots.select(*SKU_DAY, "stock").join(supplies, SKU_DAY, "full")
+    # Unlike a full join on SKU and date, this needs no shuffle if both tables lie by SKU.
+    days = (
+        snapshots.select(*SKU_DAY, "stock")
+        .unionByName(supplies, allowMissingColumns=True)
+        .groupBy(*SKU_DAY)
+        .agg(F.max("stock").alias("stock"), F.max("supply").alias("supply"))
+    )
     counted = F.col("stock").isNotNull()
     earlier_counts = F.count("stock").over(sku_timeline_so_far()) - counted.cast("long")
     periods = (

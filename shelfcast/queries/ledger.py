@@ -125,7 +125,7 @@ SALES_LEDGER_SQL = f"""
 
 def gap_aware_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales inferred from all deliveries since the previous count, next to the plain ledger's."""
-    return ledger.gap_aware_ledger(main_snapshots(spark, data_dir), daily_supplies(spark, data_dir))
+    return ledger.gap_aware_ledger(*_snapshots_and_supplies(spark, data_dir))
 
 
 GAP_AWARE_LEDGER_SQL = f"""
