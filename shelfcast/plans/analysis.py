@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.common.concurrency import run_side_by_side
+from shelfcast.common.layout import Layout, tasks_for
 from shelfcast.common.storage import materialize
 from shelfcast.forecasting.features import complete_cases, with_lags
 from shelfcast.forecasting.training import train_demand_model
@@ -30,7 +31,10 @@ def run_analysis_job(
     settings: ModelSettings = DEFAULT_MODEL,
 ) -> dict[str, DataFrame]:
     """Replace one CSV per report under ``output_dir``, and return them by name, as read back."""
-    ledger = materialize(with_lags(read_csv(spark, ledger_csv, LEDGER_SCHEMA)), "ledger")
+    saved = read_csv(spark, ledger_csv, LEDGER_SCHEMA)
+    # Text lines are nearly as many as records, and are counted without being parsed.
+    layout = Layout("sku_id", tasks_for(spark, spark.read.text(ledger_csv).count()))
+    ledger = materialize(with_lags(layout.gather(saved)), "ledger")
     prepared = run_side_by_side(
         spark,
         {

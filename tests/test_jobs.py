@@ -7,6 +7,7 @@ from shelfcast.forecasting.models import NotEnoughHistory
 from shelfcast.plans import analysis, daily, orders, quality
 from shelfcast.plans.promotion import ModelRegistry, run_promotion_job
 from shelfcast.settings import ModelSettings
+from shelfcast.sources.csv_files import write_csv
 from tests.support import (
     FEATURE_ROW,
     STOCK_ROW,
@@ -206,3 +207,16 @@ def test_the_daily_job_sorts_in_tasks_of_bounded_size(spark, tmp_path, monkeypat
     for name in (daily.MAIN_SNAPSHOTS, daily.LEDGER):
         assert outputs[name].count() == 50 and len(outputs[name].inputFiles()) >= 5
         assert rows_of(outputs[name].where("sku_id = '0'"), "stock") == [*zip(range(13, 18))]
+
+
+def test_the_analysis_job_sizes_its_timeline_tasks_by_rows(spark, tmp_path, monkeypatch):
+    def stop(rows, _):
+        raise InterruptedError(rows.rdd.getNumPartitions())
+
+    counts = [(str(sku), number, "A", 9 - number) for sku in range(20) for number in range(1, 5)]
+    write_csv(ledger_of(spark, counts), f"{tmp_path}/ledger")
+    monkeypatch.setattr(layout, "MAX_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(analysis, "materialize", stop)
+    # Eighty records and a header need nine tasks, which is three waves of the four cores.
+    with pytest.raises(InterruptedError, match="^12$"):
+        analysis.run_analysis_job(spark, f"{tmp_path}/ledger", f"{tmp_path}/reports")
