@@ -8,6 +8,7 @@ dates. That also lets a flood of copies collapse before the shuffle, which a str
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from shelfcast.common.storage import Scratch, cached
 from shelfcast.operators import cleaning, intake, tills
 from shelfcast.plans.incremental import IncrementalSnapshots, kept_lines
 from shelfcast.plans.merge_scope import MergeScope
+from shelfcast.session import SMALL_FILE_DEFAULTS
 from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources import workbooks
 from shelfcast.sources.drop_folders import FILE_KEY, passed_over_files, stream_drop_folders
@@ -38,7 +40,8 @@ def live_workbook_intake(spark: SparkSession, folders: Mapping[str, str], path:
                 if new.count():
                     table.upsert(workbooks.take_in(new))
 
-    return merged(with_heartbeat(files), append_new, [table], path)
+    live = merged(with_heartbeat(files), append_new, [table], path)
+    return replace(live, backlog_settings=SMALL_FILE_DEFAULTS)
 
 
 def live_clean_stocks(stock_rows: DataFrame, path: str) -> LiveTable:

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from shelfcast.common.storage import Folder
 from shelfcast.operators.ledger import ledger_from_rows
 from shelfcast.operators.recommendations import baseline_recommendations
-from shelfcast.session import STREAM_DEFAULTS
+from shelfcast.session import SMALL_FILE_DEFAULTS, STREAM_DEFAULTS
 from shelfcast.sources import versioned, workbooks
 from shelfcast.sources.drop_folders import read_drop_folders
 from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS
@@ -171,3 +171,18 @@ def test_replay_periods_cover_every_row_once(spark, hours, sizes):
         spark, "arrived_at timestamp_ntz", [(ARRIVAL.replace(hour=hour),) for hour in hours]
     )
     assert [rows.where(period).count() for period in arrival_periods(rows, 3)] == sizes
+
+
+def test_a_backlog_of_small_workbooks_is_read_in_few_tasks(spark, tmp_path):
+    drop, foreign = DropFolders(tmp_path), spark.newSession()
+    for key in SMALL_FILE_DEFAULTS:
+        foreign.conf.unset(key)
+    foreign.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    for number in range(40):
+        drop.add_count(number, ["1", "A", 5])
+
+    before = foreign.conf.getAll
+    live = feeds.live_workbook_intake(foreign, drop.by_name, str(drop.output))
+    live.catch_up()
+    assert live.read().count() == 40 and len(live.read().inputFiles()) < 10
+    assert foreign.conf.getAll == before
