@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -143,3 +144,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.scratch_folder(cluster, "rows")
+
+
+def test_a_large_version_is_compact_and_can_be_split(spark, tmp_path):
+    rows = spark.range(3_000_000, numPartitions=1).select(F.xxhash64("id").alias("key"))
+    VersionedTable(spark, str(tmp_path), "key bigint").upsert(rows)
+    (stored,) = map(pq.read_metadata, tmp_path.glob("*/*.parquet"))
+    assert stored.num_rows == 3_000_000
+    assert stored.num_row_groups > 1 and stored.row_group(0).column(0).compression == "ZSTD"
