@@ -25,20 +25,22 @@ SNAPSHOT_SCHEMA = "date date, sku_id string, time_of_day string, product string,
 _SHUFFLED = ["stock", "row_idx", "sku_id", "product", "file_name"]
 
 
-def kept_stock_lines(stock_rows: DataFrame) -> DataFrame:
+def kept_stock_lines(stock_rows: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Type the lines of stock sheets and drop those without a date or SKU. Repeats stay.
 
-    Takes ``file_name, row_idx, sku_id, product, qty``, as a table or as a stream.
+    Takes ``file_name, row_idx, sku_id, product, qty``, as a table or as a stream. Given a
+    ``layout``, it returns them as `gathered_lines`.
     """
-    return _keyed(stock_rows).select(
-        "file_name",
-        "row_idx",
-        "date",
-        dates.time_of_day(F.col("file_name")).alias("time_of_day"),
-        "sku_id",
+    typed = [
         cells.product_name(F.col("product")).alias("product"),
         cells.quantity(F.col("qty")).alias("stock"),
-    )
+    ]
+    if layout:
+        coded = stock_rows.where(_sku() != "")
+        lines = coded.select("file_name", "row_idx", _sku().alias("sku_id"), *typed)
+        return gathered_lines(lines, layout).select("file_name", "row_idx", *CLEAN_STOCK_COLUMNS)
+    time_of_day = dates.time_of_day(F.col("file_name")).alias("time_of_day")
+    return _keyed(stock_rows).select("file_name", "row_idx", "date", time_of_day, "sku_id", *typed)
 
 
 def kept_supply_lines(supply_rows: DataFrame) -> DataFrame:
@@ -109,15 +111,15 @@ def snapshots_and_supplies(
     layout = sku_layout(stock_rows, supply_rows)
     lines, crowded = _ordinary_and_crowded(stock_rows, layout)
     if layout.crowded:
-        lines = lines.unionByName(_chosen_lines(first_occurrences(crowded)))
-    snapshots = main_snapshots(first_occurrences(layout.gather(lines)))
+        lines = lines.unionByName(layout.gather(_chosen_lines(first_occurrences(crowded))))
+    snapshots = main_snapshots(first_occurrences(lines))
     return snapshots, layout.gather(daily_supplies(kept_supply_lines(supply_rows)))
 
 
 def counts_in_parts(stock_rows: DataFrame, layout: Layout) -> list[DataFrame]:
     """The `first_occurrences` of raw lines: by SKU, but for a second part with crowded codes."""
     lines, crowded = _ordinary_and_crowded(stock_rows, layout)
-    parts = [layout.gather(lines), crowded] if layout.crowded else [layout.gather(lines)]
+    parts = [lines, crowded] if layout.crowded else [lines]
     return [first_occurrences(part) for part in parts]
 
 
@@ -127,8 +129,10 @@ def snapshots_of_parts(counts: Sequence[DataFrame], layout: Layout) -> DataFrame
 
 
 def _ordinary_and_crowded(stock_rows: DataFrame, layout: Layout) -> list[DataFrame]:
+    """The kept lines of ordinary codes in the layout, and those of crowded codes as they lie."""
     is_crowded = layout.is_crowded(_sku())
-    return [kept_stock_lines(stock_rows.where(kind)) for kind in (~is_crowded, is_crowded)]
+    ordinary = kept_stock_lines(stock_rows.where(~is_crowded), layout)
+    return [ordinary, kept_stock_lines(stock_rows.where(is_crowded))]
 
 
 def _chosen_lines(counts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.common.storage import cached, scratch_folder
 from shelfcast.operators import cleaning, ledger, tills
 from shelfcast.queries.intake import FILE_DATE, NUMBER, PRIORITY, STRIPPED, TIME_OF_DAY
+from shelfcast.session import NARROW_ROW_DEFAULTS, temporary_settings
 from shelfcast.sources.csv_files import read_csv, write_csv
 from shelfcast.sources.feeds import STOCK_ROWS, SUPPLY_ROWS, TILL_RECORDS
 
@@ -149,7 +150,8 @@ GAP_AWARE_LEDGER_SQL = f"""
 def ledger_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger as analysts get it: exported as CSV, exported again over that, and read back."""
     path = scratch_folder(spark, "ledger-csv")
-    with cached(sales_ledger(spark, data_dir)) as rows:
+    rows = sales_ledger(spark, data_dir)
+    with temporary_settings(spark, NARROW_ROW_DEFAULTS), cached(rows):
         write_csv(rows, path)
         write_csv(rows, path)
     return read_csv(spark, path, ledger.LEDGER_SCHEMA)
