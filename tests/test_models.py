@@ -2,12 +2,13 @@
 
 import itertools
 import math
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import features, forecasts, splits
+from shelfcast.forecasting import backtest, features, forecasts, models, splits
 from shelfcast.forecasting.backtest import weekly_retrain_backtest
 from shelfcast.forecasting.least_absolute import least_absolute_error_fit
 from shelfcast.forecasting.model_store import SavedModel, load_model, save_model
@@ -201,3 +202,16 @@ def test_a_large_week_is_stored_in_several_files(spark, monkeypatch):
     monkeypatch.setattr(features, "ROWS_PER_WEEKLY_FILE", 10)
     weekly = features.stored_by_week(table(spark, FEATURE_ROW, demand_rows(skus=5, days=7)))
     assert rows_of(weekly.groupBy(F.input_file_name()).count(), "count") == [(5,), *[(10,)] * 3]
+
+
+def test_forests_that_would_crowd_memory_grow_one_after_another(spark, monkeypatch):
+    def recorded(*arguments, **options):
+        threads.append(threading.get_ident())
+        return models.fit_forest(*arguments, **options)
+
+    rows, threads = table(spark, FEATURE_ROW, demand_rows(skus=5)), []
+    side_by_side = rows_of(weekly_retrain_backtest(rows, ModelSettings(trees=5)))
+    monkeypatch.setattr(models, "_MAX_CACHED_ROWS_PER_CORE", 10)
+    monkeypatch.setattr(backtest, "fit_forest", recorded)
+    assert rows_of(weekly_retrain_backtest(rows, ModelSettings(trees=5))) == side_by_side
+    assert len(threads) == 2 and len(set(threads)) == 1
