@@ -215,3 +215,17 @@ def test_forests_that_would_crowd_memory_grow_one_after_another(spark, monkeypat
     monkeypatch.setattr(backtest, "fit_forest", recorded)
     assert rows_of(weekly_retrain_backtest(rows, ModelSettings(trees=5))) == side_by_side
     assert len(threads) == 2 and len(set(threads)) == 1
+
+
+def test_compared_models_share_one_sorted_copy_of_the_training_rows(spark, monkeypatch):
+    assembled, inputs = models._assembled, []
+
+    def recorded(rows, names):
+        if "label" in rows.columns:
+            inputs.append((rows, rows.storageLevel.useMemory))
+        return assembled(rows, names)
+
+    monkeypatch.setattr(models, "_assembled", recorded)
+    compare_models(table(spark, FEATURE_ROW, demand_rows(skus=2)), ModelSettings(trees=5))
+    shared = inputs[0][0]
+    assert inputs == [(shared, True)] * 3 and not shared.storageLevel.useMemory
