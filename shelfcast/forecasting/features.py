@@ -7,6 +7,7 @@ from shelfcast.common.storage import materialize
 from shelfcast.functions.dates import week_start
 from shelfcast.operators.cleaning import SKU_DAY
 from shelfcast.operators.ledger import sku_timeline
+from shelfcast.session import NARROW_ROW_DEFAULTS, temporary_settings
 
 LAG_FEATURES = ("lag_1", "lag_2")
 CALENDAR_FEATURES = (*LAG_FEATURES, "prev_stock", "supply")
@@ -38,18 +39,22 @@ def lag_features(ledger: DataFrame) -> DataFrame:
 
 def stored_features(ledger: DataFrame) -> DataFrame:
     """Key, lags and sales of the `lag_features`, computed once for all passes of training."""
-    return materialize(lag_features(ledger).select(*MODEL_INPUT_COLUMNS), "features")
+    with temporary_settings(ledger.sparkSession, NARROW_ROW_DEFAULTS):
+        return materialize(lag_features(ledger).select(*MODEL_INPUT_COLUMNS), "features")
 
 
 def stored_lagged_ledger(ledger: DataFrame) -> DataFrame:
     """What both training and recommending need of `with_lags`, computed once."""
-    return materialize(with_lags(ledger).select(*MODEL_INPUT_COLUMNS, "product", "stock"), "ledger")
+    lagged = with_lags(ledger).select(*MODEL_INPUT_COLUMNS, "product", "stock")
+    with temporary_settings(ledger.sparkSession, NARROW_ROW_DEFAULTS):
+        return materialize(lagged, "ledger")
 
 
 def stored_by_week(features: DataFrame) -> DataFrame:
     """The model's inputs with their ``week_start``, stored so that one week can be read alone."""
     weekly = features.select(*MODEL_INPUT_COLUMNS, week_start(F.col("date")).alias("week_start"))
-    return materialize(weekly, "weekly-features", ["week_start"], ROWS_PER_WEEKLY_FILE)
+    with temporary_settings(features.sparkSession, NARROW_ROW_DEFAULTS):
+        return materialize(weekly, "weekly-features", ["week_start"], ROWS_PER_WEEKLY_FILE)
 
 
 def latest_lags(lagged: DataFrame) -> DataFrame:

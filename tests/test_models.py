@@ -229,3 +229,14 @@ def test_compared_models_share_one_sorted_copy_of_the_training_rows(spark, monke
     compare_models(table(spark, FEATURE_ROW, demand_rows(skus=2)), ModelSettings(trees=5))
     shared = inputs[0][0]
     assert inputs == [(shared, True)] * 3 and not shared.storageLevel.useMemory
+
+
+@pytest.mark.parametrize(
+    "store", [features.stored_features, features.stored_lagged_ledger, features.stored_by_week]
+)
+def test_model_inputs_are_built_from_small_splits(spark, monkeypatch, store):
+    key, foreign = "spark.sql.files.maxPartitionBytes", spark.newSession()
+    foreign.conf.unset(key)
+    monkeypatch.setattr(features, "materialize", lambda *_: foreign.conf.get(key, None))
+    assert store(features.with_lags(ledger_of(foreign, [("1", 1, "A", 20)]))) == "8m"
+    assert foreign.conf.get(key, None) is None
