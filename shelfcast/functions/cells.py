@@ -46,8 +46,12 @@ def parsed_number(cell: Column) -> Column:
 
 def quantity(cell: Column) -> Column:
     """The quantity in a cell: its number, or 0 if it is missing or unreadable."""
+    text = cell.cast("string")
+    # Most cells hold just a few digits, and seeing that is much cheaper than matching the pattern.
+    is_plain = F.octet_length(text).between(1, 15) & (F.btrim(text, F.lit("0123456789")) == "")
     # Adding zero turns "-0" into plain zero.
-    return F.coalesce(parsed_number(cell) + 0.0, F.lit(0.0))
+    any_other = F.coalesce(parsed_number(cell) + 0.0, F.lit(0.0))
+    return F.when(is_plain, text.cast("long").cast("double")).otherwise(any_other)
 
 
 def _starts_unpadded(text: Column) -> Column:

@@ -120,3 +120,11 @@ def test_velocity_classes_and_overstock(spark):
     assert_maps(spark, ordering.velocity_class, ["double"], classes)
     risks = {("slow", 9): False, ("slow", 10): True, ("no_sales", 10): True, ("medium", 99): False}
     assert_maps(spark, ordering.is_overstock, ["string", "double"], risks)
+
+
+def test_plain_digits_are_read_without_the_number_pattern(spark, monkeypatch):
+    plain = {"0": 0, "007": 7, "9" * 15: 1e15 - 1}
+    others = {"9" * 20: 1e20, "1.5": 1.5, "1x1": 0, " 1": 1, "٥": 0, "": 0, None: 0}
+    assert_maps(spark, cells.quantity, ["string"], plain | others)
+    monkeypatch.setattr(cells, "parsed_number", lambda _: F.lit(-1.0))
+    assert_maps(spark, cells.quantity, ["string"], plain | dict.fromkeys(others, -1))
