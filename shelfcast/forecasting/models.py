@@ -5,12 +5,13 @@ their keys and their number alone, and the same rows give the same model on any
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PredictionModel, Predictor
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ _MIN_ROWS_PER_TASK = 6_000
 _MAX_ROWS_PER_TASK = 1_000_000
 # A growing forest caches a few hundred bytes per row, and reads them again for every level.
 _MAX_CACHED_ROWS_PER_CORE = 2_000_000
+# Predictions for up to this many cells are broadcast.
+_MAX_CELLS = 100_000
 
 
 class NotEnoughHistory(ValueError):
@@ -51,6 +54,31 @@ class DemandModel:
         )
         return scored.select(*rows.columns, bounded.alias(column))
 
+    def predict_by_cell(self, rows: DataFrame) -> DataFrame:
+        """What `predict` gives for a model of trees, without walking each tree for each row.
+
+        The trees' thresholds cut the features into cells, within which no tree tells rows apart.
+        So one point of each cell is scored. The bins bound their number, whatever the rows hold.
+        """
+        trees = self.regressor.toDebugString
+        thresholds = {
+            name: sorted({0.0, *map(float, re.findall(rf"\(feature {index} <= (\S+)\)", trees))})
+            for index, name in enumerate(self.features)
+        }
+        if math.prod(len(own) + 1 for own in thresholds.values()) > _MAX_CELLS:
+            return self.predict(rows)
+
+        keys = [f"{name}_cell" for name in self.features]
+        placed, cells = rows, rows.sparkSession.range(1, numPartitions=1).select()
+        for key, (name, own) in zip(keys, thresholds.items()):
+            # A threshold belongs to the cell below it, and a bucket starts with its lower edge.
+            edges = [math.nextafter(threshold, math.inf) for threshold in own]
+            buckets = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="_x", outputCol=key)
+            placed = buckets.transform(placed.withColumn("_x", F.coalesce(name, F.lit(math.nan))))
+            cells = cells.select("*", F.posexplode(F.lit([own[0], *edges])).alias(key, name))
+        scored = F.broadcast(self.predict(cells).drop(*self.features))
+        return placed.join(scored, keys, "left").select(*rows.columns, "predicted_sales")
+
 
 @dataclass(frozen=True)
 class TrainingSet:

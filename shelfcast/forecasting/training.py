@@ -23,7 +23,7 @@ class Training:
 
     def scored(self) -> DataFrame:
         """Every feature row, training rows included, with its ``predicted_sales``."""
-        return self.model.predict(self.rows)
+        return self.model.predict_by_cell(self.rows)
 
     def forecast(self) -> DataFrame:
         """Each SKU's mean prediction over its history."""

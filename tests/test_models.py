@@ -6,6 +6,8 @@ import threading
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import backtest, features, forecasts, models, splits
@@ -240,3 +242,18 @@ def test_model_inputs_are_built_from_small_splits(spark, monkeypatch, store):
     monkeypatch.setattr(features, "materialize", lambda *_: foreign.conf.get(key, None))
     assert store(features.with_lags(ledger_of(foreign, [("1", 1, "A", 20)]))) == "8m"
     assert foreign.conf.get(key, None) is None
+
+
+def test_scoring_by_cell_is_exact_on_and_beside_every_threshold(spark, training):
+    halves = [number / 2 for number in range(-1, 21)]
+    beside = [math.nextafter(half, side) for half in halves for side in (-math.inf, math.inf)]
+    lags = itertools.product([*halves, *beside, -1e300, math.inf], repeat=2)
+    rows = table(spark, FEATURE_ROW, [("1", day(3), *pair, 0) for pair in lags])
+    assert rows_of(training.model.predict_by_cell(rows)) == rows_of(training.model.predict(rows))
+
+
+@pytest.mark.parametrize("lag", [None, math.nan])
+def test_a_missing_lag_has_no_cell(spark, training, lag):
+    rows = table(spark, FEATURE_ROW, [("1", day(3), lag, 0, 0)])
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        training.model.predict_by_cell(rows).collect()
