@@ -15,8 +15,9 @@ _ISO_DATE = r"\A\d\d\d\d-\d\d-\d\d\z"
 
 def file_date(file_name: Column) -> Column:
     """The leftmost ``dd.mm.yyyy`` in the name; null if there is none or it is no real day."""
-    parts = F.split(F.regexp_extract(file_name, _DAY_FIRST_DATE, 0), r"\.")
-    return _real_date(F.array_join(F.reverse(parts), "-"))
+    found = F.regexp_extract(file_name, _DAY_FIRST_DATE, 0)
+    iso = F.concat_ws("-", found.substr(7, 4), found.substr(4, 2), found.substr(1, 2))
+    return _real_date(F.replace(iso, F.lit("--")))
 
 
 def iso_date(text: Column) -> Column:

@@ -128,3 +128,10 @@ def test_plain_digits_are_read_without_the_number_pattern(spark, monkeypatch):
     assert_maps(spark, cells.quantity, ["string"], plain | others)
     monkeypatch.setattr(cells, "parsed_number", lambda _: F.lit(-1.0))
     assert_maps(spark, cells.quantity, ["string"], plain | dict.fromkeys(others, -1))
+
+
+def test_a_file_date_is_cut_out_of_its_match_without_splitting_it(spark):
+    names = spark.range(1, 3).select(F.format_string("вечер 0%d.01.2024", "id").alias("name"))
+    dated = names.select(dates.file_date(F.col("name")).alias("date"))
+    assert [row.date for row in dated.collect()] == [day(1), day(2)]
+    assert "split(" not in dated._jdf.queryExecution().optimizedPlan().toString()
