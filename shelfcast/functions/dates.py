@@ -1,6 +1,10 @@
 """Business dates and times of day. A sheet carries both only in its file name."""
 
 import datetime
+import itertools
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +32,8 @@ def iso_date(text: Column) -> Column:
 def time_of_day(file_name: Column) -> Column:
     """``morning``, ``evening`` or ``unknown``. A name with both words is a morning count."""
     return (
-        F.when(file_name.rlike(_in_any_case(MORNING_WORD)), "morning")
-        .when(file_name.rlike(_in_any_case(EVENING_WORD)), "evening")
+        F.when(_holds_word(file_name, MORNING_WORD), "morning")
+        .when(_holds_word(file_name, EVENING_WORD), "evening")
         .otherwise("unknown")
     )
 
@@ -61,5 +65,18 @@ def _real_date(text: Column) -> Column:
     return F.nullif(without_year_zero, F.lit("")).try_cast("date")
 
 
+def _holds_word(text: Column, word: str) -> Column:
+    """Whether the text holds the word in any mix of cases."""
+    # A pattern has to decode the text first. Plain searches settle most texts: without two of the
+    # word's letters side by side it is absent, and in a usual spelling it is present.
+    pairs = map("".join, itertools.product(*(letter + letter.upper() for letter in word[1:3])))
+    usual = [word, word.title(), word.upper()]
+    return _holds_any(text, pairs) & (_holds_any(text, usual) | text.rlike(_in_any_case(word)))
+
+
+def _holds_any(text: Column, parts: Iterable[str]) -> Column:
+    return reduce(operator.or_, map(text.contains, parts))
+
+
 def _in_any_case(word: str) -> str:
     return "".join(f"[{letter}{letter.upper()}]" for letter in word)

@@ -1,6 +1,7 @@
 """The column expressions, value by value."""
 
 import datetime
+import itertools
 import math
 import sys
 
@@ -135,3 +136,21 @@ def test_a_file_date_is_cut_out_of_its_match_without_splitting_it(spark):
     dated = names.select(dates.file_date(F.col("name")).alias("date"))
     assert [row.date for row in dated.collect()] == [day(1), day(2)]
     assert "split(" not in dated._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_time_of_day_is_found_in_every_mix_of_cases(spark):
+    words = {"утро": "morning", "вечер": "evening", "утра": "unknown", "печенье": "unknown"}
+    names = {
+        f"зона {''.join(letters)}.xlsx": time
+        for word, time in words.items()
+        for letters in itertools.product(*zip(word, word.upper()))
+    }
+    others = {"ВЕЧЕР уТрО": "morning", "центр вечер": "evening", "": "unknown", None: "unknown"}
+    assert_maps(spark, dates.time_of_day, ["string"], names | others)
+
+
+def test_usual_file_names_are_timed_without_a_pattern(spark, monkeypatch):
+    usual = {"утро": "morning", "Утро": "morning", "ВЕЧЕР": "evening", "день": "unknown"}
+    for always_or_never in ("", "(?!)"):
+        monkeypatch.setattr(dates, "_in_any_case", lambda _, pattern=always_or_never: pattern)
+        assert_maps(spark, dates.time_of_day, ["string"], usual)
